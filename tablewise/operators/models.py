@@ -120,14 +120,16 @@ class RiskModels:
 
     @classmethod
     def fit(cls, train: DataFrame, dictionary: dict[str, tuple], prep: Preprocessing,
-            regressor=None, classifier=None) -> "RiskModels":
-        """Fit both models on ``train`` (cleaned cases with ``days`` and ``class_id``)."""
+            regressor=None, classifier=None, which: tuple[str, ...] = (REGRESSOR, CLASSIFIER)) -> "RiskModels":
+        """Fit the models named in ``which`` on ``train`` (cleaned cases with ``days`` and ``class_id``)."""
         stages = prepare_stages(dictionary, prep)
         rows = model_inputs(train, keep=("days", "class_id")).where(F.col("days").isNotNull())
         rows = rows.persist()
         try:
-            reg = Pipeline(stages=stages + [regressor or default_regressor()]).fit(rows)
-            clf = Pipeline(stages=stages + [classifier or default_classifier()]).fit(rows)
+            reg = (Pipeline(stages=stages + [regressor or default_regressor()]).fit(rows)
+                   if REGRESSOR in which else None)
+            clf = (Pipeline(stages=stages + [classifier or default_classifier()]).fit(rows)
+                   if CLASSIFIER in which else None)
         finally:
             rows.unpersist()
         return cls(reg, clf)
@@ -149,11 +151,18 @@ class RiskModels:
 
     def _combined(self) -> PipelineModel:
         # The two pipelines share their preparation stages; run them once.
+        if self.classifier is None:
+            return self.regressor
+        if self.regressor is None:
+            return self.classifier
         return PipelineModel(stages=list(self.regressor.stages) + [self.classifier.stages[-1]])
 
     def predict_raw(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-        """``keep`` columns plus model inputs, ``predicted_days``, the risk index and probabilities."""
+        """``keep`` columns plus model inputs, the risk index, and each fitted model's output:
+        ``predicted_days`` and / or ``_probs`` (one probability per label, padded with 0)."""
         scored = self._combined().transform(model_inputs(df, self.converted, tuple(keep)))
+        if self.classifier is None:
+            return scored
         n = len(self.labels)
         probs = vector_to_array(F.col("class_probability"))
         padded = F.array(*[F.coalesce(F.get(probs, i), F.lit(0.0)) for i in range(n)])

@@ -45,45 +45,50 @@ def conflicting_versions(df: DataFrame, key: str = "case_id") -> DataFrame:
     return per_case.where(F.col("n_versions") >= 2)
 
 
-def change_summary(changes: DataFrame, key: str = "case_id") -> DataFrame:
+def summarize_changes(changes: DataFrame, key: str = "case_id", combine: bool = False) -> DataFrame:
     """Per case: its last change, and the latest non-null upserted value of each field.
 
-    Repeated ``change_id`` rows count once; ``op`` is compared ignoring case.  Changes
-    are ordered by ``changed_at`` then ``change_id`` whatever their arrival order.
+    ``key, _last, _<field>...``: ``_last`` is the largest ``(changed_at, change_id, op)``
+    and each ``_<field>`` the largest ``(changed_at, change_id, value)`` among upserts
+    carrying that field.  Maxima make the summary independent of arrival order and
+    of repeated changes, and summaries combine with ``max`` again (``combine=True``),
+    which is what lets a stream fold changes in batch by batch.
     """
-    once = changes.dropDuplicates(["change_id"])
-    upsert = F.lower(F.col("op")) == "upsert"
-    aggs = [F.max(F.struct("changed_at", "change_id", F.lower("op").alias("op"))).alias("_last")]
+    if combine:
+        return changes.groupBy(key).agg(F.max("_last").alias("_last"),
+                                        *[F.max(f"_{f}").alias(f"_{f}") for f in CHANGED_FIELDS])
+    op = F.lower(F.col("op"))
+    aggs = [F.max(F.struct("changed_at", "change_id", op.alias("op"))).alias("_last")]
     for f in CHANGED_FIELDS:
-        aggs.append(F.max(F.when(upsert & F.col(f).isNotNull(),
-                                 F.struct("changed_at", "change_id", F.col(f).alias("v")))).alias(f"_{f}"))
-    summary = once.groupBy(key).agg(*aggs)
-    return summary.select(
-        key,
-        F.col("_last.changed_at").alias("updated_at"),
-        (F.col("_last.op") == "delete").alias("_deleted"),
-        *[F.col(f"_{f}.v").alias(f"_new_{f}") for f in CHANGED_FIELDS],
-    )
+        carries = (op == "upsert") & F.col(f).isNotNull()
+        aggs.append(F.max(F.when(carries, F.struct("changed_at", "change_id", F.col(f).alias("v"))))
+                    .alias(f"_{f}"))
+    return changes.groupBy(key).agg(*aggs)
 
 
-def apply_changes(cases: DataFrame, changes: DataFrame, key: str = "case_id") -> DataFrame:
-    """Merge a change feed into current cases (see :func:`change_summary`).
+def apply_summary(cases: DataFrame, summary: DataFrame, key: str = "case_id") -> DataFrame:
+    """Apply change summaries (see :func:`summarize_changes`) to current cases.
 
     Cases whose last change is a delete are dropped; others take the latest upserted
-    value of each changed field, ``days`` as its first number.  ``updated_at`` is the
-    time of the case's last change.  Applying the same feed again changes nothing.
+    value of each changed field (``days`` as its first number) and ``updated_at``,
+    the time of their last change.  Summaries for unknown cases are ignored.
     """
     base = cases.drop("updated_at") if "updated_at" in cases.columns else cases
-    summary = change_summary(changes, key)
-    merged = base.join(summary, key, "left").where(~F.coalesce(F.col("_deleted"), F.lit(False)))
+    merged = base.join(summary, key, "left").where(
+        ~F.coalesce(F.col("_last.op") == "delete", F.lit(False)))
     out = []
     for c in base.columns:
         if c == "days":
-            new_days = F.col("_new_days")
+            new_days = F.col("_days.v")
             out.append(F.when(new_days.isNotNull(), first_number(new_days))
                        .otherwise(F.col("days")).alias("days"))
         elif c in CHANGED_FIELDS:
-            out.append(F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c))
+            out.append(F.coalesce(F.col(f"_{c}.v"), F.col(c)).alias(c))
         else:
             out.append(col(c))
-    return merged.select(*out, "updated_at")
+    return merged.select(*out, F.col("_last.changed_at").alias("updated_at"))
+
+
+def apply_changes(cases: DataFrame, changes: DataFrame, key: str = "case_id") -> DataFrame:
+    """Merge a change feed into current cases; applying the same feed again changes nothing."""
+    return apply_summary(cases, summarize_changes(changes, key), key)
