@@ -179,7 +179,9 @@ def histograms(df: DataFrame, columns: list[str] | None = None, bins: int = HIST
                               "n": F.col(f"c{i}_0")}))
             continue
         width = hi - lo
-        idx = F.least(F.floor((x - F.lit(lo)) * F.lit(bins) / F.lit(width)), F.lit(bins - 1))
+        # least() skips nulls, so guard it: a missing value belongs to no bin
+        idx = F.when(x.isNotNull(), F.least(F.floor((x - F.lit(lo)) * F.lit(bins) / F.lit(width)),
+                                            F.lit(bins - 1)))
         for b in range(bins):
             aggs.append(F.count_if(idx == b).alias(f"c{i}_{b}"))
             items.append((c, {"bin": F.lit(b),
@@ -298,10 +300,11 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     rows = []
     for k, (a, b) in enumerate(pairs):
         denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.col(f"sxy{k}") / denom)
+        raw_r = F.col(f"sxy{k}") / denom
+        r = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw_r)))
         rows.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                              F.coalesce(F.col(f"n{k}"), F.lit(0)).cast("bigint").alias("n_pairs"),
-                             F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("r")))
+                             r.alias("r")))
     return wide.select(F.explode(F.array(*rows)).alias("_p")).select("_p.*")
 
 
@@ -320,8 +323,9 @@ def missing_matrix(df: DataFrame, key: str, buckets: int = MISSING_BUCKETS) -> D
     if lo == hi:
         bucket = F.lit(0)
     else:
-        bucket = F.least(F.floor((col(key) - F.lit(lo)) * F.lit(buckets) / F.lit(hi - lo)),
-                         F.lit(buckets - 1))
+        bucket = F.when(col(key).isNotNull(),
+                        F.least(F.floor((col(key) - F.lit(lo)) * F.lit(buckets) / F.lit(hi - lo)),
+                                F.lit(buckets - 1)))
     grouped = df.groupBy(bucket.cast("int").alias("bucket")).agg(
         F.count(F.lit(1)).alias("_rows"), *_null_aggs(df))
     items = [(f.name, {"n_rows": F.col("_rows"), "n_null": F.col(f"n{i}")})
