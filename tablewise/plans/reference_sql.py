@@ -48,9 +48,12 @@ CLEANED = "cleaned AS (SELECT " + ", ".join(
 CLEANED_WITH_RAW = "cleaned_raw AS (SELECT " + ", ".join(
     f"{_num(c)} AS {c}" if c in UNIT_COLUMNS else c for c in NAMES) + ", " + ", ".join(
     f"{c} AS raw_{c}" for c in UNIT_COLUMNS) + " FROM injury_records)"
+# Current version: latest loaded_at, then most days; remaining ties go to the largest
+# value of the other columns in table order (nulls lowest), as the Spark job does.
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in NAMES if c not in ("case_id", "loaded_at", "days"))
 CURRENT = ("current AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, count(*) OVER (PARTITION BY case_id) AS n_versions, "
-           "row_number() OVER (PARTITION BY case_id ORDER BY loaded_at DESC, days DESC NULLS LAST) AS _rn "
-           "FROM cleaned) WHERE _rn = 1)")
+           "row_number() OVER (PARTITION BY case_id ORDER BY loaded_at DESC NULLS LAST, days DESC NULLS LAST, "
+           f"{_TIE_ORDER}) AS _rn FROM cleaned) WHERE _rn = 1)")
 DICTIONARY = ("dict AS (SELECT DISTINCT ON (norm) norm, injury_type_id, injury_name, body_part, category FROM ("
               f"SELECT {_norm('s')} AS norm, injury_type_id, injury_name, body_part, category FROM ("
               "SELECT injury_type_id, injury_name, body_part, category, "
@@ -186,7 +189,9 @@ DURATION_MISMATCH_SQL = (
 
 OUT_OF_RANGE_VALUES_SQL = (
     f"WITH {CLEANED_WITH_RAW}, cur AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
-    "(PARTITION BY case_id ORDER BY loaded_at DESC, days DESC NULLS LAST) AS _rn FROM cleaned_raw) WHERE _rn = 1) " +
+    "(PARTITION BY case_id ORDER BY loaded_at DESC NULLS LAST, days DESC NULLS LAST, "
+    f"{_TIE_ORDER}, " + ", ".join(f"raw_{c} DESC NULLS LAST" for c in UNIT_COLUMNS) +
+    ") AS _rn FROM cleaned_raw) WHERE _rn = 1) " +
     _union([f"SELECT case_id, '{c}' AS column_name, {c} AS value, raw_{c} AS raw_value FROM cur "
             f"WHERE {c} < {lo} OR {c} > {hi}"
             for c, lo, hi in (("player_age", 15, 45), ("days", 1, 1000), ("weight_kg", 45, 130),
