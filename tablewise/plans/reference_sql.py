@@ -310,6 +310,46 @@ MISSING_MATRIX_SQL = (
         f"CAST(count_if({_missing(c, 'f' if c in ('player_age', 'days', 'weight_kg', 'height', 'empty') else k)}) "
         "AS BIGINT) AS n_null FROM b GROUP BY bucket" for c, k in RAW_COLUMNS]))
 
+
+APPLY_RECORD_UPDATES_SQL = (
+    f"WITH {CLEANED}, {CURRENT}, "
+    "ch AS (SELECT DISTINCT change_id, case_id, lower(op) AS op, changed_at, days, injured_until, injury "
+    "FROM record_updates), "
+    "l AS (SELECT case_id, op, changed_at FROM (SELECT *, row_number() OVER (PARTITION BY case_id "
+    "ORDER BY changed_at DESC, change_id DESC) AS rn FROM ch) WHERE rn = 1), " + ", ".join(
+        f"u_{f} AS (SELECT case_id, {f} AS v FROM (SELECT *, row_number() OVER (PARTITION BY case_id "
+        f"ORDER BY changed_at DESC, change_id DESC) AS rn FROM ch WHERE op = 'upsert' AND {f} IS NOT NULL) "
+        "WHERE rn = 1)" for f in ("injury", "injured_until", "days")) +
+    " SELECT " + ", ".join(
+        "c.case_id" if n == "case_id" else
+        f"coalesce(u_{n}.v, c.{n}) AS {n}" if n in ("injury", "injured_until") else
+        f"CASE WHEN u_days.v IS NOT NULL THEN {_num('u_days.v')} ELSE c.days END AS days" if n == "days" else
+        f"c.{n}" for n in NAMES) +
+    ", l.changed_at AS updated_at FROM current c LEFT JOIN l ON c.case_id = l.case_id "
+    "LEFT JOIN u_injury ON c.case_id = u_injury.case_id "
+    "LEFT JOIN u_injured_until ON c.case_id = u_injured_until.case_id "
+    "LEFT JOIN u_days ON c.case_id = u_days.case_id WHERE l.op IS DISTINCT FROM 'delete'")
+
+UNAVAILABLE_PLAYERS_BY_DATE_SQL = (
+    f"WITH {CLEANED}, {CURRENT}, a AS (SELECT club_id, player_id, {_date('injured_from')} AS s, "
+    f"{_date('injured_until')} AS e, injured_until IS NULL AS open FROM current), "
+    "v AS (SELECT * FROM a WHERE player_id IS NOT NULL AND club_id IS NOT NULL AND s IS NOT NULL "
+    "AND (open OR e IS NOT NULL)), d AS (SELECT DISTINCT club_id, match_date FROM appearances) "
+    "SELECT d.club_id, d.match_date, CAST(count(DISTINCT v.player_id) AS BIGINT) AS n_unavailable, "
+    "CAST(count(v.player_id) AS BIGINT) AS n_cases FROM d LEFT JOIN v ON v.club_id = d.club_id "
+    "AND d.match_date >= v.s AND (v.open OR d.match_date <= v.e) GROUP BY d.club_id, d.match_date")
+
+REINJURY_WITHIN_DAYS_SQL = (
+    BASE + f", m AS (SELECT case_id, player_id, body_part, {_date('injured_from')} AS s, "
+    f"{_date('injured_until')} AS e FROM matched), q AS (SELECT * FROM m WHERE player_id IS NOT NULL "
+    "AND s IS NOT NULL AND body_part IS NOT NULL AND body_part <> 'none'), "
+    "p AS (SELECT x.case_id, x.player_id, x.body_part, y.case_id AS previous_case_id, "
+    "CAST(x.s - y.e AS INTEGER) AS gap_days, row_number() OVER (PARTITION BY x.case_id "
+    "ORDER BY y.e DESC, y.case_id DESC) AS rn FROM q x JOIN q y ON x.player_id = y.player_id "
+    "AND x.body_part = y.body_part AND x.case_id <> y.case_id AND y.e IS NOT NULL "
+    "AND x.s - y.e BETWEEN 0 AND 60) "
+    "SELECT case_id, player_id, body_part, previous_case_id, gap_days FROM p WHERE rn = 1")
+
 REFERENCE_SQL: dict[str, str] = {
     "table_shape": TABLE_SHAPE_SQL,
     "null_counts": NULL_COUNTS_SQL,
@@ -349,4 +389,7 @@ REFERENCE_SQL: dict[str, str] = {
     "numeric_summary": NUMERIC_SUMMARY_SQL,
     "correlation_matrix": CORRELATION_MATRIX_SQL,
     "missing_matrix": MISSING_MATRIX_SQL,
+    "apply_record_updates": APPLY_RECORD_UPDATES_SQL,
+    "unavailable_players_by_date": UNAVAILABLE_PLAYERS_BY_DATE_SQL,
+    "reinjury_within_days": REINJURY_WITHIN_DAYS_SQL,
 }

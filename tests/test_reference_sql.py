@@ -21,7 +21,8 @@ JOBS = {
                                        "season_trend_by_type", "injury_burden_by_type",
                                        "injury_burden_by_position", "enrich_injury_records",
                                        "conflicting_case_versions", "near_duplicate_injuries",
-                                       "preview", "browse")},
+                                       "preview", "browse", "apply_record_updates",
+                                       "unavailable_players_by_date", "reinjury_within_days")},
 }
 
 
