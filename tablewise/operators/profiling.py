@@ -156,9 +156,10 @@ def _finite(c: Column) -> Column:
 def histograms(df: DataFrame, columns: list[str] | None = None, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """``column_name, bin, lower, upper, n``: equal-width bins between min and max.
 
-    Two scans with global aggregations only: bounds first (one row to the driver),
-    then one ``count_if`` per (column, bin).  Empty bins are kept; a constant column
-    has the single bin 0; a column with no finite values has no rows.
+    Two scans: bounds first (one row to the driver), then every value's bin, with
+    ``(column, bin)`` pairs partially aggregated before a shuffle of at most
+    ``columns x bins`` keys per task.  Empty bins are kept; a constant column has the
+    single bin 0; a column with no finite values has no rows.
     """
     spark = df.sparkSession
     columns = numeric_columns(df) if columns is None else columns
@@ -167,33 +168,31 @@ def histograms(df: DataFrame, columns: list[str] | None = None, bins: int = HIST
         return spark.createDataFrame([], schema)
     bounds = df.agg(*[F.min(_finite(col(c))).alias(f"lo{i}") for i, c in enumerate(columns)],
                     *[F.max(_finite(col(c))).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
-    aggs, items = [], []
+    items, grid = [], []
     for i, c in enumerate(columns):
         lo, hi = bounds[f"lo{i}"], bounds[f"hi{i}"]
         if lo is None:
             continue
         x = _finite(col(c))
         if lo == hi:
-            aggs.append(F.count(x).alias(f"c{i}_0"))
-            items.append((c, {"bin": F.lit(0), "lower": F.lit(lo), "upper": F.lit(lo),
-                              "n": F.col(f"c{i}_0")}))
-            continue
-        width = hi - lo
-        # least() skips nulls, so guard it: a missing value belongs to no bin
-        idx = F.when(x.isNotNull(), F.least(F.floor((x - F.lit(lo)) * F.lit(bins) / F.lit(width)),
-                                            F.lit(bins - 1)))
-        for b in range(bins):
-            aggs.append(F.count_if(idx == b).alias(f"c{i}_{b}"))
-            items.append((c, {"bin": F.lit(b),
-                              "lower": F.lit(lo) + F.lit(b) * F.lit(width) / F.lit(bins),
-                              "upper": F.lit(lo) + F.lit(b + 1) * F.lit(width) / F.lit(bins),
-                              "n": F.col(f"c{i}_{b}")}))
+            idx = F.when(x.isNotNull(), F.lit(0))
+            grid.append((c, 0, float(lo), float(lo)))
+        else:
+            width = hi - lo
+            # least() skips nulls, so guard it: a missing value belongs to no bin
+            idx = F.when(x.isNotNull(), F.least(F.floor((x - F.lit(lo)) * F.lit(bins) / F.lit(width)),
+                                                F.lit(bins - 1)))
+            grid += [(c, b, lo + b * width / bins, lo + (b + 1) * width / bins) for b in range(bins)]
+        items.append((c, {"bin": idx.cast("int")}))
     if not items:
         return spark.createDataFrame([], schema)
-    wide = df.agg(*aggs)
-    long = rows_per_item(wide, items)
-    return long.select("column_name", F.col("bin").cast("int"), F.col("lower").cast("double"),
-                       F.col("upper").cast("double"), F.col("n").cast("bigint"))
+    counts = (rows_per_item(df, items).where(F.col("bin").isNotNull())
+              .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n")))
+    # the grid has columns x bins rows, fixed by the schema
+    cells = spark.createDataFrame(grid, "column_name string, bin int, lower double, upper double")
+    return (F.broadcast(cells).join(counts, ["column_name", "bin"], "left")
+            .select("column_name", "bin", "lower", "upper",
+                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 
 def long_values(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -282,30 +281,30 @@ def approx_quantiles(df: DataFrame, columns: list[str] | None = None,
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``column_a, column_b, n_pairs, r``: Pearson r over rows where both are present.
 
-    The upper triangle only, all pairs in one global aggregation.  r is null for
-    fewer than two pairs or a side that is constant over them.
+    The upper triangle only.  Each row yields one ``(pair, y, x)`` item per pair and
+    a narrow grouped aggregation (numerically stable co-moments) reduces them per
+    task before a shuffle of at most one row per pair per task.  r is null for fewer
+    than two pairs or a side that is constant over them.
     """
     spark = df.sparkSession
     columns = numeric_columns(df) if columns is None else columns
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    schema = "column_a string, column_b string, n_pairs bigint, r double"
     if not pairs:
-        return spark.createDataFrame([], "column_a string, column_b string, n_pairs bigint, r double")
+        return spark.createDataFrame([], schema)
     xs = {c: without_nan(col(c).cast("double")) for c in columns}
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        y, x = xs[a], xs[b]
-        aggs += [F.regr_count(y, x).alias(f"n{k}"), F.regr_sxy(y, x).alias(f"sxy{k}"),
-                 F.regr_sxx(y, x).alias(f"sxx{k}"), F.regr_syy(y, x).alias(f"syy{k}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        raw_r = F.col(f"sxy{k}") / denom
-        r = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw_r)))
-        rows.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                             F.coalesce(F.col(f"n{k}"), F.lit(0)).cast("bigint").alias("n_pairs"),
-                             r.alias("r")))
-    return wide.select(F.explode(F.array(*rows)).alias("_p")).select("_p.*")
+    items = [(f"{k}", {"y": xs[a], "x": xs[b]}) for k, (a, b) in enumerate(pairs)]
+    moments = rows_per_item(df, items, key="pair").groupBy("pair").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    names = spark.createDataFrame([(str(k), a, b) for k, (a, b) in enumerate(pairs)],
+                                  "pair string, column_a string, column_b string")
+    joined = F.broadcast(names).join(moments, "pair", "left")
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when((F.col("n") >= 2) & (denom > 0),
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / denom)))
+    return joined.select("column_a", "column_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_pairs"),
+                         r.alias("r"))
 
 
 def missing_matrix(df: DataFrame, key: str, buckets: int = MISSING_BUCKETS) -> DataFrame:
