@@ -19,8 +19,8 @@ def first_number(c: Column, thousands: str | None = None) -> Column:
     """
     if thousands:
         c = F.regexp_replace(c, re.escape(thousands) + r"(?=[0-9]{3})", "")
-    extracted = F.regexp_extract(c, NUMBER_PATTERN, 1)
-    return F.when(extracted != "", extracted.try_cast("double"))
+    # no match extracts "", which try_cast turns into null
+    return F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double")
 
 
 def unit_pattern(units: list[str] | tuple[str, ...]) -> str | None:

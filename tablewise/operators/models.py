@@ -78,11 +78,11 @@ def prepare_stages(dictionary: dict[str, tuple], prep: Preprocessing) -> list:
 
 def default_regressor(seed: int = 7) -> RandomForestRegressor:
     return RandomForestRegressor(labelCol="days", featuresCol="features", predictionCol="predicted_days",
-                                 numTrees=40, maxDepth=8, seed=seed)
+                                 numTrees=30, maxDepth=8, seed=seed)
 
 
 def default_classifier(seed: int = 7, **params) -> RandomForestClassifier:
-    settings = dict(numTrees=40, maxDepth=8)
+    settings = dict(numTrees=30, maxDepth=8)
     settings.update(params)
     return RandomForestClassifier(labelCol="class_id", featuresCol="features", predictionCol="class_pred",
                                   probabilityCol="class_probability", rawPredictionCol="class_raw",

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from tablewise.functions.text import first_number, normal_form
 from tablewise.operators import features
 from tablewise.operators.dictionary import dictionary_literals, match_injuries
-from tablewise.operators.models import (CLASSIFIER, REGRESSOR, RiskModels, default_classifier,
-                                        default_regressor)
+from tablewise.operators.models import CLASSIFIER, REGRESSOR, RiskModels, default_classifier
 from tablewise.plans.records import CASE_KEY, current_cases
-from tablewise.session import exists, fresh_path, work_path
+from tablewise.session import exists, fresh_path, materialize, work_path
 from tablewise.sources.tables import INJURY_TYPES, SCORE_REQUESTS, read_table
 
 CV_FOLDS = 5
@@ -55,7 +54,12 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark, data_dir):
-    cases = _with_days(case_table(spark, data_dir))
+    """Training and held-out cases with days, from one written copy of the case table.
+
+    Fitting runs several jobs over the same rows; writing them once keeps each job
+    from recomputing cleaning and de-duplication, and survives executor loss.
+    """
+    cases = materialize(_with_days(case_table(spark, data_dir)), spark, "model-cases")
     return cases.where(F.col("is_training")), cases.where(~F.col("is_training"))
 
 
