@@ -11,8 +11,8 @@ from tablewise.operators import cleaning, features, intervals, versions
 from tablewise.operators.dictionary import canonical_injuries as match_table
 from tablewise.operators.dictionary import match_injuries
 from tablewise.operators.profiling import exact_quantiles
-from tablewise.plans.records import (CASE_KEY, UNIT_SHARE, UNIT_WORDS, check_cleaned,
-                                     cleaned_records, current_cases, raw_records)
+from tablewise.plans.records import (CASE_KEY, UNIT_WORDS, check_cleaned, cleaned_records,
+                                     current_cases, raw_records, unit_columns)
 from tablewise.session import broadcast_if_small, work_path
 from tablewise.sources.tables import (APPEARANCES, CLUBS, INJURY_TYPES, PLAYERS, RECORD_UPDATES,
                                       read_table)
@@ -240,7 +240,7 @@ def duration_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned values outside plausible ranges, with the raw text they came from."""
     renamed = cleaning.standardize_columns(raw_records(spark, data_dir))
-    columns = cleaning.detect_unit_columns(renamed, UNIT_WORDS, UNIT_SHARE)
+    columns = unit_columns(spark, data_dir)
     with_raw = renamed.select("*", *[F.col(c).alias(f"_raw_{c}") for c in PLAUSIBLE_RANGES])
     cleaned = check_cleaned(cleaning.convert_columns(with_raw, columns, UNIT_WORDS))
     current = versions.current_versions(cleaned, CASE_KEY, ("loaded_at", "days"), None)

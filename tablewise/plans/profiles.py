@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators import cleaning, profiling
-from tablewise.plans.records import UNIT_WORDS, UNIT_SHARE, cleaned_records, raw_records
+from tablewise.plans.records import UNIT_SHARE, UNIT_WORDS, cleaned_records, raw_records, unit_columns
 from tablewise.session import work_path
 
 CATEGORICAL = ("player_position", "injury", "season")
@@ -24,8 +24,7 @@ def detect_unit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unit_columns(spark, data_dir):
-    raw = raw_records(spark, data_dir)
-    return raw, cleaning.detect_unit_columns(cleaning.standardize_columns(raw), UNIT_WORDS, UNIT_SHARE)
+    return raw_records(spark, data_dir), unit_columns(spark, data_dir)
 
 
 def extract_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.functions.missing import is_numeric
-from tablewise.operators.cleaning import clean, converted_columns
+from tablewise.operators.cleaning import (clean, convert_columns, converted_columns, detect_unit_columns,
+                                         standardize_columns)
 from tablewise.operators.versions import current_versions
-from tablewise.session import work_path
-from tablewise.sources.tables import INJURY_RECORDS, read_table
+from tablewise.session import file_signature, work_path
+from tablewise.sources.tables import INJURY_RECORDS, read_table, table_path
 
 # Unit words whose presence after a number marks a text column as a quantity.
 UNIT_WORDS = ("day", "year", "kg", "cm")
@@ -38,8 +39,26 @@ def clean_records(records: DataFrame) -> DataFrame:
     return check_cleaned(clean(records, UNIT_WORDS, UNIT_SHARE))
 
 
+# Unit columns detected per export, keyed by the export's file listing (paths, sizes,
+# modification times): detection scans every text value, so it runs once per version
+# of the data in a process instead of once per job.
+_DETECTED: dict[tuple, list[str]] = {}
+
+
+def unit_columns(spark: SparkSession, data_dir: str) -> list[str]:
+    """Standard names of the export's columns that hold quantities with units."""
+    path = table_path(data_dir, INJURY_RECORDS)
+    key = (file_signature(spark, path), UNIT_WORDS, UNIT_SHARE)
+    if key not in _DETECTED:
+        renamed = standardize_columns(raw_records(spark, data_dir))
+        _DETECTED[key] = detect_unit_columns(renamed, UNIT_WORDS, UNIT_SHARE)
+    return list(_DETECTED[key])
+
+
 def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_records(raw_records(spark, data_dir))
+    """The export cleaned: standard names, unit columns as numbers, every row kept."""
+    renamed = standardize_columns(raw_records(spark, data_dir))
+    return check_cleaned(convert_columns(renamed, unit_columns(spark, data_dir), UNIT_WORDS))
 
 
 def current_cases(spark: SparkSession, data_dir: str, with_versions: bool = False) -> DataFrame:
