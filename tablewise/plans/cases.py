@@ -50,7 +50,7 @@ def canonical_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training or held-out side of every current case, by a seeded hash of its player."""
-    cases = current_cases(spark, data_dir)
+    cases = current_cases(spark, data_dir, columns=("player_id",))
     bucket = features.split_bucket(F.col("player_id"))
     return cases.select(CASE_KEY, "player_id", bucket.alias("bucket"),
                         features.is_training(bucket).alias("is_training"))
@@ -58,22 +58,23 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-class risk target of every current case with days."""
-    cases = current_cases(spark, data_dir).where(F.col("days").isNotNull())
+    cases = current_cases(spark, data_dir, columns=("days",)).where(F.col("days").isNotNull())
     cid = features.risk_class_id(F.col("days"))
     return cases.select(CASE_KEY, "days", cid.alias("class_id"), features.risk_label(cid).alias("risk_category"))
 
 
 def risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Composite risk index of every current case from its age and injury category."""
-    matched = match_injuries(current_cases(spark, data_dir), _types(spark, data_dir), "injury", ["category"])
+    matched = match_injuries(current_cases(spark, data_dir, columns=("player_age", "injury")),
+                             _types(spark, data_dir), "injury", ["category"])
     return matched.select(CASE_KEY, "category",
                           features.risk_index(F.col("player_age"), F.col("category")).alias("composite_risk_index"))
 
 
 def enrich_injury_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cases with player, club and dictionary attributes; unmatched stay, with nulls."""
-    cases = current_cases(spark, data_dir).select(CASE_KEY, "player_id", "club_id", "season",
-                                                  "player_age", "days", "injury")
+    cases = current_cases(spark, data_dir, columns=("player_id", "club_id", "season", "player_age", "days",
+                                                   "injury"))
     players = read_table(spark, data_dir, PLAYERS).select(
         "player_id", "birth_date", "nationality", "position")
     clubs = read_table(spark, data_dir, CLUBS).select("club_id", "club_name", "league")
@@ -87,7 +88,8 @@ def enrich_injury_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def injury_burden_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases, days lost and exact median absence per dictionary entry (plus unmatched)."""
-    matched = match_injuries(current_cases(spark, data_dir), _types(spark, data_dir), "injury")
+    matched = match_injuries(current_cases(spark, data_dir, columns=("injury", "days")),
+                             _types(spark, data_dir), "injury")
     keys = ["injury_type_id", "injury_name", "body_part", "category"]
     totals = matched.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_cases"), F.count("days").alias("n_with_days"),
@@ -101,7 +103,8 @@ def injury_burden_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def injury_burden_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases and mean absence per (position, body part), with each body part's share."""
-    matched = match_injuries(current_cases(spark, data_dir), _types(spark, data_dir), "injury", ["body_part"])
+    matched = match_injuries(current_cases(spark, data_dir, columns=("player_position", "injury", "days")),
+                             _types(spark, data_dir), "injury", ["body_part"])
     grouped = matched.groupBy(_position().alias("position"), "body_part").agg(
         F.count(F.lit(1)).alias("n_cases"), F.count("days").alias("n_with_days"),
         F.avg("days").alias("mean_days"))
@@ -118,7 +121,7 @@ def _age_band(age):
 
 def age_band_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-class mix of cases within each age band."""
-    cases = current_cases(spark, data_dir).where(F.col("days").isNotNull())
+    cases = current_cases(spark, data_dir, columns=("player_age", "days")).where(F.col("days").isNotNull())
     grouped = cases.groupBy(
         _age_band(F.col("player_age")).alias("age_band"),
         features.risk_label(features.risk_class_id(F.col("days"))).alias("risk_class"),
@@ -158,14 +161,16 @@ def dashboard_kpis(cases: DataFrame, clubs: DataFrame) -> DataFrame:
 def refresh_dashboard_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild and overwrite the KPI table the dashboard reads."""
     output = output or work_path(spark, "dashboard_kpis")
-    table = dashboard_kpis(current_cases(spark, data_dir), read_table(spark, data_dir, CLUBS))
+    cases = current_cases(spark, data_dir, columns=("season", "club_id", "days"))
+    table = dashboard_kpis(cases, read_table(spark, data_dir, CLUBS))
     table.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
 def monthly_days_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases, days lost and ongoing cases per calendar month of injury start."""
-    cases = current_cases(spark, data_dir).withColumn("_from", iso_date(F.col("injured_from")))
+    cases = current_cases(spark, data_dir, columns=("injured_from", "injured_until", "days")).withColumn(
+        "_from", iso_date(F.col("injured_from")))
     return (cases.where(F.col("_from").isNotNull())
             .groupBy(F.trunc("_from", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_cases"), F.count("days").alias("n_with_days"),
@@ -175,7 +180,8 @@ def monthly_days_lost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_trend_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per injury type and season against the season before."""
-    matched = match_injuries(current_cases(spark, data_dir), _types(spark, data_dir), "injury", ["injury_type_id"])
+    matched = match_injuries(current_cases(spark, data_dir, columns=("season", "injury")),
+                             _types(spark, data_dir), "injury", ["injury_type_id"])
     counts = (matched.where(F.col("season").isNotNull() & F.col("injury_type_id").isNotNull())
               .groupBy("injury_type_id", normalize_season(F.col("season")).alias("season"))
               .agg(F.count(F.lit(1)).alias("n_cases")))
@@ -192,7 +198,8 @@ def season_trend_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_players_by_days_lost(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The three players per club with the most days lost (null days count 0)."""
-    cases = current_cases(spark, data_dir).where(F.col("club_id").isNotNull() & F.col("player_id").isNotNull())
+    cases = current_cases(spark, data_dir, columns=("club_id", "player_id", "days")).where(
+        F.col("club_id").isNotNull() & F.col("player_id").isNotNull())
     per_player = cases.groupBy("club_id", "player_id").agg(
         F.sum(F.coalesce(F.col("days"), F.lit(0.0))).alias("days_lost"), F.count(F.lit(1)).alias("n_cases"))
     w = Window.partitionBy("club_id").orderBy(F.desc("days_lost"), F.asc("player_id"))
@@ -202,7 +209,8 @@ def top_players_by_days_lost(spark: SparkSession, data_dir: str, top: int = 3) -
 
 def player_injury_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's injuries numbered in time order, with running days and gaps."""
-    cases = (current_cases(spark, data_dir).withColumn("_from", iso_date(F.col("injured_from")))
+    cases = (current_cases(spark, data_dir, columns=("player_id", "injured_from", "days"))
+             .withColumn("_from", iso_date(F.col("injured_from")))
              .where(F.col("player_id").isNotNull() & F.col("_from").isNotNull()))
     order = Window.partitionBy("player_id").orderBy("_from", CASE_KEY)
     running = order.rowsBetween(Window.unboundedPreceding, 0)
@@ -215,7 +223,8 @@ def player_injury_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reinjury_within_days(spark: SparkSession, data_dir: str, window_days: int = REINJURY_WINDOW_DAYS) -> DataFrame:
     """Cases starting within ``window_days`` after the same player's same-body-part case ended."""
-    matched = match_injuries(current_cases(spark, data_dir), _types(spark, data_dir), "injury", ["body_part"])
+    cases = current_cases(spark, data_dir, columns=("player_id", "injury", "injured_from", "injured_until"))
+    matched = match_injuries(cases, _types(spark, data_dir), "injury", ["body_part"])
     cases = (matched.select(CASE_KEY, "player_id", "body_part",
                             iso_date(F.col("injured_from")).alias("start"),
                             iso_date(F.col("injured_until")).alias("end"))
@@ -228,7 +237,7 @@ def reinjury_within_days(spark: SparkSession, data_dir: str, window_days: int =
 
 def duration_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases whose stated days differ from their first-to-last-day span."""
-    cases = current_cases(spark, data_dir)
+    cases = current_cases(spark, data_dir, columns=("days", "injured_from", "injured_until"))
     start, end = iso_date(F.col("injured_from")), iso_date(F.col("injured_until"))
     span = (F.datediff(end, start) + 1).cast("bigint")
     checked = cases.select(CASE_KEY, "days", span.alias("span_days")).where(
@@ -255,7 +264,7 @@ def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_injury_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cases with a missing or unknown player or club, one row per reason."""
-    cases = current_cases(spark, data_dir).select(CASE_KEY, "player_id", "club_id")
+    cases = current_cases(spark, data_dir, columns=("player_id", "club_id"))
     players = read_table(spark, data_dir, PLAYERS).select(F.col("player_id").alias("_pid")).distinct()
     clubs = read_table(spark, data_dir, CLUBS).select(F.col("club_id").alias("_cid"))
     joined = (cases.join(players, F.col("player_id") == F.col("_pid"), "left")
@@ -271,7 +280,8 @@ def orphan_injury_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of distinct cases with the same player, injury type and start day."""
-    matched = match_injuries(current_cases(spark, data_dir), _types(spark, data_dir), "injury", ["injury_type_id"])
+    cases = current_cases(spark, data_dir, columns=("player_id", "injury", "injured_from"))
+    matched = match_injuries(cases, _types(spark, data_dir), "injury", ["injury_type_id"])
     cases = matched.select(CASE_KEY, "player_id", "injury_type_id",
                            iso_date(F.col("injured_from")).alias("injured_from")).where(
         F.col("player_id").isNotNull() & F.col("injury_type_id").isNotNull() & F.col("injured_from").isNotNull())
@@ -282,7 +292,7 @@ def near_duplicate_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incidence_per_1000_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Injury incidence per 1000 hours played for every (club, season)."""
-    cases = (current_cases(spark, data_dir).where(F.col("club_id").isNotNull() & F.col("season").isNotNull())
+    cases = (current_cases(spark, data_dir, columns=("club_id", "season")).where(F.col("club_id").isNotNull() & F.col("season").isNotNull())
              .groupBy("club_id", normalize_season(F.col("season")).alias("season"))
              .agg(F.count(F.lit(1)).alias("n_cases")))
     apps = read_table(spark, data_dir, APPEARANCES)
@@ -298,7 +308,7 @@ def incidence_per_1000_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unavailable_players_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every club match day, players of the club out injured that day and their cases."""
-    cases = current_cases(spark, data_dir)
+    cases = current_cases(spark, data_dir, columns=("club_id", "player_id", "injured_from", "injured_until"))
     until_text = F.col("injured_until")
     absences = (cases.select("club_id", "player_id",
                              iso_date(F.col("injured_from")).alias("start"),
@@ -325,7 +335,7 @@ def stratified_sample(spark: SparkSession, data_dir: str, fraction: float = SAMP
     Each case is kept by a seeded hash of its id, so the sample does not depend on
     partitioning or row order and every stratum is sampled at the same rate.
     """
-    cases = current_cases(spark, data_dir)
+    cases = current_cases(spark, data_dir, columns=("player_position", "days"))
     scale = 1_000_000
     keep = F.pmod(F.xxhash64(F.lit(seed), F.col(CASE_KEY)), F.lit(scale)) < F.lit(int(fraction * scale))
     return cases.where(keep).select(CASE_KEY, _position().alias("position"), "days")

@@ -17,6 +17,8 @@ from tablewise.session import exists, fresh_path, materialize, work_path
 from tablewise.sources.tables import INJURY_TYPES, SCORE_REQUESTS, read_table
 
 CV_FOLDS = 5
+# Columns of a current case that the models and their evaluation read.
+MODEL_COLUMNS = ("player_id", "player_age", "weight_kg", "height", "player_position", "injury", "days")
 PSI_FLOOR = 0.0001
 PSI_BINS = 10
 # Candidate complexity settings of the risk classifier, tried by cross-validation.
@@ -29,7 +31,8 @@ CLASSIFIER_SETTINGS = (
 
 def case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cases with features, split side and risk target."""
-    return features.case_features(current_cases(spark, data_dir), read_table(spark, data_dir, INJURY_TYPES))
+    cases = current_cases(spark, data_dir, columns=MODEL_COLUMNS)
+    return features.case_features(cases, read_table(spark, data_dir, INJURY_TYPES))
 
 
 def _dictionary(spark, data_dir):
@@ -161,7 +164,7 @@ def score_injury_records(spark: SparkSession, data_dir: str, output: str | None
     """Score every current case with the stored models and write the scored table."""
     output = output or work_path(spark, "scored_cases")
     models = stored_models(spark, data_dir)
-    scored = models.score(current_cases(spark, data_dir), keep=[CASE_KEY])
+    scored = models.score(current_cases(spark, data_dir, columns=MODEL_COLUMNS), keep=[CASE_KEY])
     scored.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
@@ -170,13 +173,13 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score with fresh models, store them, reload in a new session, score again."""
     train, _ = _split(spark, data_dir)
     models = _fit(spark, data_dir, train)
-    cases = current_cases(spark, data_dir)
+    cases = current_cases(spark, data_dir, columns=MODEL_COLUMNS)
     first = models.score(cases, keep=[CASE_KEY]).select(CASE_KEY, "predicted_days", "risk_category")
     path = fresh_path(spark, "risk_models")
     models.save(spark, path)
     other = spark.newSession()
     reloaded = RiskModels.load(other, path)
-    again = reloaded.score(current_cases(other, data_dir), keep=[CASE_KEY]).select(
+    again = reloaded.score(current_cases(other, data_dir, columns=MODEL_COLUMNS), keep=[CASE_KEY]).select(
         CASE_KEY, F.col("predicted_days").alias("reloaded_days"),
         F.col("risk_category").alias("reloaded_category"))
     first_path = fresh_path(spark, "first_scores")

@@ -61,10 +61,22 @@ def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_cleaned(convert_columns(renamed, unit_columns(spark, data_dir), UNIT_WORDS))
 
 
-def current_cases(spark: SparkSession, data_dir: str, with_versions: bool = False) -> DataFrame:
-    """The current version of each case (latest load, then most days)."""
-    cases = current_versions(cleaned_records(spark, data_dir), CASE_KEY, ("loaded_at", "days"),
+def current_cases(spark: SparkSession, data_dir: str, with_versions: bool = False,
+                  columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """The current version of each case (latest load, then most days).
+
+    ``columns`` limits the output to the columns a job needs (plus ``case_id``), so the
+    scan reads and the shuffle carries only those.  When versions of a case tie on load
+    time and days, any of them is current; the tie is broken by the kept columns.
+    """
+    cleaned = cleaned_records(spark, data_dir)
+    if columns is not None:
+        keep = [c for c in cleaned.columns if c in set(columns) | {CASE_KEY, "loaded_at", "days"}]
+        cleaned = cleaned.select(*keep)
+    cases = current_versions(cleaned, CASE_KEY, ("loaded_at", "days"),
                              "n_versions" if with_versions else None)
+    if columns is not None:
+        cases = cases.select(CASE_KEY, *[c for c in cases.columns if c in set(columns) and c != CASE_KEY])
     return cases
 
 
