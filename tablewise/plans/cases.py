@@ -250,8 +250,10 @@ def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned values outside plausible ranges, with the raw text they came from."""
     renamed = cleaning.standardize_columns(raw_records(spark, data_dir))
     columns = unit_columns(spark, data_dir)
-    with_raw = renamed.select("*", *[F.col(c).alias(f"_raw_{c}") for c in PLAUSIBLE_RANGES])
-    cleaned = check_cleaned(cleaning.convert_columns(with_raw, columns, UNIT_WORDS))
+    with_raw = renamed.select(CASE_KEY, "loaded_at", *PLAUSIBLE_RANGES,
+                              *[F.col(c).alias(f"_raw_{c}") for c in PLAUSIBLE_RANGES])
+    cleaned = check_cleaned(cleaning.convert_columns(with_raw, [c for c in columns if c in PLAUSIBLE_RANGES],
+                                                     UNIT_WORDS))
     current = versions.current_versions(cleaned, CASE_KEY, ("loaded_at", "days"), None)
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"),
                         F.col(f"_raw_{c}").cast("string").alias("raw_value"),

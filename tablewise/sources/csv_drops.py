@@ -28,7 +28,7 @@ WELL_QUOTED = "^" + FIELD + "(?:," + FIELD + ")*$"
 FIELD_AT = r"(?<=^|,)(" + FIELD + ")"
 INTEGER = r"^[+-]?[0-9]+$"
 
-REASONS = ("malformed_quote", "field_count", "header_repeat", "bad_case_id")
+REASONS = ("malformed_quote", "field_count", "header_repeat", "bad_case_id", "bad_header")
 
 
 def read_drop_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,10 +107,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     case_field = F.get(F.col("fields"), (case_pos - 1).cast("int"))
     case_ok = case_field.rlike(INTEGER) & case_field.try_cast("bigint").isNotNull() & \
         ~case_field.isin(*MISSING_TOKENS)
+    expected = expected_names()
+    header_ok = (F.size(names) == len(EXPECTED_HEADER)) & (F.array_sort(names) == F.array_sort(expected)) & \
+        (F.size(F.array_distinct(names)) == F.size(names))
     reason = (F.when(F.col("fields").isNull(), "malformed_quote")
               .when(F.size("fields") != F.size(names), "field_count")
               .when(_folded(F.col("fields")) == names, "header_repeat")
-              .when(~F.coalesce(case_ok, F.lit(False)), "bad_case_id"))
+              .when(~F.coalesce(case_ok, F.lit(False)), "bad_case_id")
+              # a file whose header does not name the expected columns cannot be mapped
+              .when(~header_ok, "bad_header"))
     blank = F.trim(F.col("line")) == ""
     return (data.withColumn("fields", fields)
             .withColumn("reason", F.when(~blank, reason))

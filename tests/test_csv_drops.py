@@ -86,3 +86,10 @@ def test_whole_files_from_a_folder(spark, tmp_path):
     assert [n for n, _ in got] == [1, 2, 3, 4] and got[2][1] == ""
     typed = csv_drops.typed_rows(csv_drops.classify_lines(lines)).collect()
     assert [r.case_id for r in typed] == [5000000001]
+
+
+def test_lines_of_a_file_without_the_expected_header_are_quarantined(spark):
+    lines = _lines(spark, {"c.csv": [HEADER.replace("Days", "Duration"), GOOD]})
+    got = [(r.status, r.reason) for r in csv_drops.classify_lines(lines).collect()]
+    assert got == [("bad", "bad_header")]
+    assert not csv_drops.header_variants(lines).first().names_match
