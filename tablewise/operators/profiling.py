@@ -207,18 +207,31 @@ def exact_quantiles(values: DataFrame, keys: list[str], probabilities: list[floa
 
     Position ``q * (n - 1)`` in sorted order, interpolated linearly between the two
     nearest ranks (so the median of an even count is the mean of the middle two).
-    Values are first reduced to distinct ``(value, count)`` pairs, then a running
-    count per group finds the ranks; nothing holds a group's values in memory.
     Returns ``keys..., n, q0, q1, ...``.
+
+    Distributed ranking: values are reduced to distinct ``(value, count)`` pairs, range
+    partitioned on ``(keys, value)`` so one group's values spread over many tasks, and
+    each range partition's running count is offset by the counts of the partitions
+    before it (a table of groups x partitions).  No task holds a whole group.
     """
+    spark = values.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    sizes = counts.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
-    sizes = sizes.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_n")
-    on = [counts[k].eqNullSafe(sizes[f"_k{i}"]) for i, k in enumerate(keys)]
-    joined = counts.join(sizes, on).drop(*[f"_k{i}" for i in range(len(keys))])
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = (counts.repartitionByRange(n_parts, *keys, value)
+              .withColumn("_part", F.spark_partition_id()))
+    sizes = ranged.groupBy(*keys, "_part").agg(F.sum("_cnt").alias("_size"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_part",
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+                           F.sum("_size").over(Window.partitionBy(*keys)).alias("_n"))
+    offsets = offsets.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                             F.col("_part").alias("_op"), "_offset", "_n")
+    on = [ranged[k].eqNullSafe(offsets[f"_k{i}"]) for i, k in enumerate(keys)] + \
+        [ranged["_part"] == offsets["_op"]]
+    joined = ranged.join(F.broadcast(offsets), on).drop(*[f"_k{i}" for i in range(len(keys))], "_op")
+    w = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = (joined
-              .withColumn("_end", F.sum("_cnt").over(w))
+              .withColumn("_end", F.col("_offset") + F.sum("_cnt").over(w))
               .withColumn("_start", F.col("_end") - F.col("_cnt")))
     picks = []
     for i, q in enumerate(probabilities):
@@ -351,14 +364,20 @@ def null_share_by_group(df: DataFrame, group: str) -> DataFrame:
     return long.withColumnRenamed("_g", group)
 
 
-def top_values(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
+def top_values(df: DataFrame, columns: list[str], k: int = 10, salts: int = 64) -> DataFrame:
     """``column_name, value, estimated_count``: the k most frequent non-null values.
 
     Counts are partially aggregated per task before one shuffle, so a value holding
-    a large share of rows is summed map-side; the counts returned are exact.
+    a large share of rows is summed map-side; the counts returned are exact.  The
+    top k are taken in two steps, per (column, salt of the value) and then per column
+    over at most ``k * salts`` candidates, so no task ranks a column's every value.
     """
     pairs = rows_per_item(df, [(c, {"value": col(c).cast("string")}) for c in columns])
     counted = (pairs.where(F.col("value").isNotNull())
                .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("estimated_count")))
-    w = Window.partitionBy("column_name").orderBy(F.desc("estimated_count"), F.asc("value"))
-    return (counted.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r"))
+    order = [F.desc("estimated_count"), F.asc("value")]
+    salted = counted.withColumn("_salt", F.pmod(F.xxhash64("value"), F.lit(salts)))
+    local = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("column_name", "_salt").orderBy(*order)))
+             .where(F.col("_r") <= k).drop("_r", "_salt"))
+    best = local.withColumn("_r", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)))
+    return best.where(F.col("_r") <= k).drop("_r")

@@ -157,3 +157,15 @@ def test_profiles_ignore_partitioning(spark):
     one = sorted(profiling.histograms(df.coalesce(1)).collect())
     many = sorted(profiling.histograms(df.repartition(5)).collect())
     assert one == many
+
+
+def test_exact_quantiles_for_a_group_spread_over_many_partitions(spark):
+    rng = random.Random(9)
+    big = [("big", float(rng.randint(0, 100000))) for _ in range(6000)]
+    rows = big + [("tiny", 1.0), ("tiny", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(7)
+    got = {r.g: r for r in profiling.exact_quantiles(df, ["g"], [0.01, 0.5, 0.99]).collect()}
+    xs = [x for _, x in big]
+    for i, q in enumerate((0.01, 0.5, 0.99)):
+        assert got["big"][f"q{i}"] == pytest.approx(np.percentile(xs, q * 100))
+    assert got["tiny"].q1 == 2.5 and got["big"].n == 6000
