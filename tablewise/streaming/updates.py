@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewise.operators.versions import CHANGED_FIELDS, apply_summary, summarize_changes
+from tablewise.operators.versions import apply_summary, summarize_changes
 from tablewise.streaming.common import parquet_stream, start
 
 
