@@ -371,3 +371,41 @@ def apply_record_updates(spark: SparkSession, data_dir: str, output: str | None
                                     read_table(spark, data_dir, RECORD_UPDATES), CASE_KEY)
     merged.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
+
+
+def days_lost_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days lost per league and season, also per club with cases, to compare competitions.
+
+    Current cases with a club and a season (normalised); the league comes from the
+    club table (broadcast after a size check); cases of unknown clubs form a group
+    with a null league.
+    """
+    cases = (current_cases(spark, data_dir, columns=("club_id", "season", "days"))
+             .where(F.col("club_id").isNotNull() & F.col("season").isNotNull())
+             .withColumn("season", normalize_season(F.col("season"))))
+    clubs = read_table(spark, data_dir, CLUBS).select("club_id", "league")
+    joined = cases.join(broadcast_if_small(clubs), "club_id", "left")
+    grouped = joined.groupBy("league", "season").agg(
+        F.countDistinct("club_id").alias("n_clubs"), F.count(F.lit(1)).alias("n_cases"),
+        F.count("days").alias("n_with_days"), F.sum("days").alias("days_lost"))
+    return grouped.withColumn("days_lost_per_club", F.col("days_lost") / F.col("n_clubs"))
+
+
+def load_latency_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each CSV drop delivered its cases: days from injury start to load.
+
+    Per ``source_file`` over all delivered rows: rows with a valid start date, the
+    exact median and maximum delay in days, and how many arrived more than a year
+    after the injury began.
+    """
+    raw = raw_records(spark, data_dir).select(
+        "source_file", F.datediff(F.to_date("loaded_at"), iso_date(F.col("injured_from"))).alias("delay"))
+    totals = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("delay").alias("n_dated"),
+        F.max("delay").alias("max_delay_days"), F.count_if(F.col("delay") > 365).alias("n_over_a_year"))
+    medians = exact_quantiles(raw.where(F.col("delay").isNotNull())
+                              .select("source_file", F.col("delay").cast("double").alias("x")),
+                              ["source_file"], [0.5])
+    return (totals.join(medians.select("source_file", F.col("q0").alias("median_delay_days")), "source_file", "left")
+            .select("source_file", "n_rows", "n_dated", "median_delay_days",
+                    F.col("max_delay_days").cast("bigint"), "n_over_a_year"))

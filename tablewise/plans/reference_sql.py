@@ -350,6 +350,22 @@ REINJURY_WITHIN_DAYS_SQL = (
     "AND x.s - y.e BETWEEN 0 AND 60) "
     "SELECT case_id, player_id, body_part, previous_case_id, gap_days FROM p WHERE rn = 1")
 
+
+DAYS_LOST_BY_LEAGUE_SQL = (
+    f"WITH {CLEANED}, {CURRENT}, c AS (SELECT club_id, {_season('season')} AS season, days FROM current "
+    "WHERE club_id IS NOT NULL AND season IS NOT NULL) "
+    "SELECT k.league, c.season, CAST(count(DISTINCT c.club_id) AS BIGINT) AS n_clubs, "
+    "CAST(count(*) AS BIGINT) AS n_cases, CAST(count(c.days) AS BIGINT) AS n_with_days, sum(c.days) AS days_lost, "
+    "sum(c.days) / count(DISTINCT c.club_id) AS days_lost_per_club "
+    "FROM c LEFT JOIN clubs k ON c.club_id = k.club_id GROUP BY k.league, c.season")
+
+LOAD_LATENCY_BY_SOURCE_SQL = (
+    f"WITH d AS (SELECT source_file, CAST(CAST(loaded_at AS DATE) - {_date('injured_from')} AS BIGINT) AS delay "
+    "FROM injury_records) SELECT source_file, CAST(count(*) AS BIGINT) AS n_rows, "
+    "CAST(count(delay) AS BIGINT) AS n_dated, quantile_cont(delay, 0.5) AS median_delay_days, "
+    "max(delay) AS max_delay_days, CAST(count_if(delay > 365) AS BIGINT) AS n_over_a_year "
+    "FROM d GROUP BY source_file")
+
 REFERENCE_SQL: dict[str, str] = {
     "table_shape": TABLE_SHAPE_SQL,
     "null_counts": NULL_COUNTS_SQL,
@@ -392,4 +408,6 @@ REFERENCE_SQL: dict[str, str] = {
     "apply_record_updates": APPLY_RECORD_UPDATES_SQL,
     "unavailable_players_by_date": UNAVAILABLE_PLAYERS_BY_DATE_SQL,
     "reinjury_within_days": REINJURY_WITHIN_DAYS_SQL,
+    "days_lost_by_league": DAYS_LOST_BY_LEAGUE_SQL,
+    "load_latency_by_source": LOAD_LATENCY_BY_SOURCE_SQL,
 }

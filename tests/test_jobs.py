@@ -10,6 +10,10 @@ MODULES = (profiles, records, cases, drops, models)
 
 # The documented output of each job: column names and SQL types, in order.
 SCHEMAS = {
+    "days_lost_by_league": "league string, season string, n_clubs bigint, n_cases bigint, n_with_days bigint, "
+                           "days_lost double, days_lost_per_club double",
+    "load_latency_by_source": "source_file string, n_rows bigint, n_dated bigint, median_delay_days double, "
+                              "max_delay_days bigint, n_over_a_year bigint",
     "age_band_severity": "age_band string, risk_class string, n_cases bigint, share_of_band double",
     "apply_record_updates": "case_id bigint, player_id bigint, player_name string, club_id bigint, season string, player_age double, player_position string, injury string, injured_from string, injured_until string, days double, games_missed string, weight_kg double, height double, notes string, source_file string, loaded_at timestamp_ntz, empty double, updated_at timestamp_ntz",
     "approx_distinct_counts": "column_name string, estimated_distinct double",

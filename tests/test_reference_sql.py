@@ -22,7 +22,8 @@ JOBS = {
                                        "injury_burden_by_position", "enrich_injury_records",
                                        "conflicting_case_versions", "near_duplicate_injuries",
                                        "preview", "browse", "apply_record_updates",
-                                       "unavailable_players_by_date", "reinjury_within_days")},
+                                       "unavailable_players_by_date", "reinjury_within_days",
+                                       "days_lost_by_league", "load_latency_by_source")},
 }
 
 
