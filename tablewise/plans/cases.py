@@ -21,7 +21,8 @@ BROWSE_PAGE = 20
 REINJURY_WINDOW_DAYS = 60
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
-HOT_CLUB = 418
+# Default filter of the raw-data explorer page: the club holding the most cases.
+BROWSE_CLUB = 418
 
 # Plausible ranges (inclusive) for a professional player; values outside are quarantined.
 PLAUSIBLE_RANGES = {
@@ -349,7 +350,7 @@ def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return cleaned.orderBy(F.asc(CASE_KEY), F.asc("loaded_at"), F.asc_nulls_first("days")).limit(n)
 
 
-def browse(spark: SparkSession, data_dir: str, club_id: int = HOT_CLUB, min_days: float = 28,
+def browse(spark: SparkSession, data_dir: str, club_id: int = BROWSE_CLUB, min_days: float = 28,
            position: str = "centre back", page: int = 1, page_size: int = BROWSE_PAGE) -> DataFrame:
     """One page of a filtered, sorted view of the cleaned table (the raw-data explorer)."""
     cleaned = cleaned_records(spark, data_dir)
