@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.missing import is_floating, is_missing, is_numeric, without_nan
 from tablewise.functions.names import col
 from tablewise.operators.reshape import rows_per_item
+from tablewise.session import checkpoint_dir
 
 HISTOGRAM_BINS = 10
 MISSING_BUCKETS = 100
@@ -217,8 +218,11 @@ def exact_quantiles(values: DataFrame, keys: list[str], probabilities: list[floa
     spark = values.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    # Partition ids come from the range bounds sampled for this one exchange; a
+    # reliable checkpoint fixes them, so both uses below see the same assignment.
+    checkpoint_dir(spark)
     ranged = (counts.repartitionByRange(n_parts, *keys, value)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
     sizes = ranged.groupBy(*keys, "_part").agg(F.sum("_cnt").alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_part",

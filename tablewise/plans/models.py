@@ -123,7 +123,8 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
     """Where the models trained on ``data_dir`` are stored, under the shared work folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    where = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(where.encode()).hexdigest()[:12]
     return work_path(spark, "risk_models", digest)
 
 
