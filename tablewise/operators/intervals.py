@@ -3,8 +3,9 @@
 Both avoid range joins.  Coverage is a sweep: +1 at an interval's first day, -1
 after its last, summed per (group, date) before a running sum, so the windowed
 table has at most one row per group and date whatever the number of intervals.
-Re-injuries use one ordered window per (player, body part) instead of pairing
-every case with every other case of the player.
+Re-injuries use ordered scans per (player, body part) instead of pairing every
+case with every other case of the player; the scans stay distributed for a hot
+player (see :mod:`tablewise.operators.scans`).
 """
 
 from __future__ import annotations
@@ -12,22 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewise.operators.scans import ordered_scan
+
 OPEN_END = "9999-12-31"
 
 
 def merge_overlaps(intervals: DataFrame, keys: list[str]) -> DataFrame:
     """Union of ``[start, end]`` date intervals per group of ``keys`` (gaps and islands).
 
-    Intervals that overlap or touch merge; ``end`` null means open-ended.
+    Intervals that overlap or touch merge; ``end`` null means open-ended.  Two ordered
+    scans per group: the furthest end reached so far, then island numbers.
     """
     end = F.coalesce(F.col("end"), F.lit(OPEN_END).cast("date"))
-    ordered = Window.partitionBy(*keys).orderBy("start", "_end").rowsBetween(Window.unboundedPreceding, -1)
-    marked = (intervals.select(*keys, "start", end.alias("_end"))
-              .withColumn("_reach", F.max("_end").over(ordered))
-              .withColumn("_new", F.when(F.col("_reach").isNull()
-                                         | (F.col("start") > F.date_add(F.col("_reach"), 1)), 1).otherwise(0)))
-    island = Window.partitionBy(*keys).orderBy("start", "_end").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = marked.withColumn("_island", F.sum("_new").over(island))
+    base = intervals.select(*keys, "start", end.alias("_end"))
+    reach = ordered_scan(base, keys, ["start", "_end"], {"_reach": ("max_before", "_end")})
+    marked = reach.withColumn("_new", F.when(F.col("_reach").isNull()
+                                             | (F.col("start") > F.date_add(F.col("_reach"), 1)), 1).otherwise(0))
+    numbered = ordered_scan(marked, keys, ["start", "_end"], {"_island": ("sum", "_new")})
     merged = numbered.groupBy(*keys, "_island").agg(F.min("start").alias("start"), F.max("_end").alias("_end"))
     return merged.select(*keys, "start",
                          F.when(F.col("_end") != F.lit(OPEN_END).cast("date"), F.col("_end")).alias("end"))
@@ -65,23 +67,22 @@ def previous_within(cases: DataFrame, keys: list[str], max_gap: int) -> DataFram
 
     ``cases`` has ``case_id, start, end`` (end may be null: no end event).  Returns
     ``case_id, keys..., previous_case_id, gap_days`` where ``0 <= start - end <= max_gap``;
-    among candidates the latest end wins, ties to the larger case id.
+    among candidates the latest end wins, ties to the larger case id.  Ends and starts
+    form one event stream per group; an ordered scan carries the latest end seen, and
+    each end also remembers the end before it, used when the latest end is the case's own.
     """
     ends = (cases.where(F.col("end").isNotNull())
             .select(*keys, F.col("end").alias("date"), F.lit(0).alias("kind"), "case_id"))
-    by_end = Window.partitionBy(*keys).orderBy("date", "case_id")
-    ends = ends.withColumn("_prev", F.lag(F.struct(F.col("case_id").alias("id"), F.col("date").alias("at"))).over(by_end))
-    ends = ends.withColumn("_end", F.struct(F.col("case_id").alias("id"), F.col("date").alias("at"),
-                                            F.col("_prev").alias("prev")))
+    mark = F.struct(F.col("case_id").alias("id"), F.col("date").alias("at"))
+    ends = ordered_scan(ends.withColumn("_mark", mark), keys, ["date", "case_id"], {"_prev": ("lag", "_mark")})
+    ends = ends.select(*keys, "date", "kind", "case_id",
+                       F.struct(F.col("case_id").alias("id"), F.col("date").alias("at"),
+                                F.col("_prev").alias("prev")).alias("_end"))
     starts = cases.select(*keys, F.col("start").alias("date"), F.lit(1).alias("kind"), "case_id",
-                          F.lit(None).alias("_prev"), F.lit(None).alias("_end"))
-    starts = starts.select(*keys, "date", "kind", "case_id",
-                           F.col("_prev").cast(ends.schema["_prev"].dataType),
-                           F.col("_end").cast(ends.schema["_end"].dataType))
+                          F.lit(None).cast(ends.schema["_end"].dataType).alias("_end"))
     events = ends.unionByName(starts)
-    w = (Window.partitionBy(*keys).orderBy("date", "kind", "case_id")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    seen = events.withColumn("_last", F.last("_end", ignorenulls=True).over(w)).where(F.col("kind") == 1)
+    seen = ordered_scan(events, keys, ["date", "kind", "case_id"], {"_last": ("last_nonnull", "_end")})
+    seen = seen.where(F.col("kind") == 1)
     own = F.col("_last.id") == F.col("case_id")
     prev_id = F.when(own, F.col("_last.prev.id")).otherwise(F.col("_last.id"))
     prev_at = F.when(own, F.col("_last.prev.at")).otherwise(F.col("_last.at"))

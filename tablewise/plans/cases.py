@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.dates import iso_date, normalize_season, season_of_date
 from tablewise.functions.text import normal_form
-from tablewise.operators import cleaning, features, intervals, versions
+from tablewise.operators import cleaning, features, intervals, scans, versions
 from tablewise.operators.dictionary import canonical_injuries as match_table
 from tablewise.operators.dictionary import match_injuries
 from tablewise.operators.profiling import exact_quantiles
@@ -209,17 +209,23 @@ def top_players_by_days_lost(spark: SparkSession, data_dir: str, top: int = 3) -
 
 
 def player_injury_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's injuries numbered in time order, with running days and gaps."""
+    """Each player's injuries numbered in time order, with running days and gaps.
+
+    An ordered scan per player (see :func:`tablewise.operators.scans.ordered_scan`),
+    which stays distributed even if one player holds a large share of the cases.
+    """
     cases = (current_cases(spark, data_dir, columns=("player_id", "injured_from", "days"))
              .withColumn("_from", iso_date(F.col("injured_from")))
              .where(F.col("player_id").isNotNull() & F.col("_from").isNotNull()))
-    order = Window.partitionBy("player_id").orderBy("_from", CASE_KEY)
-    running = order.rowsBetween(Window.unboundedPreceding, 0)
-    return cases.select(
+    scanned = scans.ordered_scan(cases, ["player_id"], ["_from", CASE_KEY], {
+        "case_number": ("row_number", None),
+        "cumulative_days": ("sum", F.coalesce(F.col("days"), F.lit(0.0))),
+        "_previous": ("lag", "_from"),
+    })
+    return scanned.select(
         CASE_KEY, "player_id", F.col("_from").alias("injured_from"),
-        F.row_number().over(order).cast("int").alias("case_number"),
-        F.sum(F.coalesce(F.col("days"), F.lit(0.0))).over(running).alias("cumulative_days"),
-        F.datediff(F.col("_from"), F.lag("_from").over(order)).cast("int").alias("days_since_previous"))
+        F.col("case_number").cast("int"), "cumulative_days",
+        F.datediff(F.col("_from"), F.col("_previous")).cast("int").alias("days_since_previous"))
 
 
 def reinjury_within_days(spark: SparkSession, data_dir: str, window_days: int = REINJURY_WINDOW_DAYS) -> DataFrame:

@@ -60,3 +60,33 @@ def test_same_day_injury_does_not_follow_itself(spark):
     rows = [(1, 1, "knee", D(2020, 1, 5), D(2020, 1, 5))]
     df = spark.createDataFrame(rows, "case_id bigint, player_id bigint, body_part string, start date, end date")
     assert intervals.previous_within(df, ["player_id", "body_part"], 60).count() == 0
+
+
+def test_hot_player_matches_brute_force(spark):
+    rng = random.Random(8)
+    rows = []
+    for case in range(500):
+        player = 1 if rng.random() < 0.8 else rng.randint(2, 6)
+        start = D(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 900))
+        end = None if rng.random() < 0.1 else start + dt.timedelta(days=rng.randint(0, 25))
+        rows.append((case, player, "knee", start, end))
+    df = spark.createDataFrame(rows, "case_id bigint, player_id bigint, body_part string, start date, end date")
+    got = {r.case_id: (r.previous_case_id, r.gap_days)
+           for r in intervals.previous_within(df, ["player_id", "body_part"], 60).collect()}
+    expected = {}
+    for c, p, b, s, e in rows:
+        cands = [(e2, c2) for c2, p2, b2, s2, e2 in rows
+                 if c2 != c and p2 == p and b2 == b and e2 is not None and 0 <= (s - e2).days <= 60]
+        if cands:
+            e2, c2 = max(cands)
+            expected[c] = (c2, (s - e2).days)
+    assert got == expected
+
+    absences = spark.createDataFrame([(7, p, s, e) for _, p, _, s, e in rows],
+                                     "club_id bigint, player_id bigint, start date, end date")
+    merged = intervals.merge_overlaps(absences, ["club_id", "player_id"]).collect()
+    for day in (D(2020, 1, 1) + dt.timedelta(days=k) for k in range(0, 960, 7)):
+        for player in range(1, 7):
+            covered = any(r[2] <= day and (r[3] is None or day <= r[3]) for r in rows if r[1] == player)
+            hits = [m for m in merged if m.player_id == player and m.start <= day and (m.end is None or day <= m.end)]
+            assert len(hits) == (1 if covered else 0)
