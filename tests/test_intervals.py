@@ -87,6 +87,6 @@ def test_hot_player_matches_brute_force(spark):
     merged = intervals.merge_overlaps(absences, ["club_id", "player_id"]).collect()
     for day in (D(2020, 1, 1) + dt.timedelta(days=k) for k in range(0, 960, 7)):
         for player in range(1, 7):
-            covered = any(r[2] <= day and (r[3] is None or day <= r[3]) for r in rows if r[1] == player)
+            covered = any(r[3] <= day and (r[4] is None or day <= r[4]) for r in rows if r[1] == player)
             hits = [m for m in merged if m.player_id == player and m.start <= day and (m.end is None or day <= m.end)]
             assert len(hits) == (1 if covered else 0)
