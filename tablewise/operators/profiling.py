@@ -216,12 +216,12 @@ def exact_quantiles(values: DataFrame, keys: list[str], probabilities: list[floa
     before it (a table of groups x partitions).  No task holds a whole group.
     """
     spark = values.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    # Partition ids come from the range bounds sampled for this one exchange; a
-    # reliable checkpoint fixes them, so both uses below see the same assignment.
+    # Partition ids come from the range bounds sampled for this one exchange (adaptive
+    # execution may merge adjacent ranges); a reliable checkpoint fixes them, so both
+    # uses below see the same assignment.
     checkpoint_dir(spark)
-    ranged = (counts.repartitionByRange(n_parts, *keys, value)
+    ranged = (counts.repartitionByRange(*keys, value)
               .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
     sizes = ranged.groupBy(*keys, "_part").agg(F.sum("_cnt").alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -52,12 +52,11 @@ def _plain(df: DataFrame, keys, order, outputs) -> DataFrame:
 
 def _distributed(df: DataFrame, keys, order, outputs) -> DataFrame:
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(spark)
     inputs = {name: _col(c) for name, (kind, c) in outputs.items() if c is not None}
     staged = df.select("*", *[e.alias(f"_in_{n}") for n, e in inputs.items()])
     # the range bounds are sampled once; the checkpoint fixes each row's partition
-    ranged = (staged.repartitionByRange(parts, *keys, *order)
+    ranged = (staged.repartitionByRange(*keys, *order)
               .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
     pos = F.struct(*[_col(o) for o in order])
     summary_aggs = [F.count(F.lit(1)).alias("_cnt")]

@@ -62,7 +62,7 @@ def test_same_day_injury_does_not_follow_itself(spark):
     assert intervals.previous_within(df, ["player_id", "body_part"], 60).count() == 0
 
 
-def test_hot_player_matches_brute_force(spark):
+def test_hot_player_matches_brute_force(spark, many_ranges):
     rng = random.Random(8)
     rows = []
     for case in range(500):

@@ -159,7 +159,7 @@ def test_profiles_ignore_partitioning(spark):
     assert one == many
 
 
-def test_exact_quantiles_for_a_group_spread_over_many_partitions(spark):
+def test_exact_quantiles_for_a_group_spread_over_many_partitions(spark, many_ranges):
     rng = random.Random(9)
     big = [("big", float(rng.randint(0, 100000))) for _ in range(6000)]
     rows = big + [("tiny", 1.0), ("tiny", 4.0)]

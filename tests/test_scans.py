@@ -29,7 +29,7 @@ def test_hot_key_detected(skewed):
     assert has_hot_key(skewed, ["k"], 8)
 
 
-def test_distributed_equals_plain(skewed):
+def test_distributed_equals_plain(skewed, many_ranges):
     plain = ordered_scan(skewed, ["k"], ["t"], OUTPUTS, distributed=False)
     dist = ordered_scan(skewed, ["k"], ["t"], OUTPUTS, distributed=True)
     cols = ["k", "t", "rn", "total", "reach", "prev", "last"]
@@ -37,3 +37,12 @@ def test_distributed_equals_plain(skewed):
     b = dist.select(*cols)
     assert a.count() == b.count() == skewed.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    parts = skewed.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    assert int(parts) > 1
+
+
+def test_hot_key_rows_span_several_partitions(skewed, many_ranges):
+    from tablewise.session import checkpoint_dir
+    checkpoint_dir(skewed.sparkSession)
+    ranged = skewed.repartitionByRange("k", "t").withColumn("_p", F.spark_partition_id())
+    assert ranged.where("k = 1").select("_p").distinct().count() > 1
