@@ -44,6 +44,16 @@ def _position(c="player_position"):
     return normal_form(F.col(c))
 
 
+def _hot_player(spark: SparkSession, data_dir: str) -> bool:
+    """Whether one player holds a large share of the export (a one-column scan).
+
+    Decides the plan of the per-player ordered scans once per job; a hot player in any
+    key derived from the player (with club or body part) is hot here too.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return scans.has_hot_key(raw_records(spark, data_dir).select("player_id"), ["player_id"], parts)
+
+
 def canonical_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw injury text with its dictionary entry and row count."""
     return match_table(raw_records(spark, data_dir), _types(spark, data_dir), "injury")
@@ -221,7 +231,7 @@ def player_injury_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "case_number": ("row_number", None),
         "cumulative_days": ("sum", F.coalesce(F.col("days"), F.lit(0.0))),
         "_previous": ("lag", "_from"),
-    })
+    }, distributed=_hot_player(spark, data_dir))
     return scanned.select(
         CASE_KEY, "player_id", F.col("_from").alias("injured_from"),
         F.col("case_number").cast("int"), "cumulative_days",
@@ -237,7 +247,8 @@ def reinjury_within_days(spark: SparkSession, data_dir: str, window_days: int =
                             iso_date(F.col("injured_until")).alias("end"))
              .where(F.col("player_id").isNotNull() & F.col("start").isNotNull()
                     & F.col("body_part").isNotNull() & (F.col("body_part") != "none")))
-    found = intervals.previous_within(cases, ["player_id", "body_part"], window_days)
+    found = intervals.previous_within(cases, ["player_id", "body_part"], window_days,
+                                      distributed=_hot_player(spark, data_dir))
     return found.select(CASE_KEY, "player_id", "body_part", "previous_case_id",
                         F.col("gap_days").cast("int"))
 
@@ -328,7 +339,8 @@ def unavailable_players_by_date(spark: SparkSession, data_dir: str) -> DataFrame
                 .drop("_open"))
     days = (read_table(spark, data_dir, APPEARANCES)
             .select("club_id", F.col("match_date").alias("date")).distinct())
-    players = intervals.merge_overlaps(absences, ["club_id", "player_id"])
+    players = intervals.merge_overlaps(absences, ["club_id", "player_id"],
+                                       distributed=_hot_player(spark, data_dir))
     counted = intervals.count_covering(days, "club_id", [
         (intervals.coverage_deltas(players, "club_id", "n_unavailable"), "n_unavailable"),
         (intervals.coverage_deltas(absences, "club_id", "n_cases"), "n_cases"),
