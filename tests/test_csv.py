@@ -29,6 +29,7 @@ def test_missing_path_raises_file_not_found(spark, tmp_path):
 
 
 def test_tokens_quotes_and_types(spark, tmp_path):
+    # made-up rows for the test
     text = (
         'id,name,score,ratio,empty,note\n'
         '1,"Smith, Jr.",10,1.5,,none\n'
@@ -57,6 +58,7 @@ def test_header_only(spark, tmp_path):
 
 
 def test_explorer_handle(spark, tmp_path):
+    # made-up rows for the test
     path = _write(tmp_path / "my data", "x y.csv", "k,v\n1,2 days\n2,\n2,\n")
     ex = Explorer.open(spark, path)
     assert ex.df.count() == 3

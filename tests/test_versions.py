@@ -27,12 +27,13 @@ def test_conflicting_versions(spark):
     assert got == [(1, 3, 2, 2, T(2020, 1, 1), T(2020, 2, 1))]
 
 
+# made-up cases and change feed for the test
 CASES = [(1, "Knee injury", "2020-01-10", 10.0), (2, "Bruise", None, 3.0), (3, "Flu", None, None),
          (4, "Cold", None, 2.0)]
 CHANGES = [
     (10, 1, "upsert", T(2021, 1, 1), "12 days", None, None),
     (11, 1, "UPSERT", T(2021, 1, 3), None, "2020-01-20", None),
-    (12, 1, "upsert", T(2021, 1, 2), "99 days", None, "Knee surgery"),   # older than 10? no: newer days
+    (12, 1, "upsert", T(2021, 1, 2), "99 days", None, "Knee surgery"),   # latest days and injury
     (13, 2, "delete", T(2021, 1, 1), None, None, None),
     (14, 3, "delete", T(2021, 1, 1), None, None, None),
     (15, 3, "upsert", T(2021, 1, 2), "7 days", None, None),              # delete then upsert: kept
