@@ -43,6 +43,22 @@ def hourly_counts(requests: DataFrame) -> DataFrame:
         F.count_if(F.col("late")).alias("n_late"))
 
 
+def hourly_counts_batch(requests: DataFrame) -> DataFrame:
+    """The same hourly counts computed over a static table (backfills, checks).
+
+    Each request's earliest delivery is a grouped minimum over ``received_at``, so it
+    does not depend on the order rows are read in.
+    """
+    first = requests.groupBy("request_id").agg(
+        F.min(F.struct("received_at", "event_time", "player_id")).alias("_f")).select("_f.*")
+    hour = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
+    late = F.col("received_at") > hour + F.expr(f"INTERVAL {WINDOW}") + F.expr(f"INTERVAL {LATE_AFTER}")
+    return first.select(hour.alias("window_start"), late.alias("late"), "player_id").groupBy("window_start").agg(
+        F.count_if(~F.col("late")).alias("n_requests"),
+        F.count_distinct(F.when(~F.col("late"), F.col("player_id"))).alias("n_players"),
+        F.count_if(F.col("late")).alias("n_late"))
+
+
 def start_requests_by_hour(spark: SparkSession, landing: str, schema: StructType, output: str,
                            checkpoint: str, available_now: bool = True,
                            max_files_per_trigger: int | None = 1) -> StreamingQuery:
