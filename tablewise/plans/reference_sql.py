@@ -411,3 +411,75 @@ REFERENCE_SQL: dict[str, str] = {
     "days_lost_by_league": DAYS_LOST_BY_LEAGUE_SQL,
     "load_latency_by_source": LOAD_LATENCY_BY_SOURCE_SQL,
 }
+
+
+# CSV drops: one field is quoted (with "" inside) or unquoted without quotes or commas.
+_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
+_WELL_QUOTED = f"^{_FIELD}(?:,{_FIELD})*$"
+_EXPECTED = ["case id", "player id", "player name", "club id", "season", "player age", "player position",
+             "injury", "injured from", "injured until", "days", "games missed", "weight (kg)", "height"]
+_EXPECTED_LIST = "[" + ", ".join(f"'{n}'" for n in _EXPECTED) + "]"
+
+
+def _fields(x: str) -> str:
+    """Unquoted fields of a well-quoted line: each match is a field and its separator."""
+    return (f"list_transform(regexp_extract_all({x} || ',', '({_FIELD}),', 1), "
+            "lambda f: CASE WHEN starts_with(f, '\"') THEN replace(f[2:-2], '\"\"', '\"') ELSE f END)")
+
+
+def _folded(x: str) -> str:
+    return f"list_transform({_fields(x)}, lambda f: lower(trim(f)))"
+
+
+_HEADERS = (f"heads AS (SELECT file_name, line AS header, {_folded('line')} AS names FROM csv_drops "
+            "WHERE line_no = 1)")
+
+HEADER_VARIANTS_SQL = (
+    f"WITH {_HEADERS} SELECT header, CAST(count(*) AS BIGINT) AS n_files, "
+    f"len(names) = 14 AND list_sort(names) = list_sort({_EXPECTED_LIST}) "
+    "AND len(list_distinct(names)) = len(names) AS names_match, "
+    f"names = {_EXPECTED_LIST} AS order_match, min(file_name) AS first_file FROM heads GROUP BY header, names")
+
+CSV_QUARANTINE_REPORT_SQL = (
+    f"WITH {_HEADERS}, d AS (SELECT l.file_name, l.line_no, l.line, h.names, "
+    f"regexp_full_match(l.line, '{_WELL_QUOTED}') AS ok FROM csv_drops l JOIN heads h USING (file_name) "
+    "WHERE l.line_no > 1 AND trim(l.line) <> ''), "
+    f"f AS (SELECT *, CASE WHEN ok THEN {_fields('line')} END AS fields FROM d), "
+    "c AS (SELECT *, fields[list_position(names, 'case id')] AS case_field FROM f), "
+    "r AS (SELECT file_name, line_no, line, CASE "
+    "WHEN NOT ok THEN 'malformed_quote' "
+    "WHEN len(fields) <> len(names) THEN 'field_count' "
+    "WHEN list_transform(fields, lambda x: lower(trim(x))) = names THEN 'header_repeat' "
+    "WHEN case_field IS NULL OR NOT regexp_full_match(case_field, '[+-]?[0-9]+') "
+    "OR TRY_CAST(case_field AS BIGINT) IS NULL THEN 'bad_case_id' "
+    f"WHEN NOT (len(names) = 14 AND list_sort(names) = list_sort({_EXPECTED_LIST}) "
+    "AND len(list_distinct(names)) = len(names)) THEN 'bad_header' END AS reason FROM c) "
+    "SELECT file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL")
+
+_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+           "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+_TARGETS = ("case_id", "player_id", "player_name", "club_id", "season", "player_age", "player_position",
+            "injury", "injured_from", "injured_until", "days", "games_missed", "weight_kg", "height")
+_TOKEN_LIST = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in _TOKENS) + ")"
+
+
+def _typed(name: str, target: str) -> str:
+    v = f"fields[list_position(names, '{name}')]"
+    value = f"CASE WHEN {v} IN {_TOKEN_LIST} THEN NULL ELSE {v} END"
+    if target in ("case_id", "player_id", "club_id"):
+        return f"CASE WHEN regexp_full_match({value}, '[+-]?[0-9]+') THEN TRY_CAST({value} AS BIGINT) END AS {target}"
+    return f"{value} AS {target}"
+
+
+INGEST_CSV_DROPS_SQL = (
+    CSV_QUARANTINE_REPORT_SQL.replace(
+        "SELECT file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL",
+        "SELECT " + ", ".join(_typed(n, t) for n, t in zip(_EXPECTED, _TARGETS)) +
+        ", file_name AS source_file FROM r JOIN c USING (file_name, line_no) WHERE reason IS NULL")
+    .replace("r AS (SELECT file_name, line_no, line, CASE", "r AS (SELECT file_name, line_no, CASE"))
+
+REFERENCE_SQL["header_variants"] = HEADER_VARIANTS_SQL
+REFERENCE_SQL["csv_quarantine_report"] = CSV_QUARANTINE_REPORT_SQL
+
+# Jobs whose input is the drop lines landed as files: the typed rows they load.
+LANDED_FILES_SQL = {"ingest_csv_drops": INGEST_CSV_DROPS_SQL}

@@ -6,7 +6,8 @@ statements compute over the whole tables.
 
 from __future__ import annotations
 
-from tablewise.plans.reference_sql import APPLY_RECORD_UPDATES_SQL, RAW_COLUMNS, _missing, _union
+from tablewise.plans.reference_sql import (APPLY_RECORD_UPDATES_SQL, INGEST_CSV_DROPS_SQL, RAW_COLUMNS,
+                                           _missing, _union)
 
 STREAM_QUALITY_MONITOR_SQL = _union([
     f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, "
@@ -27,4 +28,5 @@ STREAM_REFERENCE_SQL = {
     "stream_quality_monitor": STREAM_QUALITY_MONITOR_SQL,
     "stream_requests_by_hour": STREAM_REQUESTS_BY_HOUR_SQL,
     "stream_apply_record_updates": STREAM_APPLY_RECORD_UPDATES_SQL,
+    "ingest_csv_drops_incremental": INGEST_CSV_DROPS_SQL,
 }

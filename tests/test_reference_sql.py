@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablewise.plans import cases, profiles, records
+from tablewise.plans import cases, drops, profiles, records
 from tablewise.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 
@@ -24,6 +24,7 @@ JOBS = {
                                        "preview", "browse", "apply_record_updates",
                                        "unavailable_players_by_date", "reinjury_within_days",
                                        "days_lost_by_league", "load_latency_by_source")},
+    **{n: getattr(drops, n) for n in ("header_variants", "csv_quarantine_report")},
 }
 
 
