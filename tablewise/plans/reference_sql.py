@@ -366,6 +366,20 @@ LOAD_LATENCY_BY_SOURCE_SQL = (
     "max(delay) AS max_delay_days, CAST(count_if(delay > 365) AS BIGINT) AS n_over_a_year "
     "FROM d GROUP BY source_file")
 
+
+def _quality_report_of(rel: str, kinds: dict[str, str]) -> str:
+    nulls = _union([
+        f"SELECT {i} AS pos, '{c}' AS column_name, CAST(count_if({_missing(c, kinds[c])}) AS BIGINT) AS n_null, "
+        f"CASE WHEN count(*) = 0 THEN NULL ELSE count_if({_missing(c, kinds[c])}) / count(*) END AS null_share "
+        f"FROM {rel}" for i, c in enumerate(kinds)])
+    return (f"SELECT n.column_name, n.n_null, n.null_share, CAST((SELECT count(*) FROM {rel}) AS BIGINT) AS n_rows, "
+            f"CAST({len(kinds)} AS INTEGER) AS n_columns, CAST((SELECT count(*) FROM {rel}) - "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {rel})) AS BIGINT) AS n_duplicate FROM ({nulls}) n")
+
+
+_CLEANED_KINDS = {c: ("f" if c in UNIT_COLUMNS or k == "f" else k) for c, k in RAW_COLUMNS}
+EDA_REPORT_SQL = f"WITH {CLEANED} " + _quality_report_of("cleaned", _CLEANED_KINDS)
+
 REFERENCE_SQL: dict[str, str] = {
     "table_shape": TABLE_SHAPE_SQL,
     "null_counts": NULL_COUNTS_SQL,
@@ -410,6 +424,7 @@ REFERENCE_SQL: dict[str, str] = {
     "reinjury_within_days": REINJURY_WITHIN_DAYS_SQL,
     "days_lost_by_league": DAYS_LOST_BY_LEAGUE_SQL,
     "load_latency_by_source": LOAD_LATENCY_BY_SOURCE_SQL,
+    "eda_report": EDA_REPORT_SQL,
 }
 
 
@@ -482,4 +497,14 @@ REFERENCE_SQL["header_variants"] = HEADER_VARIANTS_SQL
 REFERENCE_SQL["csv_quarantine_report"] = CSV_QUARANTINE_REPORT_SQL
 
 # Jobs whose input is the drop lines landed as files: the typed rows they load.
-LANDED_FILES_SQL = {"ingest_csv_drops": INGEST_CSV_DROPS_SQL}
+_CSV_TYPES = {"case_id": "BIGINT", "player_id": "BIGINT", "club_id": "BIGINT", "empty": "DOUBLE"}
+LOAD_CSV_SQL = "SELECT " + ", ".join(
+    f"CAST({c} AS {_CSV_TYPES[c]}) AS {c}" if c in _CSV_TYPES else
+    f"CASE WHEN {c} IN {_TOKEN_LIST} THEN NULL ELSE {c} END AS {c}"
+    for c in NAMES if c != "loaded_at") + " FROM injury_records"
+
+LANDED_FILES_SQL = {
+    "ingest_csv_drops": INGEST_CSV_DROPS_SQL,
+    "load_csv": LOAD_CSV_SQL,
+    "open_dataset": QUALITY_REPORT_SQL,
+}
