@@ -380,6 +380,22 @@ def _quality_report_of(rel: str, kinds: dict[str, str]) -> str:
 _CLEANED_KINDS = {c: ("f" if c in UNIT_COLUMNS or k == "f" else k) for c, k in RAW_COLUMNS}
 EDA_REPORT_SQL = f"WITH {CLEANED} " + _quality_report_of("cleaned", _CLEANED_KINDS)
 
+
+STANDARDIZE_COLUMNS_SQL = (
+    "SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS original_name, "
+    "regexp_replace(lower(trim(column_name)), '\\s', '_', 'g') AS standard_name "
+    "FROM information_schema.columns WHERE table_name = 'injury_records'")
+
+_UNIT_LIST = "(" + ", ".join(f"'{c}'" for c in UNIT_COLUMNS) + ")"
+_CLEANED_TYPE = (f"CASE WHEN column_name IN {_UNIT_LIST} THEN 'double' WHEN data_type = 'BIGINT' THEN 'bigint' "
+                 "WHEN data_type = 'DOUBLE' THEN 'double' WHEN data_type = 'VARCHAR' THEN 'string' "
+                 "WHEN data_type = 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END")
+COLUMN_TYPES_SQL = (
+    f"SELECT column_name, {_CLEANED_TYPE} AS data_type, "
+    f"{_CLEANED_TYPE} IN ('bigint', 'double', 'int', 'smallint', 'tinyint', 'float') "
+    "OR starts_with(" + _CLEANED_TYPE + ", 'decimal') AS is_numeric "
+    "FROM information_schema.columns WHERE table_name = 'injury_records'")
+
 REFERENCE_SQL: dict[str, str] = {
     "table_shape": TABLE_SHAPE_SQL,
     "null_counts": NULL_COUNTS_SQL,
@@ -425,6 +441,8 @@ REFERENCE_SQL: dict[str, str] = {
     "days_lost_by_league": DAYS_LOST_BY_LEAGUE_SQL,
     "load_latency_by_source": LOAD_LATENCY_BY_SOURCE_SQL,
     "eda_report": EDA_REPORT_SQL,
+    "standardize_columns": STANDARDIZE_COLUMNS_SQL,
+    "column_types": COLUMN_TYPES_SQL,
 }
 
 

@@ -11,7 +11,8 @@ JOBS = {
                                           "distinct_counts", "detect_unit_columns", "extract_numeric",
                                           "coerce_missing", "category_frequencies", "null_share_by_source",
                                           "histograms", "numeric_summary", "correlation_matrix",
-                                          "missing_matrix", "eda_report")},
+                                          "missing_matrix", "eda_report", "standardize_columns",
+                                          "column_types")},
     **{n: getattr(records, n) for n in ("clean_injury_records", "dedupe_injury_records")},
     **{n: getattr(cases, n) for n in ("canonical_injuries", "kpis", "holdout_split", "risk_category",
                                        "risk_index", "age_band_severity", "monthly_days_lost",
