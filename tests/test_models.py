@@ -117,3 +117,12 @@ def test_feature_importances(spark, medium):
     assert set(rows) == set(features.NUMERIC_FEATURES + features.CATEGORY_FEATURES)
     assert abs(sum(rows.values()) - 1) < 1e-9 and min(rows.values()) >= 0
     assert max(rows, key=rows.get) in ("injury_name", "composite_risk_index")
+
+
+def test_cross_validation_quality_law(spark, medium):
+    folds = {r.fold: r for r in models.cross_validate_regressor(spark, medium).collect()}
+    rows = models._fold_rows(spark, medium)
+    sd = {r.fold: r.sd for r in rows.groupBy("fold").agg(F.stddev_pop("days").alias("sd")).collect()}
+    assert sorted(folds) == [0, 1, 2, 3, 4]
+    for k, r in folds.items():
+        assert r.rmse <= 0.75 * sd[k]
