@@ -103,3 +103,40 @@ def previous_within(cases: DataFrame, keys: list[str], max_gap: int,
                       F.datediff(F.col("date"), prev_at).alias("gap_days"))
     return out.where(F.col("previous_case_id").isNotNull()
                      & (F.col("gap_days") >= 0) & (F.col("gap_days") <= max_gap))
+
+
+def next_within(cases: DataFrame, keys: list[str], max_gap: int,
+                distributed: bool | None = None) -> DataFrame:
+    """For each case with an end, the other case of its group that starts first on or after it.
+
+    Returns ``case_id, keys..., next_case_id, gap_days`` where ``0 <= start - end <= max_gap``.
+    The mirror of :func:`previous_within`: the same event stream scanned backwards in
+    time (starts before ends on a shared day), carrying the earliest later start seen;
+    each start also remembers the start seen before it, used when that start is the
+    case's own.
+    """
+    if distributed is None:
+        distributed = has_hot_key(cases, keys, _parts(cases))
+    back = -F.unix_date(F.col("date"))
+    starts = cases.select(*keys, F.col("start").alias("date"), F.lit(0).alias("kind"), "case_id")
+    starts = starts.withColumn("_back", back).withColumn(
+        "_mark", F.struct(F.col("case_id").alias("id"), F.col("date").alias("at")))
+    starts = ordered_scan(starts, keys, ["_back", "case_id"], {"_prev": ("lag", "_mark")}, distributed)
+    starts = starts.select(*keys, "date", "kind", "case_id", "_back",
+                           F.struct(F.col("case_id").alias("id"), F.col("date").alias("at"),
+                                    F.col("_prev").alias("prev")).alias("_start"))
+    ends = (cases.where(F.col("end").isNotNull())
+            .select(*keys, F.col("end").alias("date"), F.lit(1).alias("kind"), "case_id")
+            .withColumn("_back", back)
+            .withColumn("_start", F.lit(None).cast(starts.schema["_start"].dataType)))
+    events = starts.unionByName(ends)
+    seen = ordered_scan(events, keys, ["_back", "kind", "case_id"], {"_next": ("last_nonnull", "_start")},
+                        distributed)
+    seen = seen.where(F.col("kind") == 1)
+    own = F.col("_next.id") == F.col("case_id")
+    next_id = F.when(own, F.col("_next.prev.id")).otherwise(F.col("_next.id"))
+    next_at = F.when(own, F.col("_next.prev.at")).otherwise(F.col("_next.at"))
+    out = seen.select("case_id", *keys, next_id.alias("next_case_id"),
+                      F.datediff(next_at, F.col("date")).alias("gap_days"))
+    return out.where(F.col("next_case_id").isNotNull()
+                     & (F.col("gap_days") >= 0) & (F.col("gap_days") <= max_gap))

@@ -428,3 +428,28 @@ def load_latency_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return (totals.join(medians.select("source_file", F.col("q0").alias("median_delay_days")), "source_file", "left")
             .select("source_file", "n_rows", "n_dated", "median_delay_days",
                     F.col("max_delay_days").cast("bigint"), "n_over_a_year"))
+
+
+def reinjury_rate_by_type(spark: SparkSession, data_dir: str, window_days: int = REINJURY_WINDOW_DAYS) -> DataFrame:
+    """Per injury type, the share of finished cases followed by a same-body-part re-injury.
+
+    A case is at risk when it has a player, valid first and last days and a body part
+    other than none; it is followed when the same player's next case in that body part
+    starts within ``window_days`` after it ended.  Cases whose injury matches no
+    dictionary entry form a group with a null type.
+    """
+    cases = current_cases(spark, data_dir, columns=("player_id", "injury", "injured_from", "injured_until"))
+    matched = match_injuries(cases, _types(spark, data_dir), "injury", ["injury_type_id", "injury_name", "body_part"])
+    events = (matched.select(CASE_KEY, "player_id", "body_part", "injury_type_id", "injury_name",
+                             iso_date(F.col("injured_from")).alias("start"),
+                             iso_date(F.col("injured_until")).alias("end"))
+              .where(F.col("player_id").isNotNull() & F.col("start").isNotNull()
+                     & F.col("body_part").isNotNull() & (F.col("body_part") != "none")))
+    followed = intervals.next_within(events.select(CASE_KEY, "player_id", "body_part", "start", "end"),
+                                     ["player_id", "body_part"], window_days,
+                                     distributed=_hot_player(spark, data_dir)).select(
+        CASE_KEY, F.lit(True).alias("_followed"))
+    at_risk = events.where(F.col("end").isNotNull()).join(followed, CASE_KEY, "left")
+    grouped = at_risk.groupBy("injury_type_id", "injury_name").agg(
+        F.count(F.lit(1)).alias("n_at_risk"), F.count("_followed").alias("n_followed"))
+    return grouped.withColumn("reinjury_rate", F.col("n_followed") / F.col("n_at_risk"))

@@ -396,6 +396,18 @@ COLUMN_TYPES_SQL = (
     "OR starts_with(" + _CLEANED_TYPE + ", 'decimal') AS is_numeric "
     "FROM information_schema.columns WHERE table_name = 'injury_records'")
 
+
+REINJURY_RATE_BY_TYPE_SQL = (
+    BASE + f", m AS (SELECT case_id, player_id, body_part, injury_type_id, injury_name, {_date('injured_from')} AS s, "
+    f"{_date('injured_until')} AS e FROM matched), q AS (SELECT * FROM m WHERE player_id IS NOT NULL "
+    "AND s IS NOT NULL AND body_part IS NOT NULL AND body_part <> 'none'), "
+    "r AS (SELECT x.injury_type_id, x.injury_name, EXISTS (SELECT 1 FROM q y WHERE y.player_id = x.player_id "
+    "AND y.body_part = x.body_part AND y.case_id <> x.case_id AND y.s - x.e BETWEEN 0 AND 60) AS followed "
+    "FROM q x WHERE x.e IS NOT NULL) "
+    "SELECT injury_type_id, injury_name, CAST(count(*) AS BIGINT) AS n_at_risk, "
+    "CAST(count_if(followed) AS BIGINT) AS n_followed, count_if(followed) / count(*) AS reinjury_rate "
+    "FROM r GROUP BY injury_type_id, injury_name")
+
 REFERENCE_SQL: dict[str, str] = {
     "table_shape": TABLE_SHAPE_SQL,
     "null_counts": NULL_COUNTS_SQL,
@@ -443,6 +455,7 @@ REFERENCE_SQL: dict[str, str] = {
     "eda_report": EDA_REPORT_SQL,
     "standardize_columns": STANDARDIZE_COLUMNS_SQL,
     "column_types": COLUMN_TYPES_SQL,
+    "reinjury_rate_by_type": REINJURY_RATE_BY_TYPE_SQL,
 }
 
 

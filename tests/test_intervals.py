@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 
 from tablewise.operators import intervals
 
@@ -90,3 +91,31 @@ def test_hot_player_matches_brute_force(spark, many_ranges):
             covered = any(r[3] <= day and (r[4] is None or day <= r[4]) for r in rows if r[1] == player)
             hits = [m for m in merged if m.player_id == player and m.start <= day and (m.end is None or day <= m.end)]
             assert len(hits) == (1 if covered else 0)
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_next_within_matches_brute_force(spark, many_ranges, hot):
+    rng = random.Random(12)
+    rows = []
+    for case in range(300):
+        start = D(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 400))
+        end = None if rng.random() < 0.15 else start + dt.timedelta(days=rng.randint(-1, 30))
+        player = 1 if hot and rng.random() < 0.8 else rng.randint(1, 4)
+        rows.append((case, player, rng.choice(["knee", "ankle"]), start, end))
+    rows.append((900, 9, "knee", D(2020, 5, 5), D(2020, 5, 5)))   # one-day injury alone
+    df = spark.createDataFrame(rows, "case_id bigint, player_id bigint, body_part string, start date, end date")
+    got = {r.case_id: (r.next_case_id, r.gap_days)
+           for r in intervals.next_within(df, ["player_id", "body_part"], 60, distributed=hot).collect()}
+    expected = {}
+    for c, p, b, s, e in rows:
+        if e is None:
+            continue
+        cands = [(s2, -c2) for c2, p2, b2, s2, e2 in rows
+                 if c2 != c and p2 == p and b2 == b and 0 <= (s2 - e).days <= 60]
+        if cands:
+            s2, neg = min(cands)
+            expected[c] = (-neg, (s2 - e).days)
+    assert {c: g for c, (n, g) in got.items()} == {c: g for c, (n, g) in expected.items()}
+    for c, (n, g) in got.items():
+        other = [r for r in rows if r[0] == n][0]
+        assert (other[3] - [r for r in rows if r[0] == c][0][4]).days == g

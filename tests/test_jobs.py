@@ -10,6 +10,8 @@ MODULES = (profiles, records, cases, drops, models)
 
 # The documented output of each job: column names and SQL types, in order.
 SCHEMAS = {
+    "reinjury_rate_by_type": "injury_type_id bigint, injury_name string, n_at_risk bigint, n_followed bigint, "
+                             "reinjury_rate double",
     "days_lost_by_league": "league string, season string, n_clubs bigint, n_cases bigint, n_with_days bigint, "
                            "days_lost double, days_lost_per_club double",
     "load_latency_by_source": "source_file string, n_rows bigint, n_dated bigint, median_delay_days double, "

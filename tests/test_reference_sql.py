@@ -24,7 +24,8 @@ JOBS = {
                                        "conflicting_case_versions", "near_duplicate_injuries",
                                        "preview", "browse", "apply_record_updates",
                                        "unavailable_players_by_date", "reinjury_within_days",
-                                       "days_lost_by_league", "load_latency_by_source")},
+                                       "days_lost_by_league", "load_latency_by_source",
+                                       "reinjury_rate_by_type")},
     **{n: getattr(drops, n) for n in ("header_variants", "csv_quarantine_report")},
 }
 
