@@ -212,3 +212,54 @@ def test_roundtrip_is_exact(spark, small, results):
     df = _run(spark, small, results, "model_roundtrip")
     assert df.where((F.col("predicted_days") != F.col("reloaded_days"))
                     | (F.col("risk_category") != F.col("reloaded_category"))).count() == 0
+
+
+def test_approx_distinct_within_five_percent(spark, small, results):
+    exact = {r.column_name: r.n_distinct for r in _run(spark, small, results, "distinct_counts").collect()}
+    for r in _run(spark, small, results, "approx_distinct_counts").collect():
+        assert abs(r.estimated_distinct - exact[r.column_name]) <= 0.05 * exact[r.column_name]
+
+
+def test_feature_drift_matches_brute_force(spark, small, results):
+    import math
+    from tablewise.plans.models import _split, first_requests, request_features
+    from tablewise.sources.tables import read_table
+    train, _ = _split(spark, small)
+    req = request_features(first_requests(read_table(spark, small, "score_requests")),
+                           read_table(spark, small, "injury_types")).collect()
+    tr = train.collect()
+    got = {r.feature: r for r in _run(spark, small, results, "feature_drift").collect()}
+
+    def psi(p_counts, q_counts):
+        bins = set(p_counts) | set(q_counts)
+        n_p, n_q = sum(p_counts.values()), sum(q_counts.values())
+        total = 0.0
+        for b in bins:
+            p = max(p_counts.get(b, 0) / n_p, 0.0001)
+            q = max(q_counts.get(b, 0) / n_q, 0.0001)
+            total += (q - p) * math.log(q / p)
+        return total, n_p, n_q
+
+    for feature, t_col, r_col in (("player_age", "player_age", "_age"), ("weight", "weight_kg", "_weight"),
+                                  ("height", "height", "_height")):
+        xs = [r[t_col] for r in tr if r[t_col] is not None]
+        lo, hi = min(xs), max(xs)
+
+        def bin_of(x):
+            return min(max(math.floor((x - lo) * 10 / (hi - lo)), 0), 9)
+        p, q = {}, {}
+        for x in xs:
+            p[bin_of(x)] = p.get(bin_of(x), 0) + 1
+        for r in req:
+            if r[r_col] is not None:
+                q[bin_of(r[r_col])] = q.get(bin_of(r[r_col]), 0) + 1
+        value, n_p, n_q = psi(p, q)
+        assert got[feature].psi == pytest.approx(value) and (got[feature].n_train, got[feature].n_requests) == (n_p, n_q)
+    for feature in ("position", "injury_name"):
+        p, q = {}, {}
+        for r in tr:
+            p[r[feature]] = p.get(r[feature], 0) + 1
+        for r in req:
+            q[r[feature]] = q.get(r[feature], 0) + 1
+        value, n_p, n_q = psi(p, q)
+        assert got[feature].psi == pytest.approx(value) and (got[feature].n_train, got[feature].n_requests) == (n_p, n_q)
