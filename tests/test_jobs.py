@@ -1,5 +1,7 @@
 """Every job runs on the small data folder with the documented columns and laws."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -263,3 +265,16 @@ def test_feature_drift_matches_brute_force(spark, small, results):
             q[r[feature]] = q.get(r[feature], 0) + 1
         value, n_p, n_q = psi(p, q)
         assert got[feature].psi == pytest.approx(value) and (got[feature].n_train, got[feature].n_requests) == (n_p, n_q)
+
+
+def test_regressor_breakdown_recombines(spark, small, results):
+    groups = _run(spark, small, results, "evaluate_regressor").collect()
+    n = sum(r.n_rows for r in groups)
+    mse = sum(r.n_rows * r.rmse ** 2 for r in groups) / n
+    bias = sum(r.n_rows * r.bias for r in groups) / n
+    fit = _run(spark, small, results, "fit_regressor")
+    overall = fit.agg(F.avg((F.col("predicted_days") - F.col("days")) ** 2).alias("mse"),
+                      F.avg(F.col("predicted_days") - F.col("days")).alias("bias"),
+                      F.stddev_pop("days").alias("sd")).first()
+    assert mse == pytest.approx(overall.mse) and bias == pytest.approx(overall.bias, abs=1e-9)
+    assert math.sqrt(mse) <= 0.7 * overall.sd
