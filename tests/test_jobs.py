@@ -278,3 +278,18 @@ def test_regressor_breakdown_recombines(spark, small, results):
                       F.stddev_pop("days").alias("sd")).first()
     assert mse == pytest.approx(overall.mse) and bias == pytest.approx(overall.bias, abs=1e-9)
     assert math.sqrt(mse) <= 0.7 * overall.sd
+
+
+def test_confusion_matrix_laws(spark, small, results):
+    confusion = _run(spark, small, results, "evaluate_classifier").collect()
+    fit = _run(spark, small, results, "fit_classifier").collect()
+    actual = {}
+    for r in fit:
+        actual[r.risk_category] = actual.get(r.risk_category, 0) + 1
+    by_actual = {}
+    for r in confusion:
+        by_actual[r.actual] = by_actual.get(r.actual, 0) + r.n_rows
+    assert {k: v for k, v in by_actual.items() if v} == actual
+    n = len(fit)
+    diagonal = sum(r.n_rows for r in confusion if r.actual == r.predicted) / n
+    assert diagonal >= max(actual.values()) / n + 0.05
