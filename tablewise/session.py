@@ -16,23 +16,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a local master with no setting, a fresh folder under the system temp
-    directory is created and registered, which is what tests do.  On a cluster
-    the setting is required, since a machine-local folder would not be shared.
+    directory is registered, which is what tests do.  On a cluster the setting
+    is required, since a machine-local folder would not be shared.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="tablewise-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local[") and context.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tablewise-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so lost executors cost no rework.
+
+    Spark removes the files when the result is no longer used, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
