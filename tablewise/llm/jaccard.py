@@ -7,9 +7,10 @@ two documents share.  Only part of it is needed:
 * If rare n-grams come first, two sets can only be similar enough when they share one of their
   first few (their prefix, whose length follows from the set's size and the threshold).
 * Within a column, rows are first compared with one row chosen for all (a hub), which is linear
-  in the column.  Linked rows are one group from then on.  Only rows of different groups are
-  multiplied with each other; their overlaps in the prefixes are added up, and pairs that cannot
-  reach the size-derived bound any more are discarded.
+  in the column.  Linked rows are one group from then on, and last only rows of different groups
+  are multiplied with each other.
+* The overlaps of a pair are added up over all columns, and pairs that cannot reach the
+  size-derived bound any more are discarded.
 
 Every pair that remains is compared on its whole sets, so no link between groups is missed.
 """
@@ -27,7 +28,7 @@ from pyspark.sql.window import Window
 from tablewise.llm.batches import blocks
 from tablewise.llm.components import components
 from tablewise.llm.shingles import mixed, overlap, shingle_sets
-from tablewise.session import broadcast_if_small, cut_lineage
+from tablewise.session import broadcast_if_small, cut_lineage, materialize
 
 # An n-gram in this many documents of a batch counts as common; so many of the most common are
 # known to every task.  Both only order the n-grams and so never change the result.
@@ -108,6 +109,16 @@ def linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
             .where(similar("_text_a", "_text_b")).select("a", "b"))
 
 
+def possible(products: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share enough of their prefixes (``both``) to reach the threshold.
+
+    Beyond the n-grams counted, two sets can share no more than what follows one of the prefixes.
+    """
+    rest = "ceil({0} * {1} / 100) - 1"
+    return products.where(f"(both + greatest({rest.format(percent, 'size_a')}, {rest.format(percent, 'size_b')})) "
+                          f"* (100 + {percent}) >= {percent} * (size_a + size_b)").select("a", "b")
+
+
 def texts_of(nodes: DataFrame, signed: DataFrame, docs: DataFrame, text: str, key: str, width: int) -> DataFrame:
     """One text for every node, found by key and checked by its set (keys may repeat)."""
 
@@ -131,37 +142,38 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, text: st
     links.  Null and empty texts have no n-grams and no links, so they keep their own key.
     Repeated rows are linked with each other; null keys are never the smallest.
     """
-    signed = cut_lineage(signatures(docs.select(key, text), text, width, percent).select(key, "_set.*"))
+    spark = docs.sparkSession
+    signed = materialize(signatures(docs.select(key, text), text, width, percent).select(key, "_set.*"), spark, "signed")
     column = Window.partitionBy("gram")
-    shared = cut_lineage(signed.select("node", "size", F.explode("prefix").alias("gram"))
+    shared = materialize(signed.select("node", F.col("size").cast("int").alias("size"), F.explode("prefix").alias("gram"))
                          .withColumn("_least", F.min("node").over(column)).withColumn("_most", F.max("node").over(column))
-                         .where("_least < _most").select("gram", "node", "size", F.col("node").alias("group")).distinct())
-    nodes = shared.select("node").distinct()
-    texts = cut_lineage(texts_of(nodes, signed, docs, text, key, width))
+                         .where("_least < _most").select("gram", "node", "size").distinct(), spark, "shared")
     near_size = F.expr(f"100 * least(size, other.size) >= {percent} * greatest(size, other.size)")
-    groups = None
-
-    def join_groups(pairs: DataFrame) -> DataFrame:
-        links = linked(pairs, texts, width, percent)
-        return components(links if groups is None else links.union(groups))
-
-    for turn in range(HUB_ROUNDS):
-        hubs = (shared.groupBy("gram").agg(F.min_by(F.struct("node", "size", "group"), F.xxhash64("node", F.lit(turn))).alias("other"),
-                                           F.min("group").alias("_least"), F.max("group").alias("_most"))
-                .where("_least < _most").select("gram", "other"))
-        groups = join_groups(shared.join(hubs, "gram").where(near_size & F.expr("group <> other.group"))
-                             .select(F.expr("least(node, other.node) a"), F.expr("greatest(node, other.node) b")).distinct())
-        shared = cut_lineage(shared.drop("group").join(groups, "node", "left")
-                             .select("gram", "node", "size", F.coalesce("component", "node").alias("group")))
-
-    # The product between rows of different groups.
-    rest = f"size - (size - ceil({percent} * size / 100) + 1)"
-    other = shared.select("gram", F.struct("node", "size", "group").alias("other"))
-    products = (shared.join(other, "gram").where(near_size & F.expr("group <> other.group and node < other.node"))
-                .groupBy(F.col("node").alias("a"), F.col("other.node").alias("b"), "size", F.col("other.size").alias("size_b"))
+    first_is_node = F.col("node") < F.col("other.node")
+    groups = spark.createDataFrame([], "node long, component long")
+
+    def products(rows: DataFrame) -> DataFrame:
+        """N-grams that rows share with their ``other``, for every pair of different groups."""
+        return (rows.where(near_size & F.expr("group <> other.group"))
+                .groupBy(F.expr("least(node, other.node)").alias("a"), F.expr("greatest(node, other.node)").alias("b"),
+                         F.when(first_is_node, F.col("size")).otherwise(F.col("other.size")).alias("size_a"),
+                         F.when(first_is_node, F.col("other.size")).otherwise(F.col("size")).alias("size_b"))
                 .agg(F.count("*").alias("both")))
-    possible = F.expr(f"(both + greatest({rest}, {rest.replace('size', 'size_b')})) * (100 + {percent}) >= {percent} * (size + size_b)")
-    groups = join_groups(products.where(possible).select("a", "b"))
+
+    for turn in range(HUB_ROUNDS + 1):
+        grouped = shared.join(groups, "node", "left").select("gram", "node", "size", F.coalesce("component", "node").alias("group"))
+        if turn < HUB_ROUNDS:
+            other = (grouped.groupBy("gram").agg(F.min_by(F.struct("node", "size", "group"), F.xxhash64("node", F.lit(turn))).alias("other"),
+                                                 F.min("group").alias("_least"), F.max("group").alias("_most"))
+                     .where("_least < _most").select("gram", "other"))
+            rows = grouped.join(other, "gram")
+        else:
+            rows = grouped.join(grouped.select("gram", F.struct("node", "size", "group").alias("other")), "gram").where(first_is_node)
+        pairs = cut_lineage(possible(products(rows), percent))
+        nodes = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        if nodes.take(1):
+            texts = cut_lineage(texts_of(nodes, signed, docs, text, key, width))
+            groups = components(linked(pairs, texts, width, percent).union(groups))
 
     members = (signed.where("size > 0").join(groups, "node", "left")
                .select(key, "size", F.coalesce("component", "node").alias("_group")))
