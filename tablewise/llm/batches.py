@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pandas as pd
 
 # Characters handled at once; numpy work takes some tens of bytes for each.
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def blocks(texts: pd.Series, limit: int = BLOCK_CHARS) -> Iterator[list[str]]:
