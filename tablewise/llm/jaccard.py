@@ -7,7 +7,8 @@ two documents share.  Only part of it is needed:
 * If rare n-grams come first, two sets can only be similar enough when they share one of their
   first few (their prefix, whose length follows from the set's size and the threshold).
 * Within a column, rows are first compared with one row chosen for all (a hub), which is linear
-  in the column.  Linked rows are one group from then on, and last only rows of different groups
+  in the column.  The hub has the largest share of common n-grams: of a text and its many edited
+  copies that is the text itself, which is closer to every copy than they are to each other.  Linked rows are one group from then on, and last only rows of different groups
   are multiplied with each other.
 * The overlaps of a pair are added up over all columns, and pairs that cannot reach the
   size-derived bound any more are discarded.
@@ -34,7 +35,6 @@ from tablewise.session import broadcast_if_small, cut_lineage, materialize
 # known to every task.  Both only order the n-grams and so never change the result.
 COMMON_IN_BATCH = 4
 MOST_COMMON = 500_000
-HUB_ROUNDS = 2
 
 
 def common_shingles(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +61,13 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def signatures(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
-    """Adds ``_set``: a set's size, its identity, and its prefix where a task first meets it."""
+    """Adds ``_set``: a set's size, its identity, how many of 1000 n-grams are common, and its prefix.
+
+    The prefix is given where a task first meets the set.
+    """
     known = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text, width))
 
-    @F.pandas_udf("size long, node long, prefix array<long>")
+    @F.pandas_udf("size long, node long, common int, prefix array<long>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         common, counts = known.value
         met = set()
@@ -73,15 +76,17 @@ def signatures(docs: DataFrame, text: str, width: int, percent: int) -> DataFram
             for texts in blocks(batch):
                 for found in shingle_sets(texts, width):
                     node = identity(found)
-                    prefix = None
+                    prefix, often = None, 0
                     if len(found) and node not in met:
                         met.add(node)
                         if len(common):
                             at = np.minimum(np.searchsorted(common, found), len(common) - 1)
-                            found = found[np.argsort(np.where(common[at] == found, counts[at], 0), kind="stable")]
+                            documents = np.where(common[at] == found, counts[at], 0)
+                            often = 1000 * np.count_nonzero(documents) // len(found)
+                            found = found[np.argsort(documents, kind="stable")]
                         prefix = found[:prefix_length(len(found), percent)].view(np.int64)
-                    rows.append((len(found), node, prefix))
-            yield pd.DataFrame(rows, columns=["size", "node", "prefix"])
+                    rows.append((len(found), node, often, prefix))
+            yield pd.DataFrame(rows, columns=["size", "node", "common", "prefix"])
 
     return docs.withColumn("_set", sign(F.col(text)))
 
@@ -145,9 +150,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, text: st
     spark = docs.sparkSession
     signed = materialize(signatures(docs.select(key, text), text, width, percent).select(key, "_set.*"), spark, "signed")
     column = Window.partitionBy("gram")
-    shared = materialize(signed.select("node", F.col("size").cast("int").alias("size"), F.explode("prefix").alias("gram"))
+    shared = materialize(signed.select("node", F.col("size").cast("int").alias("size"), "common", F.explode("prefix").alias("gram"))
                          .withColumn("_least", F.min("node").over(column)).withColumn("_most", F.max("node").over(column))
-                         .where("_least < _most").select("gram", "node", "size").distinct(), spark, "shared")
+                         .where("_least < _most").select("gram", "node", "size", "common").distinct(), spark, "shared")
     near_size = F.expr(f"100 * least(size, other.size) >= {percent} * greatest(size, other.size)")
     first_is_node = F.col("node") < F.col("other.node")
     groups = spark.createDataFrame([], "node long, component long")
@@ -160,10 +165,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, text: st
                          F.when(first_is_node, F.col("other.size")).otherwise(F.col("size")).alias("size_b"))
                 .agg(F.count("*").alias("both")))
 
-    for turn in range(HUB_ROUNDS + 1):
-        grouped = shared.join(groups, "node", "left").select("gram", "node", "size", F.coalesce("component", "node").alias("group"))
-        if turn < HUB_ROUNDS:
-            other = (grouped.groupBy("gram").agg(F.min_by(F.struct("node", "size", "group"), F.xxhash64("node", F.lit(turn))).alias("other"),
+    for with_hub in (True, False):
+        grouped = shared.join(groups, "node", "left").select("gram", "node", "size", "common", F.coalesce("component", "node").alias("group"))
+        if with_hub:
+            other = (grouped.groupBy("gram").agg(F.max_by(F.struct("node", "size", "group"), F.struct("common", "node")).alias("other"),
                                                  F.min("group").alias("_least"), F.max("group").alias("_most"))
                      .where("_least < _most").select("gram", "other"))
             rows = grouped.join(other, "gram")
