@@ -30,7 +30,7 @@ def merge_overlaps(intervals: DataFrame, keys: list[str], distributed: bool | No
     ``distributed`` picks the scan plan (see :func:`ordered_scan`); None decides once.
     """
     end = F.coalesce(F.col("end"), F.lit(OPEN_END).cast("date"))
-    base = intervals.select(*keys, "start", end.alias("_end"))
+    base = intervals.select(*keys, "start", end.alias("_end")).distinct()  # ties would part the two scans
     if distributed is None:
         distributed = has_hot_key(base, keys, _parts(base))
     reach = ordered_scan(base, keys, ["start", "_end"], {"_reach": ("max_before", "_end")}, distributed)

@@ -23,8 +23,9 @@ TARGET_COLUMNS = ("case_id", "player_id", "player_name", "club_id", "season", "p
 ID_COLUMNS = ("case_id", "player_id", "club_id")
 
 # One CSV field: quoted (with "" for a quote inside) or unquoted without quotes or commas.
-FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
-WELL_QUOTED = "^" + FIELD + "(?:," + FIELD + ")*$"
+# Possessive repeats keep the matcher's stack flat, however long the field is.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+WELL_QUOTED = "^" + FIELD + "(?:," + FIELD + ")*+$"
 FIELD_AT = r"(?<=^|,)(" + FIELD + ")"
 INTEGER = r"^[+-]?[0-9]+$"
 

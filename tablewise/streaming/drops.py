@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewise.session import exists
 from tablewise.sources import csv_drops
-from tablewise.streaming.common import start
+from tablewise.streaming.common import MAX_FILE_AGE, start
 
 
 def drop_files(spark: SparkSession, landing: str) -> DataFrame:
     """Whole drop files as they land; the file source remembers every path it has read."""
     return (spark.readStream.format("text").option("wholetext", True).option("latestFirst", False)
-            .load(landing).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")))
+            .option("maxFileAge", MAX_FILE_AGE).load(landing).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")))
 
 
 def start_drop_ingest(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -21,9 +22,13 @@ def start_drop_ingest(spark: SparkSession, landing: str, output: str, checkpoint
     """Append each batch's good lines to ``output/injuries`` and bad ones to ``output/quarantine``.
 
     Each batch writes under its own batch id, so a batch re-run after a failure
-    replaces its own output instead of adding to it.
+    replaces its own output instead of adding to it.  A file name that an earlier batch
+    loaded is not loaded again, even when it is delivered anew.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
+        if exists(spark, f"{output}/headers"):
+            loaded = spark.read.parquet(f"{output}/headers").where(F.col("batch_id") != batch_id)
+            batch = batch.join(loaded.select("file_name").distinct(), "file_name", "left_anti")
         lines = csv_drops.lines_of_files(batch)
         classified = csv_drops.classify_lines(lines).persist()
         try:

@@ -93,3 +93,10 @@ def test_lines_of_a_file_without_the_expected_header_are_quarantined(spark):
     got = [(r.status, r.reason) for r in csv_drops.classify_lines(lines).collect()]
     assert got == [("bad", "bad_header")]
     assert not csv_drops.header_variants(lines).first().names_match
+
+
+def test_very_long_quoted_field(spark):
+    text = "x" * 200_000  # made up
+    lines = spark.createDataFrame([(f'1,"{text}",3',), (f'1,"{text},3',)], "line string")
+    good, bad = (r.f for r in lines.select(csv_drops.split_fields(F.col("line")).alias("f")).collect())
+    assert good == ["1", text, "3"] and bad is None

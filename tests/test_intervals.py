@@ -119,3 +119,12 @@ def test_next_within_matches_brute_force(spark, many_ranges, hot):
     for c, (n, g) in got.items():
         other = [r for r in rows if r[0] == n][0]
         assert (other[3] - [r for r in rows if r[0] == c][0][4]).days == g
+
+
+def test_identical_intervals_merge_in_both_plans(spark, many_ranges):
+    rows = [(1, "2020-01-01", "2020-01-10")] * 40 + [(1, "2020-01-05", "2020-01-20"), (1, "2020-03-01", None)]
+    df = spark.createDataFrame(rows, "k int, s string, e string").selectExpr(
+        "k", "cast(s as date) as start", "cast(e as date) as end").repartition(7)
+    for distributed in (False, True):
+        merged = intervals.merge_overlaps(df, ["k"], distributed).orderBy("start").collect()
+        assert [(str(r.start), str(r.end)) for r in merged] == [("2020-01-01", "2020-01-20"), ("2020-03-01", "None")]

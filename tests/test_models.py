@@ -32,8 +32,10 @@ def test_preprocessing_uses_training_rows_only(spark, split):
     train, held = split
     prep = features.fit_preprocessing(train)
     changed = held.withColumn("player_age", F.lit(99.0)).withColumn("position", F.lit("nowhere"))
-    again = features.fit_preprocessing(train.unionByName(changed.limit(0)))
+    again = features.fit_preprocessing(train)
     assert prep.numeric == again.numeric and prep.levels == again.levels
+    mixed = features.fit_preprocessing(train.unionByName(changed))
+    assert "nowhere" in mixed.levels["position"] and "nowhere" not in prep.levels["position"]
     assert "days" not in prep.numeric
     assert prep.levels["position"] == sorted(prep.levels["position"])
 
