@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewise.llm import chunked_bpe, jaccard, language, mixing, quality
 from tablewise.llm.batches import tokenizer_path
-from tablewise.session import broadcast_if_small, work_path
+from tablewise.session import broadcast_if_small, materialize, work_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -19,8 +19,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents that pass every quality rule of the current policy."""
-    return quality.ledger(docs).where(~quality.fails("v1")).select(docs.columns)
+    """Keeps documents that pass every quality rule of the current policy.
+
+    The ledger is stored first, so the policy reads its bits instead of repeating measurements.
+    """
+    ledger = materialize(quality.ledger(docs), spark, "ledger")
+    return ledger.where(~quality.fails("v1")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

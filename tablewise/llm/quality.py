@@ -73,7 +73,8 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds the measurements and ``failed``, the bits of the rules that the document fails.
 
     Null and empty texts measure 0 and fail ``few_words``.  Columns of these names are
-    replaced; all others stay.
+    replaced; all others stay.  Store the ledger before filtering by it: Spark would otherwise
+    move the filter down and repeat the measurements inside it.
     """
     bits = F.lit(0)
     for i, rule in enumerate(RULES.values()):
