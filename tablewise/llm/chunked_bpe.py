@@ -31,7 +31,7 @@ LAST_FIXED_BOUNDARY = regex.compile(r"(?r)(?<=\S)(?=\s)")
 # A chunk ends where the hash of the last 16 characters has this many low zero bits.
 CHUNK_BITS = 10
 # Characters of remembered chunks per worker; the oldest go first.
-REMEMBERED_CHARS = 20_000_000
+REMEMBERED_CHARS = 4_000_000
 
 
 def chunk_ends(text: str, bits: int = CHUNK_BITS) -> list[int]:
