@@ -6,7 +6,10 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql import SparkSession
 
+# Spark's setting for the size of the batches sent to Python workers, and its default.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "67108864b")
 # Characters handled at once; numpy work takes some tens of bytes for each.
 BLOCK_CHARS = 1_000_000
 
@@ -28,6 +31,16 @@ def blocks(texts: pd.Series, limit: int = BLOCK_CHARS) -> Iterator[list[str]]:
         yield block
 
 
+def smaller_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Lowers the session's batch size for long texts, unless the user has chosen one.
+
+    A batch exists several times over: in the executor, on its way and in the Python worker.
+    """
+    name, default = BATCH_BYTES
+    if spark.conf.get(name) == default:
+        spark.conf.set(name, size)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.batches import blocks
+from tablewise.llm.batches import blocks, smaller_batches
 from tablewise.llm.transducer import byte_symbols
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -154,3 +154,23 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
 def decode_texts(encoded: DataFrame, vocabulary: str, ids: str = "token_ids") -> DataFrame:
     """Adds ``decoded``, the text of each row's packed token ids (null: empty)."""
     return encoded.withColumn("decoded", text_of_ids(F.col(ids), vocabulary))
+
+
+def round_trip(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """What ``decode_texts`` gives for ``encode_texts``, with one set of workers for both.
+
+    Each worker holds the vocabulary, so this takes half the memory of the two in turn.
+    """
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = encoder(vocabulary)
+        for texts in batches:
+            ids = [known.encode(t) for block in blocks(texts) for t in block]
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series([known.decode(x) for x in ids], dtype=object)})
+
+    smaller_batches(docs.sparkSession)
+    done = docs.withColumn("_coded", encode_and_decode(F.col(text)))
+    return (done.withColumn("token_ids", F.col("_coded.token_ids")).withColumn("decoded", F.col("_coded.decoded"))
+            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).drop("_coded"))

@@ -8,8 +8,9 @@ two documents share.  Only part of it is needed:
   first few (their prefix, whose length follows from the set's size and the threshold).
 * Within a column, rows are first compared with one row chosen for all (a hub), which is linear
   in the column.  The hub has the largest share of common n-grams: of a text and its many edited
-  copies that is the text itself, which is closer to every copy than they are to each other.  Linked rows are one group from then on, and last only rows of different groups
-  are multiplied with each other.
+  copies that is the text itself, which is closer to every copy than they are to each other.
+  Linked rows are one group from then on, and last only rows of different groups are multiplied
+  with each other.
 * The overlaps of a pair are added up over all columns, and pairs that cannot reach the
   size-derived bound any more are discarded.
 
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablewise.llm.batches import blocks
+from tablewise.llm.batches import blocks, smaller_batches
 from tablewise.llm.components import components
 from tablewise.llm.shingles import mixed, overlap, shingle_sets
 from tablewise.session import broadcast_if_small, cut_lineage, materialize
@@ -148,6 +149,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, text: st
     Repeated rows are linked with each other; null keys are never the smallest.
     """
     spark = docs.sparkSession
+    smaller_batches(spark)
     signed = materialize(signatures(docs.select(key, text), text, width, percent).select(key, "_set.*"), spark, "signed")
     column = Window.partitionBy("gram")
     shared = materialize(signed.select("node", F.col("size").cast("int").alias("size"), "common", F.explode("prefix").alias("gram"))

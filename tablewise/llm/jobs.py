@@ -27,8 +27,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    vocabulary = tokenizer_path("byte_bpe_50k.json")
-    decoded = chunked_bpe.decode_texts(chunked_bpe.encode_texts(docs, vocabulary), vocabulary)
+    decoded = chunked_bpe.round_trip(docs, tokenizer_path("byte_bpe_50k.json"))
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -10,6 +10,8 @@ import numpy as np
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 BASE = 0x9E3779B97F4A7C15 | 1
 BASE_INVERSE = pow(BASE, -1, 2**64)
+# Bytes hashed at once; numpy work takes some tens of bytes for each.
+PIECE_BYTES = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -31,6 +33,27 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a byte string start, and a 64-bit hash of each; the last byte is white space.
+
+    Hashing goes piece by piece, so memory follows the number of words and not of bytes.
+    """
+    edges = np.flatnonzero(np.diff(np.isin(np.arange(256), list(WHITE_SPACE))[raw], prepend=True))
+    first, last = edges[::2], edges[1::2]
+    hashes = np.empty(len(first), np.uint64)
+    done = 0
+    while done < len(first):
+        origin = first[done]
+        end = max(done + 1, int(np.searchsorted(last, origin + PIECE_BYTES)))
+        piece = raw[origin:last[end - 1]]
+        total = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_byte_values()[piece] * _powers(BASE, len(piece)), out=total[1:])
+        starts, ends = first[done:end] - origin, last[done:end] - origin
+        hashes[done:end] = mixed((total[ends] - total[starts]) * _powers(BASE_INVERSE, len(piece))[starts])
+        done = end
+    return first, hashes
+
+
 def shingle_sets(texts: list[str], width: int = 5) -> list[np.ndarray]:
     """The distinct n-grams of every text, sorted.
 
@@ -39,13 +62,9 @@ def shingle_sets(texts: list[str], width: int = 5) -> list[np.ndarray]:
     """
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
     raw = np.frombuffer(b"\n".join([*encoded, b""]).lower(), np.uint8)
-    space = np.isin(np.arange(256), list(WHITE_SPACE))[raw]
-    edges = np.flatnonzero(np.diff(space, prepend=True))
-    first, last = edges[::2], edges[1::2]  # a separator follows every text, so every word ends
+    first, words = word_hashes(raw)  # a separator follows every text, so every word ends
     if not len(first):
         return [np.empty(0, np.uint64) for _ in texts]
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_values()[raw] * _powers(BASE, len(raw)), dtype=np.uint64)])
-    words = mixed((total[last] - total[first]) * _powers(BASE_INVERSE, len(raw))[first])
     ends = np.searchsorted(first, np.cumsum([len(e) + 1 for e in encoded]))
     padded = np.concatenate([words, np.zeros(width, np.uint64)])
     grams = np.zeros(len(words), np.uint64)
