@@ -41,8 +41,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    vocabulary = tokenizer_path("byte_bpe_50k.json")
-    rows = chunked_bpe.decode_texts(chunked_bpe.encode_texts(docs, vocabulary), vocabulary)
+    rows = chunked_bpe.round_trip(docs, tokenizer_path("byte_bpe_50k.json"))
     return rows.select("doc_id", "source", "n_tokens", "token_ids",
                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
