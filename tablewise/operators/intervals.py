@@ -13,30 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.operators.scans import has_hot_key, ordered_scan
-
-
-def _parts(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from tablewise.operators.scans import ordered_scan
 
 OPEN_END = "9999-12-31"
 
 
-def merge_overlaps(intervals: DataFrame, keys: list[str], distributed: bool | None = None) -> DataFrame:
+def merge_overlaps(intervals: DataFrame, keys: list[str]) -> DataFrame:
     """Union of ``[start, end]`` date intervals per group of ``keys`` (gaps and islands).
 
     Intervals that overlap or touch merge; ``end`` null means open-ended.  Two ordered
     scans per group: the furthest end reached so far, then island numbers.
-    ``distributed`` picks the scan plan (see :func:`ordered_scan`); None decides once.
     """
     end = F.coalesce(F.col("end"), F.lit(OPEN_END).cast("date"))
     base = intervals.select(*keys, "start", end.alias("_end")).distinct()  # ties would part the two scans
-    if distributed is None:
-        distributed = has_hot_key(base, keys, _parts(base))
-    reach = ordered_scan(base, keys, ["start", "_end"], {"_reach": ("max_before", "_end")}, distributed)
+    reach = ordered_scan(base, keys, ["start", "_end"], {"_reach": ("max_before", "_end")})
     marked = reach.withColumn("_new", F.when(F.col("_reach").isNull()
                                              | (F.col("start") > F.date_add(F.col("_reach"), 1)), 1).otherwise(0))
-    numbered = ordered_scan(marked, keys, ["start", "_end"], {"_island": ("sum", "_new")}, distributed)
+    numbered = ordered_scan(marked, keys, ["start", "_end"], {"_island": ("sum", "_new")})
     merged = numbered.groupBy(*keys, "_island").agg(F.min("start").alias("start"), F.max("_end").alias("_end"))
     return merged.select(*keys, "start",
                          F.when(F.col("_end") != F.lit(OPEN_END).cast("date"), F.col("_end")).alias("end"))
@@ -69,8 +62,7 @@ def count_covering(days: DataFrame, group: str, deltas: list[tuple[DataFrame, st
     return running.where(F.col("_is_day") == 1).drop("_is_day")
 
 
-def previous_within(cases: DataFrame, keys: list[str], max_gap: int,
-                    distributed: bool | None = None) -> DataFrame:
+def previous_within(cases: DataFrame, keys: list[str], max_gap: int) -> DataFrame:
     """For each case, the other case of its group that ended last on or before its start.
 
     ``cases`` has ``case_id, start, end`` (end may be null: no end event).  Returns
@@ -78,23 +70,18 @@ def previous_within(cases: DataFrame, keys: list[str], max_gap: int,
     among candidates the latest end wins, ties to the larger case id.  Ends and starts
     form one event stream per group; an ordered scan carries the latest end seen, and
     each end also remembers the end before it, used when the latest end is the case's own.
-    ``distributed`` picks the scan plan (see :func:`ordered_scan`); None decides once.
     """
-    if distributed is None:
-        distributed = has_hot_key(cases, keys, _parts(cases))
     ends = (cases.where(F.col("end").isNotNull())
             .select(*keys, F.col("end").alias("date"), F.lit(0).alias("kind"), "case_id"))
     mark = F.struct(F.col("case_id").alias("id"), F.col("date").alias("at"))
-    ends = ordered_scan(ends.withColumn("_mark", mark), keys, ["date", "case_id"], {"_prev": ("lag", "_mark")},
-                        distributed)
+    ends = ordered_scan(ends.withColumn("_mark", mark), keys, ["date", "case_id"], {"_prev": ("lag", "_mark")})
     ends = ends.select(*keys, "date", "kind", "case_id",
                        F.struct(F.col("case_id").alias("id"), F.col("date").alias("at"),
                                 F.col("_prev").alias("prev")).alias("_end"))
     starts = cases.select(*keys, F.col("start").alias("date"), F.lit(1).alias("kind"), "case_id",
                           F.lit(None).cast(ends.schema["_end"].dataType).alias("_end"))
     events = ends.unionByName(starts)
-    seen = ordered_scan(events, keys, ["date", "kind", "case_id"], {"_last": ("last_nonnull", "_end")},
-                        distributed)
+    seen = ordered_scan(events, keys, ["date", "kind", "case_id"], {"_last": ("last_nonnull", "_end")})
     seen = seen.where(F.col("kind") == 1)
     own = F.col("_last.id") == F.col("case_id")
     prev_id = F.when(own, F.col("_last.prev.id")).otherwise(F.col("_last.id"))
@@ -105,8 +92,7 @@ def previous_within(cases: DataFrame, keys: list[str], max_gap: int,
                      & (F.col("gap_days") >= 0) & (F.col("gap_days") <= max_gap))
 
 
-def next_within(cases: DataFrame, keys: list[str], max_gap: int,
-                distributed: bool | None = None) -> DataFrame:
+def next_within(cases: DataFrame, keys: list[str], max_gap: int) -> DataFrame:
     """For each case with an end, the other case of its group that starts first on or after it.
 
     Returns ``case_id, keys..., next_case_id, gap_days`` where ``0 <= start - end <= max_gap``.
@@ -115,13 +101,11 @@ def next_within(cases: DataFrame, keys: list[str], max_gap: int,
     each start also remembers the start seen before it, used when that start is the
     case's own.
     """
-    if distributed is None:
-        distributed = has_hot_key(cases, keys, _parts(cases))
     back = -F.unix_date(F.col("date"))
     starts = cases.select(*keys, F.col("start").alias("date"), F.lit(0).alias("kind"), "case_id")
     starts = starts.withColumn("_back", back).withColumn(
         "_mark", F.struct(F.col("case_id").alias("id"), F.col("date").alias("at")))
-    starts = ordered_scan(starts, keys, ["_back", "case_id"], {"_prev": ("lag", "_mark")}, distributed)
+    starts = ordered_scan(starts, keys, ["_back", "case_id"], {"_prev": ("lag", "_mark")})
     starts = starts.select(*keys, "date", "kind", "case_id", "_back",
                            F.struct(F.col("case_id").alias("id"), F.col("date").alias("at"),
                                     F.col("_prev").alias("prev")).alias("_start"))
@@ -130,8 +114,7 @@ def next_within(cases: DataFrame, keys: list[str], max_gap: int,
             .withColumn("_back", back)
             .withColumn("_start", F.lit(None).cast(starts.schema["_start"].dataType)))
     events = starts.unionByName(ends)
-    seen = ordered_scan(events, keys, ["_back", "kind", "case_id"], {"_next": ("last_nonnull", "_start")},
-                        distributed)
+    seen = ordered_scan(events, keys, ["_back", "kind", "case_id"], {"_next": ("last_nonnull", "_start")})
     seen = seen.where(F.col("kind") == 1)
     own = F.col("_next.id") == F.col("case_id")
     next_id = F.when(own, F.col("_next.prev.id")).otherwise(F.col("_next.id"))

@@ -1,12 +1,11 @@
 """Ordered running computations per key that stay distributed when one key is hot.
 
 ``ordered_scan`` computes row numbers, running sums, running maxima, previous
-values and last non-null values in a given order within each key.  Normally that is
-a plain window partitioned by the key.  When one key holds more than about two
-partitions' share of the rows, a window would run that key in a single task, so the
-rows are instead range-partitioned on ``(key, order)`` -- a hot key spans many
-partitions -- each partition computes its local prefix, and per-(key, partition)
-summaries carry the running state across partition boundaries.
+values and last non-null values in a given order within each key.  A plain window
+would run a hot key in a single task, so the rows are range-partitioned on
+``(key, order)`` -- a hot key spans many partitions -- each partition computes its
+local prefix, and per-(key, partition) summaries carry the running state across
+partition boundaries.
 """
 
 from __future__ import annotations
@@ -19,38 +18,21 @@ from tablewise.session import checkpoint_dir
 KINDS = ("row_number", "sum", "max_before", "lag", "last_nonnull")
 
 
-def has_hot_key(df: DataFrame, keys: list[str], parts: int) -> bool:
-    """Whether some key holds more than two partitions' share of the rows (one grouped count)."""
-    stats = df.groupBy(*keys).count().agg(F.max("count").alias("m"), F.sum("count").alias("n")).first()
-    return stats.m is not None and stats.m * parts > 2 * stats.n
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _plain(df: DataFrame, keys, order, outputs) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    cols = []
-    for name, (kind, c) in outputs.items():
-        if kind == "row_number":
-            cols.append(F.row_number().over(w).alias(name))
-        elif kind == "sum":
-            cols.append(F.sum(_col(c)).over(upto).alias(name))
-        elif kind == "max_before":
-            cols.append(F.max(_col(c)).over(before).alias(name))
-        elif kind == "lag":
-            cols.append(F.lag(_col(c)).over(w).alias(name))
-        elif kind == "last_nonnull":
-            cols.append(F.last(_col(c), ignorenulls=True).over(upto).alias(name))
-        else:
-            raise ValueError(f"unknown scan {kind!r}; choose one of {KINDS}")
-    return df.select("*", *cols)
-
+def ordered_scan(df: DataFrame, keys: list[str], order: list[str], outputs: dict[str, tuple]) -> DataFrame:
+    """Add running columns per key in ``order`` (which must order each key's rows totally).
 
-def _distributed(df: DataFrame, keys, order, outputs) -> DataFrame:
+    ``outputs`` maps a new column to ``(kind, column)``: ``row_number`` (1-based, no
+    column), ``sum`` (running, this row included), ``max_before`` (earlier rows only),
+    ``lag`` (previous row's value) or ``last_nonnull`` (latest non-null, this row
+    included).
+    """
+    unknown = {kind for kind, _ in outputs.values()} - set(KINDS)
+    if unknown:
+        raise ValueError(f"unknown scans {sorted(unknown)}; choose from {KINDS}")
     spark = df.sparkSession
     checkpoint_dir(spark)
     inputs = {name: _col(c) for name, (kind, c) in outputs.items() if c is not None}
@@ -108,19 +90,3 @@ def _distributed(df: DataFrame, keys, order, outputs) -> DataFrame:
             cols.append(F.coalesce(F.last(x, ignorenulls=True).over(upto), off).alias(name))
     drop = ["_part", "_o_cnt", *[f"_in_{n}" for n in inputs], *[f"_o_{n}" for n in outputs]]
     return joined.select("*", *cols).drop(*drop)
-
-
-def ordered_scan(df: DataFrame, keys: list[str], order: list[str], outputs: dict[str, tuple],
-                 distributed: bool | None = None) -> DataFrame:
-    """Add running columns per key in ``order`` (which must order each key's rows totally).
-
-    ``outputs`` maps a new column to ``(kind, column)``: ``row_number`` (1-based, no
-    column), ``sum`` (running, this row included), ``max_before`` (earlier rows only),
-    ``lag`` (previous row's value) or ``last_nonnull`` (latest non-null, this row
-    included).  ``distributed=None`` chooses the range-partitioned plan only when a
-    key is hot.
-    """
-    if distributed is None:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        distributed = has_hot_key(df, keys, parts)
-    return (_distributed if distributed else _plain)(df, keys, order, outputs)

@@ -13,7 +13,7 @@ from tablewise.operators.dictionary import match_injuries
 from tablewise.operators.profiling import exact_quantiles
 from tablewise.plans.records import (CASE_KEY, UNIT_WORDS, check_cleaned, cleaned_records,
                                      current_cases, raw_records, unit_columns)
-from tablewise.session import broadcast_if_small, work_path
+from tablewise.session import broadcast_if_small, fresh_path
 from tablewise.sources.tables import (APPEARANCES, CLUBS, INJURY_TYPES, PLAYERS, RECORD_UPDATES,
                                       read_table)
 
@@ -44,16 +44,6 @@ def _position(c="player_position"):
     return normal_form(F.col(c))
 
 
-def _hot_player(spark: SparkSession, data_dir: str) -> bool:
-    """Whether one player holds a large share of the export (a one-column scan).
-
-    Decides the plan of the per-player ordered scans once per job; a hot player in any
-    key derived from the player (with club or body part) is hot here too.
-    """
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return scans.has_hot_key(raw_records(spark, data_dir).select("player_id"), ["player_id"], parts)
-
-
 def canonical_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw injury text with its dictionary entry and row count."""
     return match_table(raw_records(spark, data_dir), _types(spark, data_dir), "injury")
@@ -171,7 +161,7 @@ def dashboard_kpis(cases: DataFrame, clubs: DataFrame) -> DataFrame:
 
 def refresh_dashboard_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild and overwrite the KPI table the dashboard reads."""
-    output = output or work_path(spark, "dashboard_kpis")
+    output = output or fresh_path(spark, "dashboard_kpis")
     cases = current_cases(spark, data_dir, columns=("season", "club_id", "days"))
     table = dashboard_kpis(cases, read_table(spark, data_dir, CLUBS))
     table.write.mode("overwrite").parquet(output)
@@ -231,7 +221,7 @@ def player_injury_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "case_number": ("row_number", None),
         "cumulative_days": ("sum", F.coalesce(F.col("days"), F.lit(0.0))),
         "_previous": ("lag", "_from"),
-    }, distributed=_hot_player(spark, data_dir))
+    })
     return scanned.select(
         CASE_KEY, "player_id", F.col("_from").alias("injured_from"),
         F.col("case_number").cast("int"), "cumulative_days",
@@ -247,8 +237,7 @@ def reinjury_within_days(spark: SparkSession, data_dir: str, window_days: int =
                             iso_date(F.col("injured_until")).alias("end"))
              .where(F.col("player_id").isNotNull() & F.col("start").isNotNull()
                     & F.col("body_part").isNotNull() & (F.col("body_part") != "none")))
-    found = intervals.previous_within(cases, ["player_id", "body_part"], window_days,
-                                      distributed=_hot_player(spark, data_dir))
+    found = intervals.previous_within(cases, ["player_id", "body_part"], window_days)
     return found.select(CASE_KEY, "player_id", "body_part", "previous_case_id",
                         F.col("gap_days").cast("int"))
 
@@ -339,8 +328,7 @@ def unavailable_players_by_date(spark: SparkSession, data_dir: str) -> DataFrame
                 .drop("_open"))
     days = (read_table(spark, data_dir, APPEARANCES)
             .select("club_id", F.col("match_date").alias("date")).distinct())
-    players = intervals.merge_overlaps(absences, ["club_id", "player_id"],
-                                       distributed=_hot_player(spark, data_dir))
+    players = intervals.merge_overlaps(absences, ["club_id", "player_id"])
     counted = intervals.count_covering(days, "club_id", [
         (intervals.coverage_deltas(players, "club_id", "n_unavailable"), "n_unavailable"),
         (intervals.coverage_deltas(absences, "club_id", "n_cases"), "n_cases"),
@@ -385,7 +373,7 @@ def conflicting_case_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_record_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the change feed into current cases and replace the current-case table."""
-    output = output or work_path(spark, "current_cases")
+    output = output or fresh_path(spark, "current_cases")
     merged = versions.apply_changes(current_cases(spark, data_dir),
                                     read_table(spark, data_dir, RECORD_UPDATES), CASE_KEY)
     merged.write.mode("overwrite").parquet(output)
@@ -446,8 +434,7 @@ def reinjury_rate_by_type(spark: SparkSession, data_dir: str, window_days: int =
               .where(F.col("player_id").isNotNull() & F.col("start").isNotNull()
                      & F.col("body_part").isNotNull() & (F.col("body_part") != "none")))
     followed = intervals.next_within(events.select(CASE_KEY, "player_id", "body_part", "start", "end"),
-                                     ["player_id", "body_part"], window_days,
-                                     distributed=_hot_player(spark, data_dir)).select(
+                                     ["player_id", "body_part"], window_days).select(
         CASE_KEY, F.lit(True).alias("_followed"))
     at_risk = events.where(F.col("end").isNotNull()).join(followed, CASE_KEY, "left")
     grouped = at_risk.groupBy("injury_type_id", "injury_name").agg(

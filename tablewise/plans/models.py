@@ -163,7 +163,7 @@ def stored_models(spark: SparkSession, data_dir: str, path: str | None = None) -
 
 def score_injury_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every current case with the stored models and write the scored table."""
-    output = output or work_path(spark, "scored_cases")
+    output = output or fresh_path(spark, "scored_cases")
     models = stored_models(spark, data_dir)
     scored = models.score(current_cases(spark, data_dir, columns=MODEL_COLUMNS), keep=[CASE_KEY])
     scored.write.mode("overwrite").parquet(output)

@@ -8,7 +8,7 @@ from tablewise.functions.missing import is_numeric
 from tablewise.operators.cleaning import (clean, convert_columns, converted_columns, detect_unit_columns,
                                          standardize_columns)
 from tablewise.operators.versions import current_versions
-from tablewise.session import file_signature, work_path
+from tablewise.session import file_signature, fresh_path
 from tablewise.sources.tables import INJURY_RECORDS, read_table, table_path
 
 # Unit words whose presence after a number marks a text column as a quantity.
@@ -86,7 +86,7 @@ def clean_injury_records(spark: SparkSession, data_dir: str, output: str | None
     The converted columns are recorded in the written table's column metadata
     (see :func:`tablewise.operators.cleaning.converted_columns`).
     """
-    output = output or work_path(spark, "cleaned_injury_records")
+    output = output or fresh_path(spark, "cleaned_injury_records")
     cleaned = cleaned_records(spark, data_dir)
     cleaned.write.mode("overwrite").parquet(output)
     written = spark.read.parquet(output)
@@ -97,6 +97,6 @@ def clean_injury_records(spark: SparkSession, data_dir: str, output: str | None
 
 def dedupe_injury_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce the cleaned export to current cases and write the current-case table."""
-    output = output or work_path(spark, "current_cases")
+    output = output or fresh_path(spark, "current_cases")
     current_cases(spark, data_dir, with_versions=True).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)

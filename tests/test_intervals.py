@@ -105,7 +105,7 @@ def test_next_within_matches_brute_force(spark, many_ranges, hot):
     rows.append((900, 9, "knee", D(2020, 5, 5), D(2020, 5, 5)))   # one-day injury alone
     df = spark.createDataFrame(rows, "case_id bigint, player_id bigint, body_part string, start date, end date")
     got = {r.case_id: (r.next_case_id, r.gap_days)
-           for r in intervals.next_within(df, ["player_id", "body_part"], 60, distributed=hot).collect()}
+           for r in intervals.next_within(df, ["player_id", "body_part"], 60).collect()}
     expected = {}
     for c, p, b, s, e in rows:
         if e is None:
@@ -121,10 +121,9 @@ def test_next_within_matches_brute_force(spark, many_ranges, hot):
         assert (other[3] - [r for r in rows if r[0] == c][0][4]).days == g
 
 
-def test_identical_intervals_merge_in_both_plans(spark, many_ranges):
+def test_identical_intervals_merge(spark, many_ranges):
     rows = [(1, "2020-01-01", "2020-01-10")] * 40 + [(1, "2020-01-05", "2020-01-20"), (1, "2020-03-01", None)]
     df = spark.createDataFrame(rows, "k int, s string, e string").selectExpr(
         "k", "cast(s as date) as start", "cast(e as date) as end").repartition(7)
-    for distributed in (False, True):
-        merged = intervals.merge_overlaps(df, ["k"], distributed).orderBy("start").collect()
-        assert [(str(r.start), str(r.end)) for r in merged] == [("2020-01-01", "2020-01-20"), ("2020-03-01", "None")]
+    merged = intervals.merge_overlaps(df, ["k"]).orderBy("start").collect()
+    assert [(str(r.start), str(r.end)) for r in merged] == [("2020-01-01", "2020-01-20"), ("2020-03-01", "None")]

@@ -43,3 +43,25 @@ def con(medium):
 def test_job_matches_reference(spark, medium, con, name):
     df = JOBS[name](spark, medium)
     assert_same(rows_of_spark(df), rows_of_sql(con, REFERENCE_SQL[name], df.columns))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_absences_do_not_depend_on_partitions(spark, medium, con, many_partitions):
+    name = "unavailable_players_by_date"
+    df = JOBS[name](spark, medium)
+    assert_same(rows_of_spark(df), rows_of_sql(con, REFERENCE_SQL[name], df.columns))
+
+
+def test_written_tables_stay_readable(spark, small):
+    first = records.dedupe_injury_records(spark, small)
+    n = first.count()
+    cases.apply_record_updates(spark, small)
+    assert len(first.collect()) == n

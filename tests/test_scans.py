@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tablewise.operators.scans import has_hot_key, ordered_scan
+from tablewise.operators.scans import ordered_scan
 
 OUTPUTS = {
     "rn": ("row_number", None),
@@ -25,13 +25,13 @@ def skewed(spark):
     return spark.createDataFrame(rows, "k bigint, t bigint, v double, w bigint").repartition(5)
 
 
-def test_hot_key_detected(skewed):
-    assert has_hot_key(skewed, ["k"], 8)
-
-
-def test_distributed_equals_plain(skewed, many_ranges):
-    plain = ordered_scan(skewed, ["k"], ["t"], OUTPUTS, distributed=False)
-    dist = ordered_scan(skewed, ["k"], ["t"], OUTPUTS, distributed=True)
+def test_equals_plain_windows(skewed, many_ranges):
+    by_time = "OVER (PARTITION BY k ORDER BY t"
+    plain = skewed.selectExpr(
+        "*", f"row_number() {by_time}) AS rn", f"sum(v) {by_time}) AS total",
+        f"max(v) {by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach",
+        f"lag(v) {by_time}) AS prev", f"last(w, true) {by_time}) AS last")
+    dist = ordered_scan(skewed, ["k"], ["t"], OUTPUTS)
     cols = ["k", "t", "rn", "total", "reach", "prev", "last"]
     a = plain.select(*cols).withColumn("rn", F.col("rn").cast("int"))
     b = dist.select(*cols)
