@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from tablewise.llm import jaccard, language, main_text, mixing, packing, quality, token_counts, topk, toxicity
 from tablewise.llm.batches import tokenizer_path
-from tablewise.llm.chunked_bpe import ChunkedEncoder
+from tablewise.llm.chunked_bpe import ChunkedEncoder, decode_texts, encode_texts, round_trip
+from tablewise.llm.shingles import PIECE_BYTES, shingle_sets
 from tablewise.llm.transducer import CountingTransducer
 
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -52,6 +53,19 @@ def test_chunked_encoding_equals_the_library(bits, remembered):
         assert encoder.decode(ids) == text
 
 
+def test_round_trip_equals_encoding_then_decoding(docs):
+    path = tokenizer_path("byte_bpe_50k.json")
+    columns = ["doc_id", "size", "n_tokens", "token_ids", "decoded"]
+    both = round_trip(docs, path).select(columns).orderBy("doc_id").collect()
+    assert both == decode_texts(encode_texts(docs, path), path).select(columns).orderBy("doc_id").collect()
+
+
+def test_shingles_of_long_texts_and_words():
+    words = ["w%d" % i for i in range(PIECE_BYTES // 3)] + ["x" * (PIECE_BYTES + 5)] + list("abcdef")
+    whole, tail = shingle_sets([" ".join(words), " ".join(words[-9:])])
+    assert len(whole) == len(words) - 4 and np.isin(tail, whole).all() and len(tail) == 5
+
+
 def test_token_columns_keep_other_columns(docs):
     counted = token_counts.count_tokens(docs, tokenizer_path("word_bpe_49k.json"), limit=5)
     assert counted.count() == docs.count() and counted.where("text is null").first().n_tokens == 0
