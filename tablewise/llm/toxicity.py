@@ -2,9 +2,10 @@
 
 Two zstandard dictionaries are built, one of what sets toxic texts apart and one of what ordinary
 texts are made of.  A window of text that the toxic dictionary compresses better by a calibrated
-number of bytes counts against its document.  Compressed lengths are whole bytes, so a window is
-short -- the opening letters of one word, which also covers inflected forms -- and is repeated to
-make its content outweigh the format's own bytes.
+number of bytes counts against its document.  The windows cover the whole text: short words are
+windows of their own, longer ones are cut into overlapping pieces, whose first also covers inflected
+forms.  Compressed lengths are whole bytes, so a window is repeated to make its content outweigh
+the format's own bytes.
 """
 
 from __future__ import annotations
@@ -25,7 +26,12 @@ from tablewise.llm.samples import held_out, per_class
 # Training texts of each class at most (about), and the longest that is used for training.
 FIT_ROWS = 3000
 FIT_CHARS = 20_000
-WINDOW = re.compile(r"(?<!\S)\S{1,4}")
+# Scripts that leave no space between words (Thai to Khmer, kana, Han) have windows of few letters at
+# every place; in others a window starts every few letters of a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+RUN = re.compile(rf"([{UNSPACED}]+)|[^\s{UNSPACED}]+")
+WINDOW, STEP = 8, 4
+UNSPACED_WINDOW, UNSPACED_STEP = 3, 1
 REPEATS = 6
 # A toxic window is this many times more frequent in toxic texts, and in so many of them.
 CONTRAST = 20
@@ -33,6 +39,18 @@ SUPPORT = 4
 REMEMBERED_WINDOWS = 500_000
 
 
+def windows(text: str) -> list[str]:
+    """Windows that together hold every letter of a text, in lower case."""
+    found = []
+    for run in RUN.finditer(text.lower()):
+        size, step = (UNSPACED_WINDOW, UNSPACED_STEP) if run[1] else (WINDOW, STEP)
+        letters = run[0]
+        if len(letters) > size:
+            found += [letters[i:i + size] for i in range(0, len(letters) - size, step)]
+        found.append(letters[-size:])
+    return found
+
+
 def _repeated(window: str) -> bytes:
     return ((window + " ") * REPEATS).encode("utf-8", "replace")
 
@@ -73,7 +91,7 @@ class ToxicityModel:
 
     def gains(self, text: str) -> list[int]:
         """What the toxic dictionary saves on each window of a text."""
-        return [self.gain_of(w) for w in WINDOW.findall(text.lower())]
+        return [self.gain_of(w) for w in windows(text)]
 
     @staticmethod
     def density(hits: int, windows: int) -> float:
@@ -94,7 +112,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """
     counts, sizes = (Counter(), Counter()), Counter(toxic)
     for text, label in zip(texts, toxic, strict=True):
-        counts[label].update(set(WINDOW.findall(text.lower())))
+        counts[label].update(set(windows(text)))
     apart = [w for w, n in counts[1].items()
              if n >= SUPPORT and n * max(1, sizes[0]) > CONTRAST * (counts[0][w] + 0.5) * sizes[1]]
     apart.sort(key=lambda w: (counts[1][w], w))

@@ -178,6 +178,18 @@ def test_toxicity_learns_from_text():
     assert model.score("") == 0 and toxicity.fit([], []).score("x") == 0
 
 
+@pytest.mark.parametrize("between, clean, bad", [(" ", "grumpelig", "grumpazzo"), (" ", "x" * 30 + "elig", "x" * 30 + "azzo"),
+                                                 ("", "\u5c71\u5ddd\u6d77", "\u5c71\u706b\u7070")])
+def test_toxicity_reads_words_to_their_end(between, clean, bad):
+    rng = random.Random(7)  # the words are made up; toxic ones begin like ordinary ones
+    letters = "\u4e00\u4e8c\u4e09\u56db\u4e94\u516d" if not between else ["ana", "bero", "cilu", "dota"]
+    labels = [i % 4 == 0 for i in range(200)]
+    texts = [between.join([*rng.choices(letters, k=rng.randint(5, 40)), bad if toxic else clean, *rng.choices(letters, k=9)])
+             for toxic in labels]
+    model = toxicity.fit(texts[:150], list(map(int, labels[:150])))
+    assert [model.score(t) >= 0.5 for t in texts[150:]] == labels[150:]
+
+
 def test_language_of_words_and_texts():
     rng = random.Random(6)
     words = {"aa": ["akka", "mokka", "takk", "okk"], "bb": ["lish", "shil", "shell", "lush"]}
