@@ -8,7 +8,7 @@ from html import unescape
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>""",
     re.S)
-NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Inside a line of text; their tags neither end a word nor start a block.
@@ -17,28 +17,45 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var".split())
 # Their content is not text of the page.
 RAW = frozenset("script style template noscript iframe object svg math canvas audio video title textarea xmp".split())
-# Never part of an article.
-APART = frozenset("nav aside footer form button select dialog menu head".split())
-APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|popup|modal|newsletter|"
-    r"subscribe|sidebar|menu|navbar|navigation|nav|breadcrumbs?|footer|comments?|disqus|respond|share|sharing|social|related|"
-    r"login|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
-HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
-MAIN_NAMES = re.compile(r"(?:^|\s)(?:main|articlebody)(?:$|\s)", re.I)
+# Never part of an article, unless they are wrapped around one that is marked.
+APART = frozenset("nav aside footer button select dialog menu head".split())
+# An article inside these is a teaser or a comment, not the page's own.
+OTHERS = frozenset("nav aside footer comments comment-list disqus_thread related".split())
+# Whole class names and roles; what is called otherwise is judged by how its texts recur on the site.
+APART_NAMES = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo cookie cookies cookie-banner cookie-notice consent popup modal "
+    "newsletter subscribe sidebar menu navbar navigation nav breadcrumb breadcrumbs footer site-footer comments comment-list disqus "
+    "respond share sharing related login search complementary contentinfo".split())
+# An id also names the target of a link, such as a heading, so few of them tell what an element is.
+APART_IDS = frozenset("comments disqus_thread respond sidebar navbar footer".split())
+HEADER_NAMES = frozenset("header masthead topbar site-header".split())
+MAIN_NAMES = frozenset("main articlebody".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag ends open elements of the named kinds, as their end tags are often left out.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}, "thead": {"tr", "td", "th"}, "tbody": {"tr", "td", "th", "thead"}}
 SCOPES = frozenset("ul ol dl table".split())
 
 
-def blocks_of(page: str) -> list[tuple[str, bool, str]]:
-    """Style path, whether it lies in an article, and text of every block in page order.
+def names_of(attributes: str) -> tuple[list[str], set[str], set[str]]:
+    """All names in the attributes of a tag as written, its classes and roles, and its ids."""
+    found, kinds, ids = [], set(), set()
+    for attribute, *values in NAMES.findall(attributes):
+        names = "".join(values).lower().split()
+        found += names
+        (ids if attribute.lower() == "id" else kinds).update(names)
+    return found, kinds, ids
 
-    Parts that are never article text (scripts, menus, forms, adverts, comments ...) are left
-    out.  Character references are decoded and white space in a block becomes one space.
+
+def blocks_of(page: str) -> list[tuple[str, int, str]]:
+    """Style path, length of the path of the article around it (0: none), and text of every block.
+
+    Blocks are in page order.  Parts that are never article text (scripts, menus, adverts,
+    comments ...) are left out, but not an article that they are wrapped around.
+    Character references are decoded and white space in a block becomes one space.
     """
-    # Open elements: name, style path, in an article, apart from it.
-    stack = [("", "", False, False)]
+    # Open elements: name, style path, length of the article's path, apart from it, among other articles.
+    stack = [("", "", 0, False, False)]
     found, parts, at, length = [], [], 0, len(page)
 
     def end_block() -> None:
@@ -49,7 +66,7 @@ def blocks_of(page: str) -> list[tuple[str, bool, str]]:
 
     while at < length:
         tag = TAG.search(page, at)
-        _, _, main, apart = stack[-1]
+        _, _, main, apart, others = stack[-1]
         if not apart:
             parts.append(page[at:tag.start() if tag else length])
         if not tag:
@@ -75,10 +92,10 @@ def blocks_of(page: str) -> list[tuple[str, bool, str]]:
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
                 at = end.end() if end else length
             continue
-        named = " ".join(x or y or z for x, y, z in NAMES.findall(attributes)) if attributes else ""
+        named, kinds, ids = names_of(attributes) if attributes else ([], set(), set())
         if name in INLINE:
-            if named and APART_NAMES.search(named):
-                stack.append((name, stack[-1][1], main, True))
+            if not kinds.isdisjoint(APART_NAMES):
+                stack.append((name, stack[-1][1], main, True, others))
             continue
         end_block()
         if stack[-1][0] == "p":
@@ -90,14 +107,17 @@ def blocks_of(page: str) -> list[tuple[str, bool, str]]:
                 if stack[level][0] in ENDS[name]:
                     del stack[level:]
                     break
-        _, path, main, apart = stack[-1]
+        _, path, main, apart, others = stack[-1]
         if name in ("html", "body"):
-            named = ""
-        main_here = name in ("article", "main") or bool(MAIN_NAMES.search(named))
-        if not main_here and not apart:
-            apart = (name in APART or bool(named and APART_NAMES.search(named))
-                     or not main and (name == "header" or bool(named and HEADER_NAMES.search(named))))
-        style = re.sub(r"\d+", "", ".".join(named.lower().split()[:2]))
-        stack.append((name, f"{path}/{name}{'.' if style else ''}{style}", main or main_here, apart))
+            named, kinds, ids = [], set(), set()
+        style = re.sub(r"\d+", "", ".".join(named[:2]))
+        path = f"{path}/{name}{'.' if style else ''}{style}"
+        if name == "main" or not others and (name == "article" or not MAIN_NAMES.isdisjoint(kinds | ids)):
+            main, apart, others = len(path), False, False
+        elif name not in HEADINGS:
+            others = others or not OTHERS.isdisjoint({name} | kinds | ids)
+            apart = (apart or name in APART or not kinds.isdisjoint(APART_NAMES) or not ids.isdisjoint(APART_IDS)
+                     or not main and (name == "header" or not (kinds | ids).isdisjoint(HEADER_NAMES)))
+        stack.append((name, path, main, apart, others))
     end_block()
     return found

@@ -210,6 +210,17 @@ def test_main_text_without_site_furniture(spark):
     assert found[90].text == "" and found[91].text == "plain < text"
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<form id="aspnetForm"><div><p>Story</div></form>', "Story"),
+    ('<div class="content has-sidebar"><p>Story</div>', "Story"),
+    ('<div class="sidebar"><article><p>Story</article>More</div>', "Story"),
+    ('<article><h2 id="search-algorithm">Search</h2><section id="social-history">Past</section></article>', "Search Past"),
+    ('<article><p>Story</article><aside><article>Teaser</article></aside><div class="comments"><article>Reply</article></div>', "Story"),
+])
+def test_articles_in_wrappers_stay(page, text):
+    assert main_text.article(page, set()) == text
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert os.environ["TOKENIZER_DIR"]
