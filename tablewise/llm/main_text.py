@@ -4,7 +4,8 @@ The pages of one host are merged into a tree of style paths (element names with
 A branch is important when its texts differ from page to page and unimportant when they recur:
 the entropy of each text over the pages, relative to that of a text on every page.  Branches
 of low importance are menus, notices and other furniture of the site and are removed from each
-page, as are elements that never hold article text.
+page, as are elements that never hold article text.  A site of few pages says little by itself, so
+its importances are drawn towards those of the same style path on all sites.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from tablewise.llm.html_blocks import blocks_of
 from tablewise.session import broadcast_if_small, cut_lineage
 
-# A branch on fewer pages of a host says nothing about the site.
-LEAST_PAGES = 12
+# Importance on all sites counts as much as so many pages of the site itself.
+SHARED_PAGES = 2
 LEAST_IMPORTANCE = 0.4
 
 
@@ -53,11 +54,18 @@ def style_tree(pages: DataFrame, url: str, html: str) -> DataFrame:
     names = F.split("path", "/")
     branches = leaves.withColumn("path", F.explode(F.transform(
         F.sequence(F.lit(2), F.greatest(F.size(names), F.lit(2))), lambda i: F.array_join(F.slice(names, 1, i), "/"))))
-    return (branches.groupBy("host", "path").agg(F.max("n_pages").alias("n_pages"), F.sum("texts").alias("texts"),
+    own = cut_lineage(branches.groupBy("host", "path").agg(F.max("n_pages").alias("n_pages"), F.sum("texts").alias("texts"),
                                                  F.sum("entropy").alias("entropy"))
             .select("host", "path", "n_pages",
                     F.when(F.col("n_pages") > 1, 1 - F.col("entropy") / F.col("texts") / F.log("n_pages"))
                     .otherwise(1.0).alias("importance")))
+    shared = (own.where("n_pages > 1").groupBy("path")
+              .agg(F.count("*").alias("_sites"), (F.sum(F.col("importance") * F.col("n_pages")) / F.sum("n_pages")).alias("_shared"))
+              .where("_sites > 1").drop("_sites"))
+    drawn = (F.col("importance") * F.col("n_pages") + F.col("_shared") * SHARED_PAGES) / (F.col("n_pages") + SHARED_PAGES)
+    return (own.join(broadcast_if_small(shared), "path", "left")
+            .select("host", "path", "n_pages",
+                    F.when(F.col("n_pages") > 1, F.coalesce(drawn, "importance")).otherwise(1.0).alias("importance")))
 
 
 def article(page: str, furniture: set[str]) -> str:
@@ -81,7 +89,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     pages of their own.  Columns of these names are replaced; all others stay.
     """
     furniture = cut_lineage(style_tree(pages, url, html)
-                            .where(f"n_pages >= {LEAST_PAGES} and importance < {LEAST_IMPORTANCE}")
+                            .where(f"importance < {LEAST_IMPORTANCE}")
                             .groupBy(F.col("host").alias("_host")).agg(F.sort_array(F.collect_set("path")).alias("_furniture")))
 
     @F.pandas_udf("string")

@@ -221,6 +221,19 @@ def test_articles_in_wrappers_stay(page, text):
     assert main_text.article(page, set()) == text
 
 
+def texts_of_pages(spark, pages):
+    rows = [(i, f"http://{host}/{i}", html) for i, (host, html) in enumerate(pages)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_small_sites_lose_their_notices(spark):
+    page = '<div class="box">Join our club today</div><div class="story"><p>Story {0}</div>'
+    sites = [("two.example", 2), ("eleven.example", 11), ("twelve.example", 12)]
+    pages = [(host, page.format(f"{i} of {host}")) for host, n in sites for i in range(n)]
+    assert texts_of_pages(spark, pages) == [f"Story {i} of {host}" for host, n in sites for i in range(n)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert os.environ["TOKENIZER_DIR"]
