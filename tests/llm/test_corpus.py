@@ -234,6 +234,18 @@ def test_small_sites_lose_their_notices(spark):
     assert texts_of_pages(spark, pages) == [f"Story {i} of {host}" for host, n in sites for i in range(n)]
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_copies_do_not_make_text_furniture(spark, element):
+    page = "<{0}><h1>Title {1}</h1><p>First {2}</p><p>Second {2}</p></{0}>"
+    pages = [("a.example", page.format(element, i, max(i, 80))) for i in range(100)]
+    assert texts_of_pages(spark, pages) == [f"Title {i} First {max(i, 80)} Second {max(i, 80)}" for i in range(100)]
+
+
+def test_recurring_subheadings_stay_in_articles(spark):
+    page = '<article><h2>Ingredients</h2><p>Flour {0}</p><div class="box"><p>Join our club</p></div></article>'
+    assert texts_of_pages(spark, [("a.example", page.format(i)) for i in range(20)]) == [f"Ingredients Flour {i}" for i in range(20)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert os.environ["TOKENIZER_DIR"]
