@@ -28,10 +28,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, that with the smallest id."""
-    groups = jaccard.near_duplicates(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near duplicates, that with the smallest id.
+
+    Ids may repeat or be null, so every row gets a number, which is stored to stay the same.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), spark, "numbered")
+    rows = numbered.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    groups = jaccard.near_duplicates(rows.select("_key", "text"), key="_key")
+    copies = groups.where("_key <> component_id").select("_key._row")
+    return numbered.join(broadcast_if_small(copies), "_row", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

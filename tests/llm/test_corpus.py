@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import without_near_duplicates
 from tablewise.llm import jaccard, language, main_text, mixing, packing, quality, token_counts, topk, toxicity
 from tablewise.llm.batches import tokenizer_path
 from tablewise.llm.chunked_bpe import ChunkedEncoder, decode_texts, encode_texts, round_trip
@@ -169,6 +170,13 @@ def test_near_duplicates_equal_brute_force(docs):
     assert found == {i: (len(s), parent[i]) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    same, other, third = "a b c d e f g", "h i j k l m n", "o p q r s t u"
+    rows = [(1, same), (1, same), (2, same), (2, third), (None, other), (None, other), (None, None), (None, None)]
+    kept = without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, same), (2, third), (None, other), (None, None), (None, None)])
+
+
 def test_toxicity_learns_from_text():
     texts = random_texts(200, 60, 5)
     labels = [i % 4 == 0 for i in range(200)]
