@@ -8,8 +8,8 @@ adds (negative when a longer token replaces several).  States are compiled when
 reaches them.
 
 A batch of texts is one stream of symbols, cut into chunks of equal length that advance
-together.  A chunk maps its entry state to an exit state and a count; the chunk maps are then
-composed along the stream until every chunk was entered in the state its predecessor left.
+together from a guessed entry state.  Chunks that were entered in another state than their
+predecessor left are run again, up to where the entry state no longer matters, until all agree.
 """
 
 from __future__ import annotations
