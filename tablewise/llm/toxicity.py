@@ -33,9 +33,11 @@ RUN = re.compile(rf"([{UNSPACED}]+)|[^\s{UNSPACED}]+")
 WINDOW, STEP = 8, 4
 UNSPACED_WINDOW, UNSPACED_STEP = 3, 1
 REPEATS = 6
-# A toxic window is this many times more frequent in toxic texts, and in so many of them.
+# A toxic window is this many times more frequent in toxic texts, and in so many of them, also as a
+# share: among many texts, rare windows are toxic by chance.
 CONTRAST = 20
 SUPPORT = 4
+SUPPORT_SHARE = 0.02
 REMEMBERED_WINDOWS = 500_000
 
 
@@ -114,7 +116,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     for text, label in zip(texts, toxic, strict=True):
         counts[label].update(set(windows(text)))
     apart = [w for w, n in counts[1].items()
-             if n >= SUPPORT and n * max(1, sizes[0]) > CONTRAST * (counts[0][w] + 0.5) * sizes[1]]
+             if n >= max(SUPPORT, SUPPORT_SHARE * sizes[1]) and n * max(1, sizes[0]) > CONTRAST * (counts[0][w] + 0.5) * sizes[1]]
     apart.sort(key=lambda w: (counts[1][w], w))
     common = sorted(counts[0], key=lambda w: (-counts[0][w], w))[:len(apart) + 200][::-1]
     model = ToxicityModel(apart, common)
