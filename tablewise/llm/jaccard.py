@@ -125,7 +125,7 @@ def possible(products: DataFrame, percent: int) -> DataFrame:
                           f"* (100 + {percent}) >= {percent} * (size_a + size_b)").select("a", "b")
 
 
-def texts_of(nodes: DataFrame, signed: DataFrame, docs: DataFrame, text: str, key: str, width: int) -> DataFrame:
+def texts_of(nodes: DataFrame, signed: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """One text for every node, found by key and checked by its set (keys may repeat)."""
 
     @F.pandas_udf("long")
@@ -133,10 +133,10 @@ def texts_of(nodes: DataFrame, signed: DataFrame, docs: DataFrame, text: str, ke
         for batch in batches:
             yield pd.Series([identity(s) for texts in blocks(batch) for s in shingle_sets(texts, width)], dtype="int64")
 
-    keys = broadcast_if_small(signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(key).alias("_key"))
-                              .select("_key").distinct())
-    return (docs.select(key, text).join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
-            .select(node(text).alias("node"), text).join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+    keys = broadcast_if_small(signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("_id").alias("_first"))
+                              .select("_first").distinct())
+    return (docs.join(keys, F.col("_id").eqNullSafe(F.col("_first")), "left_semi")
+            .select(node("_text").alias("node"), "_text").join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, text: str = "text",
@@ -146,11 +146,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, text: st
     Two documents are linked when their sets of n-grams (see ``shingle_sets``) have at least
     ``percent`` % of their union in common; ``component_id`` is the smallest key reachable by
     links.  Null and empty texts have no n-grams and no links, so they keep their own key.
-    Repeated rows are linked with each other; null keys are never the smallest.
+    Repeated rows are linked with each other; null keys are never the smallest.  The key column
+    may have any name and type that can be ordered.
     """
     spark = docs.sparkSession
     smaller_batches(spark)
-    signed = materialize(signatures(docs.select(key, text), text, width, percent).select(key, "_set.*"), spark, "signed")
+    docs = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
+    signed = materialize(signatures(docs, "_text", width, percent).select("_id", "_set.*"), spark, "signed")
     column = Window.partitionBy("gram")
     shared = materialize(signed.select("node", F.col("size").cast("int").alias("size"), "common", F.explode("prefix").alias("gram"))
                          .withColumn("_least", F.min("node").over(column)).withColumn("_most", F.max("node").over(column))
@@ -179,11 +181,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, text: st
         pairs = cut_lineage(possible(products(rows), percent))
         nodes = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         if nodes.take(1):
-            texts = cut_lineage(texts_of(nodes, signed, docs, text, key, width))
+            texts = cut_lineage(texts_of(nodes, signed, docs, width))
             groups = components(linked(pairs, texts, width, percent).union(groups))
 
     members = (signed.where("size > 0").join(groups, "node", "left")
-               .select(key, "size", F.coalesce("component", "node").alias("_group")))
-    least = members.groupBy("_group").agg(F.min(key).alias("component_id"))
-    return (members.join(least, "_group").select(key, F.col("size").alias("n_shingles"), "component_id")
-            .union(signed.where("size = 0").select(key, "size", key)))
+               .select("_id", "size", F.coalesce("component", "node").alias("_group")))
+    least = members.groupBy("_group").agg(F.min("_id").alias("component_id"))
+    return (members.join(least, "_group").select(F.col("_id").alias(key), F.col("size").alias("n_shingles"), "component_id")
+            .union(signed.where("size = 0").select("_id", "size", "_id")))
