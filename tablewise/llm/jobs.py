@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm import (
-    chunked_bpe, jaccard, language, main_text, mixing, packing, quality, samples, token_counts, topk, toxicity,
+    chunked_bpe, jaccard, language, line_dedup, main_text, mixing, packing, quality, samples, token_counts, topk,
+    toxicity,
 )
 from tablewise.llm.batches import tokenizer_path
+from tablewise.session import fresh_path
 from tablewise.sources.tables import read_table
 
 
@@ -82,3 +84,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return (docs.select("doc_id", samples.held_out("doc_id").alias("held_out"),
                         language.identified(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every document an earlier one holds too, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    index = line_dedup.LineIndex(spark, fresh_path(spark, "line_index"))
+    index.add(docs)
+    return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
