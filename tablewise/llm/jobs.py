@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm import (
-    chunked_bpe, jaccard, language, line_dedup, main_text, mixing, packing, quality, samples, token_counts, topk,
-    toxicity,
+    chunked_bpe, jaccard, language, line_dedup, main_text, mixing, packing, phrases, quality, samples, token_counts,
+    topk, toxicity,
 )
 from tablewise.llm.batches import tokenizer_path
 from tablewise.session import fresh_path
@@ -92,3 +92,9 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     index = line_dedup.LineIndex(spark, fresh_path(spark, "line_index"))
     index.add(docs)
     return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words keep company more than chance explains."""
+    docs = read_table(spark, data_dir, "documents").select("lang", "text")
+    return phrases.collocations(docs).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -33,12 +33,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of a byte string start, and a 64-bit hash of each; the last byte is white space.
+def word_hashes(raw: np.ndarray, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a byte string start, and a 64-bit hash of each; the last byte is a separator.
 
     Hashing goes piece by piece, so memory follows the number of words and not of bytes.
     """
-    edges = np.flatnonzero(np.diff(np.isin(np.arange(256), list(WHITE_SPACE))[raw], prepend=True))
+    edges = np.flatnonzero(np.diff(np.isin(np.arange(256), list(separators))[raw], prepend=True))
     first, last = edges[::2], edges[1::2]
     hashes = np.empty(len(first), np.uint64)
     done = 0
