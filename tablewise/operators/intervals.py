@@ -15,32 +15,32 @@ from pyspark.sql import functions as F
 
 from tablewise.operators.scans import ordered_scan
 
-OPEN_END = "9999-12-31"
-
 
 def merge_overlaps(intervals: DataFrame, keys: list[str]) -> DataFrame:
     """Union of ``[start, end]`` date intervals per group of ``keys`` (gaps and islands).
 
-    Intervals that overlap or touch merge; ``end`` null means open-ended.  Two ordered
-    scans per group: the furthest end reached so far, then island numbers.
+    Intervals that overlap or touch merge; ``end`` null means open-ended; one that ends
+    before it starts covers nothing.  The intervals are first summed up to one row per
+    group and date, so a window over a group sees no more rows than the calendar has
+    days, however many intervals the group holds.
     """
-    end = F.coalesce(F.col("end"), F.lit(OPEN_END).cast("date"))
-    base = intervals.select(*keys, "start", end.alias("_end")).distinct()  # ties would part the two scans
-    reach = ordered_scan(base, keys, ["start", "_end"], {"_reach": ("max_before", "_end")})
-    marked = reach.withColumn("_new", F.when(F.col("_reach").isNull()
-                                             | (F.col("start") > F.date_add(F.col("_reach"), 1)), 1).otherwise(0))
-    numbered = ordered_scan(marked, keys, ["start", "_end"], {"_island": ("sum", "_new")})
-    merged = numbered.groupBy(*keys, "_island").agg(F.min("start").alias("start"), F.max("_end").alias("_end"))
-    return merged.select(*keys, "start",
-                         F.when(F.col("_end") != F.lit(OPEN_END).cast("date"), F.col("_end")).alias("end"))
-
-
-def coverage_deltas(intervals: DataFrame, group: str, value: str) -> DataFrame:
+    valid = intervals.where(F.col("end").isNull() | (F.col("end") >= F.col("start")))
+    changes = coverage_deltas(valid, keys, "_change")
+    by_date = Window.partitionBy(*keys).orderBy("date")
+    running = changes.withColumn("_open", F.sum("_change").over(by_date.rowsBetween(Window.unboundedPreceding, 0)))
+    opens = (F.col("_open") > 0) & (F.col("_open") == F.col("_change"))
+    borders = running.where(opens | ((F.col("_open") == 0) & (F.col("_change") < 0)))
+    return (borders.withColumn("end", F.date_sub(F.lead("date").over(by_date), 1)).where(opens)
+            .select(*keys, F.col("date").alias("start"), "end"))
+
+
+def coverage_deltas(intervals: DataFrame, group: str | list[str], value: str) -> DataFrame:
     """``group, date, value``: +1 on each start, -1 the day after each end, summed."""
-    starts = intervals.select(group, F.col("start").alias("date"), F.lit(1).alias("d"))
-    ends = (intervals.where(F.col("end").isNotNull())
-            .select(group, F.date_add(F.col("end"), 1).alias("date"), F.lit(-1).alias("d")))
-    return starts.unionByName(ends).groupBy(group, "date").agg(F.sum("d").cast("bigint").alias(value))
+    keys = [group] if isinstance(group, str) else group
+    steps = F.array(F.struct(F.col("start").alias("date"), F.lit(1).alias("d")),
+                    F.struct(F.date_add(F.col("end"), 1).alias("date"), F.lit(-1).alias("d")))
+    return (intervals.select(*keys, F.explode(steps).alias("_s")).where(F.col("_s.date").isNotNull())
+            .groupBy(*keys, F.col("_s.date").alias("date")).agg(F.sum("_s.d").cast("bigint").alias(value)))
 
 
 def count_covering(days: DataFrame, group: str, deltas: list[tuple[DataFrame, str]]) -> DataFrame:

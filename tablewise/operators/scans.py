@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewise.session import checkpoint_dir
 
-KINDS = ("row_number", "sum", "max_before", "lag", "last_nonnull")
+KINDS = ("row_number", "sum", "max_before", "lag", "lead", "last_nonnull")
 
 
 def _col(c) -> Column:
@@ -27,8 +27,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], outputs: dict
 
     ``outputs`` maps a new column to ``(kind, column)``: ``row_number`` (1-based, no
     column), ``sum`` (running, this row included), ``max_before`` (earlier rows only),
-    ``lag`` (previous row's value) or ``last_nonnull`` (latest non-null, this row
-    included).
+    ``lag`` (previous row's value), ``lead`` (next row's value) or ``last_nonnull``
+    (latest non-null, this row included).
     """
     unknown = {kind for kind, _ in outputs.values()} - set(KINDS)
     if unknown:
@@ -50,6 +50,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], outputs: dict
             summary_aggs.append(F.max(x).alias(f"_s_{name}"))
         elif kind == "lag":
             summary_aggs.append(F.max_by(x, pos).alias(f"_s_{name}"))
+        elif kind == "lead":
+            summary_aggs.append(F.min_by(x, pos).alias(f"_s_{name}"))
         elif kind == "last_nonnull":
             summary_aggs.append(F.max_by(x, F.when(x.isNotNull(), pos)).alias(f"_s_{name}"))
     summary = ranged.groupBy(*keys, "_part").agg(*summary_aggs)
@@ -64,6 +66,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], outputs: dict
             offsets.append(F.max(s).over(earlier).alias(f"_o_{name}"))
         elif kind == "lag":
             offsets.append(F.lag(s).over(by_part).alias(f"_o_{name}"))
+        elif kind == "lead":
+            offsets.append(F.lead(s).over(by_part).alias(f"_o_{name}"))
         elif kind == "last_nonnull":
             offsets.append(F.last(s, ignorenulls=True).over(earlier).alias(f"_o_{name}"))
     offs = summary.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
@@ -86,6 +90,9 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], outputs: dict
             cols.append(F.greatest(off, F.max(x).over(before)).alias(name))
         elif kind == "lag":
             cols.append(F.when(local_rn == 1, off).otherwise(F.lag(x).over(w)).alias(name))
+        elif kind == "lead":
+            is_last = F.lead(F.lit(1)).over(w).isNull()
+            cols.append(F.when(is_last, off).otherwise(F.lead(x).over(w)).alias(name))
         elif kind == "last_nonnull":
             cols.append(F.coalesce(F.last(x, ignorenulls=True).over(upto), off).alias(name))
     drop = ["_part", "_o_cnt", *[f"_in_{n}" for n in inputs], *[f"_o_{n}" for n in outputs]]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.names import col
 from tablewise.functions.text import first_number
+from tablewise.operators.scans import ordered_scan
 
 CHANGED_FIELDS = ("injury", "injured_until", "days")
 
@@ -92,3 +93,31 @@ def apply_summary(cases: DataFrame, summary: DataFrame, key: str = "case_id") ->
 def apply_changes(cases: DataFrame, changes: DataFrame, key: str = "case_id") -> DataFrame:
     """Merge a change feed into current cases; applying the same feed again changes nothing."""
     return apply_summary(cases, summarize_changes(changes, key), key)
+
+
+def case_history(cases: DataFrame, changes: DataFrame, key: str = "case_id") -> DataFrame:
+    """Every state a case has been in: ``key, valid_from, valid_to`` and the changed fields.
+
+    The first state is the case as it stands in ``cases`` (``valid_from`` null).  Changes of one
+    ``changed_at`` form one moment, of which only the state after its last change counts.  An
+    upsert replaces the fields it carries; a delete ends the case until a later upsert, which
+    builds on the values from before.  Changes of unknown cases are ignored, and neither repeated
+    changes nor their order of arrival matter.  A case may have any share of the changes: moments
+    are summed up first and then scanned in order across partitions.
+    """
+    op = F.lower(F.col("op"))
+    aggs = [F.max(F.struct("change_id", op.alias("op")))["op"].alias("_kind")]
+    for f in CHANGED_FIELDS:
+        value = first_number(F.col(f)) if f == "days" else F.col(f)
+        carries = (op == "upsert") & F.col(f).isNotNull()
+        aggs.append(F.max_by(F.struct(value.alias("v")), F.when(carries, F.col("change_id"))).alias(f"_{f}"))
+    moments = changes.groupBy(key, F.col("changed_at").alias("valid_from")).agg(*aggs)
+    first = cases.select(key, F.lit(None).cast(changes.schema["changed_at"].dataType).alias("valid_from"),
+                         F.lit("start").alias("_kind"), *[F.struct(F.col(f).alias("v")).alias(f"_{f}") for f in CHANGED_FIELDS])
+    states = first.unionByName(moments)
+    known = F.when(F.col("_kind") == "start", F.lit(True))
+    scanned = ordered_scan(states, [key], ["valid_from"], {
+        **{f: ("last_nonnull", f"_{f}") for f in CHANGED_FIELDS},
+        "valid_to": ("lead", "valid_from"), "_known": ("last_nonnull", known)})
+    return scanned.where(F.col("_known") & F.col("_kind").isin("start", "upsert")).select(
+        key, "valid_from", "valid_to", *[F.col(f"{f}.v").alias(f) for f in CHANGED_FIELDS])

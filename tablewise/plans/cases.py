@@ -380,6 +380,20 @@ def apply_record_updates(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(output)
 
 
+def build_case_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every past state of each case with its period of validity.
+
+    The states still open are those of :func:`apply_record_updates`; any earlier date is
+    rebuilt by the states whose period contains it.
+    """
+    output = output or fresh_path(spark, "case_history")
+    # Whole rows decide between versions that tie, as in apply_record_updates.
+    cases = current_cases(spark, data_dir)
+    history = versions.case_history(cases, read_table(spark, data_dir, RECORD_UPDATES), CASE_KEY)
+    history.select(CASE_KEY, "valid_from", "valid_to", "injury", "injured_until", "days").write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def days_lost_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days lost per league and season, also per club with cases, to compare competitions.
 

@@ -50,10 +50,10 @@ CLEANED_WITH_RAW = "cleaned_raw AS (SELECT " + ", ".join(
     f"{c} AS raw_{c}" for c in UNIT_COLUMNS) + " FROM injury_records)"
 # Current version: latest loaded_at, then most days; remaining ties go to the largest
 # value of the other columns in table order (nulls lowest), as the Spark job does.
-_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in NAMES if c not in ("case_id", "loaded_at", "days"))
+TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in NAMES if c not in ("case_id", "loaded_at", "days"))
 CURRENT = ("current AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, count(*) OVER (PARTITION BY case_id) AS n_versions, "
            "row_number() OVER (PARTITION BY case_id ORDER BY loaded_at DESC NULLS LAST, days DESC NULLS LAST, "
-           f"{_TIE_ORDER}) AS _rn FROM cleaned) WHERE _rn = 1)")
+           f"{TIE_ORDER}) AS _rn FROM cleaned) WHERE _rn = 1)")
 DICTIONARY = ("dict AS (SELECT DISTINCT ON (norm) norm, injury_type_id, injury_name, body_part, category FROM ("
               f"SELECT {_norm('s')} AS norm, injury_type_id, injury_name, body_part, category FROM ("
               "SELECT injury_type_id, injury_name, body_part, category, "
@@ -190,7 +190,7 @@ DURATION_MISMATCH_SQL = (
 OUT_OF_RANGE_VALUES_SQL = (
     f"WITH {CLEANED_WITH_RAW}, cur AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
     "(PARTITION BY case_id ORDER BY loaded_at DESC NULLS LAST, days DESC NULLS LAST, "
-    f"{_TIE_ORDER}, " + ", ".join(f"raw_{c} DESC NULLS LAST" for c in UNIT_COLUMNS) +
+    f"{TIE_ORDER}, " + ", ".join(f"raw_{c} DESC NULLS LAST" for c in UNIT_COLUMNS) +
     ") AS _rn FROM cleaned_raw) WHERE _rn = 1) " +
     _union([f"SELECT case_id, '{c}' AS column_name, {c} AS value, raw_{c} AS raw_value FROM cur "
             f"WHERE {c} < {lo} OR {c} > {hi}"
@@ -397,6 +397,56 @@ COLUMN_TYPES_SQL = (
     "FROM information_schema.columns WHERE table_name = 'injury_records'")
 
 
+BUILD_CASE_HISTORY_SQL = (
+    f"WITH {CLEANED}, {CURRENT}, "
+    "ch AS (SELECT DISTINCT r.* REPLACE (lower(r.op) AS op) FROM record_updates r SEMI JOIN current USING (case_id)), "
+    "w AS (SELECT case_id, changed_at, change_id, op, " + ", ".join(
+        f"last_value(CASE WHEN op = 'upsert' THEN {f} END IGNORE NULLS) OVER (PARTITION BY case_id "
+        f"ORDER BY changed_at, change_id ROWS UNBOUNDED PRECEDING) AS {f}" for f in ("injury", "injured_until", "days")) +
+    " FROM ch), l AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY case_id, changed_at "
+    "ORDER BY change_id DESC) = 1), "
+    "m AS (SELECT *, lead(changed_at) OVER (PARTITION BY case_id ORDER BY changed_at) AS valid_to FROM l) "
+    "SELECT case_id, m.changed_at AS valid_from, m.valid_to, coalesce(m.injury, c.injury) AS injury, "
+    "coalesce(m.injured_until, c.injured_until) AS injured_until, "
+    f"CASE WHEN m.days IS NULL THEN c.days ELSE {_num('m.days')} END AS days "
+    "FROM m JOIN current c USING (case_id) WHERE m.op = 'upsert' UNION ALL "
+    "SELECT case_id, NULL, (SELECT min(changed_at) FROM ch WHERE ch.case_id = c.case_id), injury, injured_until, days "
+    "FROM current c")
+
+RETURN_TO_PLAY_CURVE_SQL = (
+    BASE + f", a AS (SELECT injury_type_id, {_date('injured_from')} AS s, {_date('injured_until')} AS e, "
+    "injured_until IS NULL AS open, (SELECT CAST(max(loaded_at) AS DATE) FROM injury_records) AS seen FROM matched), "
+    "t AS (SELECT injury_type_id, date_diff('day', s, CASE WHEN open THEN seen ELSE e END) + 1 AS len, open FROM a "
+    "WHERE injury_type_id IS NOT NULL AND s IS NOT NULL AND (open OR e IS NOT NULL)), "
+    "v AS (SELECT * FROM t WHERE len >= 1), "
+    "k AS (SELECT injury_type_id, len, count(*) AS n FROM v WHERE NOT open GROUP BY ALL), "
+    "r AS (SELECT k.injury_type_id, k.len, k.n, count(*) AS at_risk FROM k JOIN v ON v.injury_type_id = k.injury_type_id "
+    "AND v.len >= k.len GROUP BY ALL) SELECT injury_type_id, CAST(len AS INTEGER) AS days_out, at_risk AS n_at_risk, "
+    "n AS n_ended, product(1 - n / at_risk) OVER (PARTITION BY injury_type_id ORDER BY len) AS share_still_out FROM r")
+
+SQUAD_AVAILABILITY_SHARE_SQL = (
+    f"WITH {CLEANED}, {CURRENT}, a AS (SELECT player_id, {_date('injured_from')} AS s, {_date('injured_until')} AS e, "
+    "injured_until IS NULL AS open FROM current WHERE player_id IS NOT NULL), "
+    "v AS (SELECT * FROM a WHERE s IS NOT NULL AND (open OR e IS NOT NULL)), "
+    "d AS (SELECT DISTINCT unnest([home_club_id, away_club_id]) AS club_id, match_date FROM fixtures), "
+    "q AS (SELECT DISTINCT d.club_id, d.match_date, m.player_id FROM d JOIN club_memberships m ON m.club_id = d.club_id "
+    "AND d.match_date >= m.valid_from AND (m.valid_to IS NULL OR d.match_date <= m.valid_to)), "
+    "o AS (SELECT DISTINCT q.* FROM q JOIN v ON v.player_id = q.player_id AND q.match_date >= v.s "
+    "AND (v.open OR q.match_date <= v.e)), "
+    "n AS (SELECT d.club_id, d.match_date, (count(q.player_id)) AS squad_size, count(o.player_id) AS n_unavailable "
+    "FROM d LEFT JOIN q USING (club_id, match_date) LEFT JOIN o USING (club_id, match_date, player_id) "
+    "WHERE d.club_id IS NOT NULL GROUP BY ALL) SELECT *, CASE WHEN squad_size > 0 THEN n_unavailable / squad_size END "
+    "AS share_unavailable FROM n")
+
+GAMES_MISSED_CONSISTENCY_SQL = (
+    f"WITH {CLEANED}, {CURRENT}, c AS (SELECT case_id, club_id, CAST(games_missed AS BIGINT) AS games_missed, "
+    f"{_date('injured_from')} AS s, {_date('injured_until')} AS e FROM current WHERE club_id IS NOT NULL "
+    "AND regexp_full_match(games_missed, '[0-9]+')), "
+    "v AS (SELECT * FROM c WHERE s IS NOT NULL AND e <= (SELECT max(match_date) FROM fixtures)), "
+    "n AS (SELECT case_id, v.club_id, games_missed, count(f.match_id) AS n_matches FROM v LEFT JOIN fixtures f "
+    "ON (f.home_club_id = v.club_id OR f.away_club_id = v.club_id) AND f.match_date BETWEEN v.s AND v.e GROUP BY ALL) "
+    "SELECT *, games_missed - n_matches AS diff FROM n WHERE games_missed <> n_matches")
+
 REINJURY_RATE_BY_TYPE_SQL = (
     BASE + f", m AS (SELECT case_id, player_id, body_part, injury_type_id, injury_name, {_date('injured_from')} AS s, "
     f"{_date('injured_until')} AS e FROM matched), q AS (SELECT * FROM m WHERE player_id IS NOT NULL "
@@ -409,6 +459,10 @@ REINJURY_RATE_BY_TYPE_SQL = (
     "FROM r GROUP BY injury_type_id, injury_name")
 
 REFERENCE_SQL: dict[str, str] = {
+    "build_case_history": BUILD_CASE_HISTORY_SQL,
+    "return_to_play_curve": RETURN_TO_PLAY_CURVE_SQL,
+    "squad_availability_share": SQUAD_AVAILABILITY_SHARE_SQL,
+    "games_missed_consistency": GAMES_MISSED_CONSISTENCY_SQL,
     "table_shape": TABLE_SHAPE_SQL,
     "null_counts": NULL_COUNTS_SQL,
     "duplicate_rows": DUPLICATE_ROWS_SQL,

@@ -12,6 +12,9 @@ INJURY_TYPES = "injury_types"
 APPEARANCES = "appearances"
 SCORE_REQUESTS = "score_requests"
 RECORD_UPDATES = "record_updates"
+FIXTURES = "fixtures"
+CLUB_MEMBERSHIPS = "club_memberships"
+REQUEST_OUTCOMES = "request_outcomes"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -8,7 +8,7 @@ import datetime as dt
 import duckdb
 
 TABLES = ("injury_records", "csv_drops", "players", "clubs", "injury_types", "appearances",
-          "score_requests", "record_updates")
+          "score_requests", "record_updates", "fixtures", "club_memberships", "request_outcomes")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) + 0.0
+        return round(v, 9) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tablewise.plans import cases, drops, profiles, records
-from tablewise.plans.reference_sql import REFERENCE_SQL
+from tablewise.plans import availability, cases, drops, profiles, records
+from tablewise.plans.reference_sql import REFERENCE_SQL, TIE_ORDER
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 
 JOBS = {
@@ -25,7 +25,9 @@ JOBS = {
                                        "preview", "browse", "apply_record_updates",
                                        "unavailable_players_by_date", "reinjury_within_days",
                                        "days_lost_by_league", "load_latency_by_source",
-                                       "reinjury_rate_by_type")},
+                                       "reinjury_rate_by_type", "build_case_history")},
+    **{n: getattr(availability, n) for n in ("return_to_play_curve", "squad_availability_share",
+                                              "games_missed_consistency")},
     **{n: getattr(drops, n) for n in ("header_variants", "csv_quarantine_report")},
 }
 
@@ -45,6 +47,32 @@ def test_job_matches_reference(spark, medium, con, name):
     assert_same(rows_of_spark(df), rows_of_sql(con, REFERENCE_SQL[name], df.columns))
 
 
+# In the odd tables versions of a case tie; the columns that a job reads, in order, then decide.
+ODD_JOBS = {
+    "header_variants": (), "csv_quarantine_report": (), "canonical_injuries": (),
+    "apply_record_updates": None, "build_case_history": None,
+    "return_to_play_curve": ("injury", "injured_from", "injured_until"),
+    "squad_availability_share": ("player_id", "injured_from", "injured_until"),
+    "games_missed_consistency": ("club_id", "injured_from", "injured_until", "games_missed"),
+    "unavailable_players_by_date": ("player_id", "club_id", "injured_from", "injured_until"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(ODD_JOBS))
+def test_job_matches_reference_on_odd_tables(spark, odd, name):
+    sql, read = REFERENCE_SQL[name], ODD_JOBS[name]
+    if read:
+        sql = sql.replace(TIE_ORDER, ", ".join(f"{c} DESC NULLS LAST" for c in read))
+    df = JOBS[name](spark, odd)
+    assert_same(rows_of_spark(df), rows_of_sql(duck(odd), sql, df.columns))
+
+
+def test_open_states_are_the_current_cases(spark, odd):
+    columns = ["case_id", "injury", "injured_until", "days"]
+    states = cases.build_case_history(spark, odd).where("valid_to is null").select(columns)
+    assert_same(rows_of_spark(states), rows_of_spark(cases.apply_record_updates(spark, odd).select(columns)))
+
+
 @pytest.fixture
 def many_partitions(spark):
     key = "spark.sql.shuffle.partitions"

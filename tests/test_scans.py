@@ -12,6 +12,7 @@ OUTPUTS = {
     "total": ("sum", "v"),
     "reach": ("max_before", "v"),
     "prev": ("lag", "v"),
+    "next": ("lead", "v"),
     "last": ("last_nonnull", "w"),
 }
 
@@ -30,9 +31,9 @@ def test_equals_plain_windows(skewed, many_ranges):
     plain = skewed.selectExpr(
         "*", f"row_number() {by_time}) AS rn", f"sum(v) {by_time}) AS total",
         f"max(v) {by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach",
-        f"lag(v) {by_time}) AS prev", f"last(w, true) {by_time}) AS last")
+        f"lag(v) {by_time}) AS prev", f"lead(v) {by_time}) AS next", f"last(w, true) {by_time}) AS last")
     dist = ordered_scan(skewed, ["k"], ["t"], OUTPUTS)
-    cols = ["k", "t", "rn", "total", "reach", "prev", "last"]
+    cols = ["k", "t", "rn", "total", "reach", "prev", "next", "last"]
     a = plain.select(*cols).withColumn("rn", F.col("rn").cast("int"))
     b = dist.select(*cols)
     assert a.count() == b.count() == skewed.count()

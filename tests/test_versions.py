@@ -76,3 +76,27 @@ def test_summaries_combine_batch_by_batch(spark):
     second = versions.summarize_changes(feed.where("change_id % 2 = 1"))
     combined = versions.summarize_changes(first.unionByName(second), combine=True)
     assert sorted(versions.apply_summary(cases, combined).collect()) == sorted(merged.collect())
+
+
+def test_history_through_deletes_and_revivals(spark, many_ranges):
+    changes = [  # made up, in no order
+        (5, 1, "upsert", T(2021, 1, 3), None, "2021-02-01", None),
+        (2, 1, "DELETE", T(2021, 1, 1), None, None, None),
+        (1, 1, "upsert", T(2021, 1, 1), "9 days", None, None),       # same moment, before the delete
+        (3, 1, "upsert", T(2021, 1, 2), None, None, "Knee surgery"),  # revived with the nine days
+        (4, 1, "delete", T(2021, 1, 3), None, None, None),           # undone within its moment
+        (6, 2, "upsert", T(2021, 1, 5), "unclear", None, None),      # text without a number
+        (6, 2, "upsert", T(2021, 1, 5), "unclear", None, None),
+        (7, 3, "delete", T(2021, 1, 5), None, None, None),
+        (8, 99, "upsert", T(2021, 1, 5), "3 days", None, None),
+    ]
+    cases, feed, _ = _merge(spark, changes)
+    found = sorted(map(tuple, versions.case_history(cases, feed).collect()), key=str)
+    assert found == sorted([
+        (1, None, T(2021, 1, 1), "Knee injury", "2020-01-10", 10.0),
+        (1, T(2021, 1, 2), T(2021, 1, 3), "Knee surgery", "2020-01-10", 9.0),
+        (1, T(2021, 1, 3), None, "Knee surgery", "2021-02-01", 9.0),
+        (2, None, T(2021, 1, 5), "Bruise", None, 3.0), (2, T(2021, 1, 5), None, "Bruise", None, None),
+        (3, None, T(2021, 1, 5), "Flu", None, None),
+        (4, None, None, "Cold", None, 2.0),
+    ], key=str)
