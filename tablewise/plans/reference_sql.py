@@ -578,6 +578,15 @@ INGEST_CSV_DROPS_SQL = (
         ", file_name AS source_file FROM r JOIN c USING (file_name, line_no) WHERE reason IS NULL")
     .replace("r AS (SELECT file_name, line_no, line, CASE", "r AS (SELECT file_name, line_no, CASE"))
 
+# The last line of each case in the drops replaces the case or adds it.
+_NEW_CASES = (INGEST_CSV_DROPS_SQL.replace(", file_name AS source_file FROM", ", file_name AS source_file, line_no FROM"))
+MERGE_CSV_DROPS_SQL = (
+    f"WITH {CLEANED}, {CURRENT}, new AS (SELECT * FROM ({_NEW_CASES}) QUALIFY row_number() OVER "
+    "(PARTITION BY case_id ORDER BY source_file DESC, line_no DESC) = 1) "
+    "SELECT * EXCLUDE (n_versions) FROM current WHERE case_id NOT IN (SELECT case_id FROM new) UNION ALL BY NAME SELECT " +
+    ", ".join(f"{_num(c)} AS {c}" if c in UNIT_COLUMNS else c for c in (*_TARGETS, "source_file")) + " FROM new")
+
+REFERENCE_SQL["merge_csv_drops"] = MERGE_CSV_DROPS_SQL
 REFERENCE_SQL["header_variants"] = HEADER_VARIANTS_SQL
 REFERENCE_SQL["csv_quarantine_report"] = CSV_QUARANTINE_REPORT_SQL
 

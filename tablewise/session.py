@@ -72,6 +72,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def completed_children(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the folders in ``path`` that a finished job has written."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(name for name in names if exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def file_signature(spark: SparkSession, path: str) -> tuple:
     """``(file, size, modified)`` of every file under ``path``: a metadata listing, no scan.
 

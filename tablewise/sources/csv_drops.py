@@ -128,8 +128,8 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "bad").select("file_name", "line_no", "reason", "line")
 
 
-def typed_rows(classified: DataFrame) -> DataFrame:
-    """Good lines as typed injury rows, columns matched by header name."""
+def typed_rows(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Good lines as typed injury rows, columns matched by header name, and the columns in ``keep``."""
     good = classified.where(F.col("status") == "good")
     out = []
     for display, target in zip(EXPECTED_HEADER, TARGET_COLUMNS):
@@ -139,4 +139,4 @@ def typed_rows(classified: DataFrame) -> DataFrame:
         if target in ID_COLUMNS:
             value = F.when(value.rlike(INTEGER), value.try_cast("bigint")).cast("bigint")
         out.append(value.alias(target))
-    return good.select(*out, F.col("file_name").alias("source_file"))
+    return good.select(*out, F.col("file_name").alias("source_file"), *keep)

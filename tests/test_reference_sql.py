@@ -28,7 +28,7 @@ JOBS = {
                                        "reinjury_rate_by_type", "build_case_history")},
     **{n: getattr(availability, n) for n in ("return_to_play_curve", "squad_availability_share",
                                               "games_missed_consistency")},
-    **{n: getattr(drops, n) for n in ("header_variants", "csv_quarantine_report")},
+    **{n: getattr(drops, n) for n in ("header_variants", "csv_quarantine_report", "merge_csv_drops")},
 }
 
 
@@ -50,7 +50,7 @@ def test_job_matches_reference(spark, medium, con, name):
 # In the odd tables versions of a case tie; the columns that a job reads, in order, then decide.
 ODD_JOBS = {
     "header_variants": (), "csv_quarantine_report": (), "canonical_injuries": (),
-    "apply_record_updates": None, "build_case_history": None,
+    "apply_record_updates": None, "build_case_history": None, "merge_csv_drops": None,
     "return_to_play_curve": ("injury", "injured_from", "injured_until"),
     "squad_availability_share": ("player_id", "injured_from", "injured_until"),
     "games_missed_consistency": ("club_id", "injured_from", "injured_until", "games_missed"),
