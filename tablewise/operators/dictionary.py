@@ -45,17 +45,3 @@ def canonical_injuries(records: DataFrame, injury_types: DataFrame, text: str =
     counted = records.groupBy(F.col(text).alias("raw_injury")).agg(F.count(F.lit(1)).alias("n_rows"))
     matched = match_injuries(counted, injury_types, "raw_injury", ["injury_type_id", "injury_name"])
     return matched.select("raw_injury", "injury_type_id", "injury_name", "n_rows")
-
-
-def dictionary_literals(injury_types: DataFrame) -> dict[str, tuple]:
-    """Normal form -> (id, name, body part, category), for embedding in a stored model.
-
-    The dictionary is a small fixed table; its size is checked before collecting.
-    """
-    forms = dictionary_forms(injury_types)
-    limit = 100_000
-    rows = forms.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("injury dictionary too large to embed in a model")
-    return {r["norm"]: (r["injury_type_id"], r["injury_name"], r["body_part"], r["category"])
-            for r in rows}

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.text import normal_form
 from tablewise.operators.dictionary import match_injuries
 from tablewise.operators.profiling import exact_quantiles, long_values
+from tablewise.operators.scans import ordered_scan
 
 # Risk classes by days out, upper-inclusive edges: <=14 Low, <=28 Medium, <=60 High, above Critical.
 RISK_LABELS = ("Low", "Medium", "High", "Critical")
@@ -83,58 +82,44 @@ def case_features(cases: DataFrame, injury_types: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class Preprocessing:
-    """Fitted per-feature preprocessing: fill, centre and scale numbers; one-hot categories."""
-    numeric: dict[str, tuple[float, float, float]] = field(default_factory=dict)  # median, center, scale
-    levels: dict[str, list[str]] = field(default_factory=dict)
-
-    def output_columns(self) -> list[str]:
-        cols = [f"f_{name}" for name in self.numeric]
-        for name, lv in self.levels.items():
-            cols += [f"f_{name}_{i}" for i in range(len(lv))]
-        return cols
-
-    def rows(self) -> list[tuple]:
-        out = []
-        for name, (m, c, s) in self.numeric.items():
-            out.append((name, "numeric", None, None, m, c, s))
-        for name, lv in self.levels.items():
-            for i, level in enumerate(lv):
-                out.append((name, "category", level, i, None, None, None))
-        return out
-
-    def table(self, spark) -> DataFrame:
-        return spark.createDataFrame(self.rows(), "feature string, kind string, level string, slot int, "
-                                     "median double, center double, scale double")
-
+def fit_numeric(train: DataFrame, numeric=NUMERIC_FEATURES) -> dict[str, tuple[float, float, float]]:
+    """Exact median, then mean and population deviation after filling, of each numeric feature.
 
-def fit_preprocessing(train: DataFrame, numeric=NUMERIC_FEATURES, categories=CATEGORY_FEATURES,
-                      max_levels: int = 10_000) -> Preprocessing:
-    """Fit on training rows only: exact medians, then mean and population std after filling.
-
-    Three small jobs; only per-feature statistics and category levels reach the driver.
-    Category levels are sorted in code-point order; their number is checked.
+    Features without values are left out.  Two small jobs; only the statistics reach the driver.
     """
     medians = exact_quantiles(long_values(train, list(numeric)), ["column_name"], [0.5]).collect()
     median = {r["column_name"]: r["q0"] for r in medians if r["n"] and r["n"] > 0}
-    prep = Preprocessing()
     kept = [c for c in numeric if c in median]
-    if kept:
-        aggs = []
-        for i, c in enumerate(kept):
-            filled = F.coalesce(F.col(c).cast("double"), F.lit(median[c]))
-            aggs += [F.avg(filled).alias(f"m{i}"), F.stddev_pop(filled).alias(f"s{i}")]
-        moments = train.agg(*aggs).first()
-        for i, c in enumerate(kept):
-            scale = moments[f"s{i}"]
-            prep.numeric[c] = (float(median[c]), float(moments[f"m{i}"]),
-                               float(scale) if scale else 1.0)
-    for c in categories:
-        levels = (train.where(F.col(c).isNotNull()).select(c).distinct()
-                  .limit(max_levels + 1).collect())
-        if len(levels) > max_levels:
-            raise ValueError(f"feature {c} has more than {max_levels} levels")
-        if levels:
-            prep.levels[c] = sorted(r[0] for r in levels)  # Python orders str by code point
-    return prep
+    if not kept:
+        return {}
+    aggs = []
+    for i, c in enumerate(kept):
+        filled = F.coalesce(F.col(c).cast("double"), F.lit(median[c]))
+        aggs += [F.avg(filled).alias(f"m{i}"), F.stddev_pop(filled).alias(f"s{i}")]
+    moments = train.agg(*aggs).first()
+    return {c: (float(median[c]), float(moments[f"m{i}"]), float(moments[f"s{i}"] or 1.0)) for i, c in enumerate(kept)}
+
+
+def category_levels(train: DataFrame, categories=CATEGORY_FEATURES) -> DataFrame:
+    """``feature, level, slot``: the levels of each category in code-point order.
+
+    Levels are numbered where they are, so a category may have any number of them.
+    """
+    items = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("level")) for c in categories])
+    levels = train.select(F.explode(items).alias("_l")).select("_l.*").where(F.col("level").isNotNull()).distinct()
+    numbered = ordered_scan(levels, ["feature"], ["level"], {"slot": ("row_number", None)})
+    return numbered.select("feature", "level", (F.col("slot") - 1).cast("int").alias("slot"))
+
+
+def preprocessing(train: DataFrame, numeric=NUMERIC_FEATURES, categories=CATEGORY_FEATURES) -> DataFrame:
+    """The preprocessing fitted on ``train``: ``feature, kind, level, slot, median, center, scale``."""
+    none = F.lit(None)
+    levels = category_levels(train, categories).select(
+        "feature", F.lit("category").alias("kind"), "level", "slot",
+        *[none.cast("double").alias(c) for c in ("median", "center", "scale")])
+    numbers = train.sparkSession.createDataFrame(
+        [(name, *values) for name, values in fit_numeric(train, numeric).items()],
+        "feature string, median double, center double, scale double").select(
+        "feature", F.lit("numeric").alias("kind"), none.cast("string").alias("level"), none.cast("int").alias("slot"),
+        "median", "center", "scale")
+    return numbers.unionByName(levels)

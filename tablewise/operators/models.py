@@ -1,79 +1,58 @@
-"""Risk models: a days regressor and a four-class risk classifier as Spark ML pipelines.
+"""Risk models: a days regressor and a four-class risk classifier on shared features.
 
-Both pipelines start with the same SQL stage, which carries every fitted value as
-a literal: the injury dictionary, the risk-index weights, medians, centres,
-scales and one-hot levels.  They use built-in stages only, so they save and load
-with Spark ML's own writers, and scoring is a projection that never shuffles.
+Scoring matches the injury text to a dictionary table stored with the models, then applies
+one preparation pipeline (fill, scale, one-hot) and both models.  The pipelines use built-in
+stages only, so they save and load with Spark ML's own writers, and scoring shuffles nothing
+while the dictionary is small.  One-hot vectors are sparse, so categories may have many levels.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablewise.functions.text import first_number
-from tablewise.operators.features import (AGE_WEIGHT, CATEGORY_WEIGHTS, RISK_LABELS,
-                                          Preprocessing)
+from tablewise.functions.text import first_number, normal_form
+from tablewise.operators.dictionary import dictionary_forms
+from tablewise.operators.features import (CATEGORY_FEATURES, RISK_LABELS, fit_numeric, risk_index)
+from tablewise.session import broadcast_if_small
 
 MODEL_INPUTS = ("player_age", "weight_kg", "height", "player_position", "injury")
 TEXT_NUMBERS = ("player_age", "weight_kg", "height")
 REGRESSOR = "regressor"
 CLASSIFIER = "classifier"
+PREPARATION = "preparation"
+DICTIONARY = "dictionary"
 MANIFEST = "manifest"
 
 
-def _sql_text(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def scaling_statement(numeric: dict[str, tuple[float, float, float]]) -> str:
+    """The SQL stage that fills and scales the numeric features with their fitted values."""
+    scaled = [f"(coalesce({name}, {median!r}D) - {center!r}D) / {scale!r}D AS f_{name}"
+              for name, (median, center, scale) in numeric.items()]
+    return ", ".join(["SELECT *", *scaled]) + " FROM __THIS__"
 
 
-def _sql_double(x: float) -> str:
-    return f"CAST({float(x)!r} AS DOUBLE)"
-
-
-def _sql_map(pairs: dict, value_sql) -> str:
-    if not pairs:
-        return "map()"
-    return "map(" + ", ".join(f"{_sql_text(k)}, {value_sql(v)}" for k, v in sorted(pairs.items())) + ")"
-
-
-def feature_statement(dictionary: dict[str, tuple], prep: Preprocessing) -> str:
-    """The SQL stage: dictionary match, risk index, then fill, scale and one-hot."""
-    norm = "lower(trim(regexp_replace(injury, '\\\\s+', ' ')))"
-    names = _sql_map({k: v[1] for k, v in dictionary.items()}, _sql_text)
-    cats = _sql_map({k: v[3] for k, v in dictionary.items()}, _sql_text)
-    weights = _sql_map(CATEGORY_WEIGHTS, _sql_double)
-    inner = (
-        "SELECT *, "
-        f"element_at({names}, {norm}) AS injury_name, "
-        f"element_at({cats}, {norm}) AS injury_category, "
-        "lower(trim(regexp_replace(player_position, '\\\\s+', ' '))) AS position "
-        "FROM __THIS__"
-    )
-    risk = (f"{_sql_double(AGE_WEIGHT)} * player_age + "
-            f"coalesce(element_at({weights}, injury_category), {_sql_double(0.0)})")
-    outs = []
-    for name, (median, center, scale) in prep.numeric.items():
-        source = risk if name == "composite_risk_index" else name
-        outs.append(f"(coalesce({source}, {_sql_double(median)}) - {_sql_double(center)}) / "
-                    f"{_sql_double(scale)} AS f_{name}")
-    for name, levels in prep.levels.items():
-        for i, level in enumerate(levels):
-            outs.append(f"CASE WHEN {name} = {_sql_text(level)} THEN 1.0D ELSE 0.0D END AS f_{name}_{i}")
-    return (f"SELECT *, {risk} AS composite_risk_index, " + ", ".join(outs) +
-            f" FROM ({inner})")
-
-
-def prepare_stages(dictionary: dict[str, tuple], prep: Preprocessing) -> list:
-    return [SQLTransformer(statement=feature_statement(dictionary, prep)),
-            VectorAssembler(inputCols=prep.output_columns(), outputCol="features")]
+def fit_preparation(rows: DataFrame) -> PipelineModel:
+    """Fits fill, scale and one-hot coding on training rows (see ``RiskModels.features_of``)."""
+    numeric = fit_numeric(rows)
+    present = rows.agg(*[F.count(c).alias(c) for c in CATEGORY_FEATURES]).first()
+    categories = [c for c in CATEGORY_FEATURES if present[c]]
+    stages = [SQLTransformer(statement=scaling_statement(numeric))]
+    if categories:
+        # Unseen and missing levels share a last slot, which the encoder drops: all zeros.
+        stages += [StringIndexer(inputCols=categories, outputCols=[f"i_{c}" for c in categories],
+                                 handleInvalid="keep", stringOrderType="alphabetAsc"),
+                   OneHotEncoder(inputCols=[f"i_{c}" for c in categories], outputCols=[f"f_{c}" for c in categories])]
+    stages.append(VectorAssembler(inputCols=[f"f_{c}" for c in [*numeric, *categories]], outputCol="features"))
+    return Pipeline(stages=stages).fit(rows)
 
 
 def default_regressor(seed: int = 7) -> RandomForestRegressor:
@@ -112,31 +91,62 @@ def model_inputs(df: DataFrame, converted: tuple[str, ...] = TEXT_NUMBERS,
 
 @dataclass
 class RiskModels:
-    """The fitted regressor and classifier, plus the cleaning choices they rely on."""
-    regressor: PipelineModel
-    classifier: PipelineModel
+    """The fitted models with the dictionary, cleaning and preparation that they rely on."""
+    preparation: PipelineModel
+    dictionary: DataFrame
+    regressor: PipelineModel | None = None
+    classifier: PipelineModel | None = None
     converted: tuple[str, ...] = TEXT_NUMBERS
     labels: tuple[str, ...] = RISK_LABELS
 
     @classmethod
-    def fit(cls, train: DataFrame, dictionary: dict[str, tuple], prep: Preprocessing,
-            regressor=None, classifier=None, which: tuple[str, ...] = (REGRESSOR, CLASSIFIER)) -> "RiskModels":
+    def prepare(cls, train: DataFrame, injury_types: DataFrame) -> "RiskModels":
+        """Fits the preparation on training rows; no model yet."""
+        dictionary = dictionary_forms(injury_types).select("norm", "injury_name", F.col("category").alias("injury_category"))
+        unfitted = cls(None, dictionary)
+        return replace(unfitted, preparation=fit_preparation(unfitted.features_of(train)))
+
+    @classmethod
+    def fit(cls, train: DataFrame, injury_types: DataFrame, regressor=None, classifier=None,
+            which: tuple[str, ...] = (REGRESSOR, CLASSIFIER)) -> "RiskModels":
         """Fit the models named in ``which`` on ``train`` (cleaned cases with ``days`` and ``class_id``)."""
-        stages = prepare_stages(dictionary, prep)
-        rows = model_inputs(train, keep=("days", "class_id")).where(F.col("days").isNotNull())
-        rows = rows.persist()
+        return cls.prepare(train, injury_types).with_models(train, regressor, classifier, which)
+
+    def with_models(self, train: DataFrame, regressor=None, classifier=None,
+                    which: tuple[str, ...] = (REGRESSOR, CLASSIFIER)) -> "RiskModels":
+        """These models refitted on ``train``, which is prepared once for both."""
+        rows = self.features_of(train.where(F.col("days").isNotNull()), ("days", "class_id"))
+        rows = self.preparation.transform(rows).select("days", "class_id", "features").persist()
         try:
-            reg = (Pipeline(stages=stages + [regressor or default_regressor()]).fit(rows)
-                   if REGRESSOR in which else None)
-            clf = (Pipeline(stages=stages + [classifier or default_classifier()]).fit(rows)
-                   if CLASSIFIER in which else None)
+            reg = Pipeline(stages=[regressor or default_regressor()]).fit(rows) if REGRESSOR in which else None
+            clf = Pipeline(stages=[classifier or default_classifier()]).fit(rows) if CLASSIFIER in which else None
         finally:
             rows.unpersist()
-        return cls(reg, clf)
+        return replace(self, regressor=reg, classifier=clf)
+
+    def features_of(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """``keep`` and the model inputs with position, dictionary entry and risk index."""
+        inputs = model_inputs(df, self.converted, tuple(keep)).withColumn("_norm", normal_form(F.col("injury")))
+        matched = inputs.join(broadcast_if_small(self.dictionary), F.col("_norm") == F.col("norm"), "left")
+        return (matched.drop("_norm", "norm").withColumn("position", normal_form(F.col("player_position")))
+                .withColumn("composite_risk_index", risk_index(F.col("player_age"), F.col("injury_category"))))
+
+    def slots(self) -> list[str]:
+        """The feature that each place of the feature vector belongs to."""
+        assembler, names = self.preparation.stages[-1], []
+        levels = {}
+        for stage in self.preparation.stages:
+            if hasattr(stage, "labelsArray"):
+                levels = {f"f_{c}": len(x) for c, x in zip(stage.getInputCols(), stage.labelsArray)}
+        for column in assembler.getInputCols():
+            names += [column[len("f_"):]] * levels.get(column, 1)
+        return names
 
     def save(self, spark: SparkSession, path: str) -> None:
+        self.preparation.write().overwrite().save(f"{path}/{PREPARATION}")
         self.regressor.write().overwrite().save(f"{path}/{REGRESSOR}")
         self.classifier.write().overwrite().save(f"{path}/{CLASSIFIER}")
+        self.dictionary.write.mode("overwrite").parquet(f"{path}/{DICTIONARY}")
         manifest = spark.createDataFrame(
             [("converted", list(self.converted)), ("labels", list(self.labels))],
             "key string, values array<string>")
@@ -144,28 +154,22 @@ class RiskModels:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModels":
-        reg = PipelineModel.load(f"{path}/{REGRESSOR}")
-        clf = PipelineModel.load(f"{path}/{CLASSIFIER}")
+        preparation, reg, clf = [PipelineModel.load(f"{path}/{name}") for name in (PREPARATION, REGRESSOR, CLASSIFIER)]
         manifest = {r["key"]: tuple(r["values"]) for r in spark.read.parquet(f"{path}/{MANIFEST}").collect()}
-        return cls(reg, clf, manifest.get("converted", TEXT_NUMBERS), manifest.get("labels", RISK_LABELS))
-
-    def _combined(self) -> PipelineModel:
-        # The two pipelines share their preparation stages; run them once.
-        if self.classifier is None:
-            return self.regressor
-        if self.regressor is None:
-            return self.classifier
-        return PipelineModel(stages=list(self.regressor.stages) + [self.classifier.stages[-1]])
+        return cls(preparation, spark.read.parquet(f"{path}/{DICTIONARY}"), reg, clf,
+                   manifest.get("converted", TEXT_NUMBERS), manifest.get("labels", RISK_LABELS))
 
     def predict_raw(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """``keep`` columns plus model inputs, the risk index, and each fitted model's output:
         ``predicted_days`` and / or ``_probs`` (one probability per label, padded with 0)."""
-        scored = self._combined().transform(model_inputs(df, self.converted, tuple(keep)))
+        scored = self.preparation.transform(self.features_of(df, keep))
+        if self.regressor is not None:
+            scored = self.regressor.transform(scored)
         if self.classifier is None:
             return scored
-        n = len(self.labels)
+        scored = self.classifier.transform(scored)
         probs = vector_to_array(F.col("class_probability"))
-        padded = F.array(*[F.coalesce(F.get(probs, i), F.lit(0.0)) for i in range(n)])
+        padded = F.array(*[F.coalesce(F.get(probs, i), F.lit(0.0)) for i in range(len(self.labels))])
         return scored.withColumn("_probs", padded)
 
     def score(self, df: DataFrame, keep: list[str]) -> DataFrame:

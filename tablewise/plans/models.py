@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.text import first_number, normal_form
 from tablewise.operators import features
-from tablewise.operators.dictionary import dictionary_literals, match_injuries
+from tablewise.operators.dictionary import match_injuries
 from tablewise.operators.models import CLASSIFIER, REGRESSOR, RiskModels, default_classifier
 from tablewise.plans.records import CASE_KEY, current_cases
-from tablewise.session import exists, fresh_path, materialize, work_path
-from tablewise.sources.tables import INJURY_TYPES, SCORE_REQUESTS, read_table
+from tablewise.session import exists, file_signature, fresh_path, materialize, work_path
+from tablewise.sources.tables import INJURY_RECORDS, INJURY_TYPES, SCORE_REQUESTS, read_table, table_path
 
 CV_FOLDS = 5
 # Columns of a current case that the models and their evaluation read.
@@ -35,25 +35,24 @@ def case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.case_features(cases, read_table(spark, data_dir, INJURY_TYPES))
 
 
-def _dictionary(spark, data_dir):
-    return dictionary_literals(read_table(spark, data_dir, INJURY_TYPES))
-
-
 def _with_days(df: DataFrame) -> DataFrame:
     return df.where(F.col("days").isNotNull())
 
 
 def _fit(spark, data_dir, train: DataFrame, regressor=None, classifier=None,
          which=(REGRESSOR, CLASSIFIER)) -> RiskModels:
-    prep = features.fit_preprocessing(train)
-    return RiskModels.fit(train, _dictionary(spark, data_dir), prep, regressor, classifier, which)
+    return RiskModels.fit(train, read_table(spark, data_dir, INJURY_TYPES), regressor, classifier, which)
 
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted preprocessing: medians, centres and scales, and one-hot slots."""
-    cases = case_table(spark, data_dir)
-    train = _with_days(cases.where(F.col("is_training")))
-    return features.fit_preprocessing(train).table(spark)
+    return fitted_preprocessing(case_table(spark, data_dir))
+
+
+def fitted_preprocessing(cases: DataFrame) -> DataFrame:
+    """Preprocessing fitted on those of the cases that are on the training side and have days."""
+    train = materialize(_with_days(cases.where(F.col("is_training"))), cases.sparkSession, "training-cases")
+    return features.preprocessing(train)
 
 
 def _split(spark, data_dir):
@@ -122,9 +121,14 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Where the models trained on ``data_dir`` are stored, under the shared work folder."""
+    """Where the models trained on ``data_dir`` are stored, under the shared work folder.
+
+    The folder depends on the files of the export too: when they change, models must be
+    trained again before they can score.
+    """
     where = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
-    digest = hashlib.sha1(where.encode()).hexdigest()[:12]
+    version = (where, file_signature(spark, table_path(data_dir, INJURY_RECORDS)))
+    digest = hashlib.sha1(repr(version).encode()).hexdigest()[:12]
     return work_path(spark, "risk_models", digest)
 
 
@@ -154,10 +158,10 @@ def train_risk_models(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def stored_models(spark: SparkSession, data_dir: str, path: str | None = None) -> RiskModels:
-    """Load the stored models, training and storing them first if there are none."""
+    """Load the stored models; fails if none have been trained on the data as it is."""
     path = path or model_dir(spark, data_dir)
-    if not exists(spark, f"{path}/metrics"):
-        train_risk_models(spark, data_dir, path)
+    if not exists(spark, f"{path}/metrics/_SUCCESS"):
+        raise FileNotFoundError(f"no risk models are stored in {path}; run train_risk_models first")
     return RiskModels.load(spark, path)
 
 
@@ -194,16 +198,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days regressor's feature importances, one-hot slots summed per feature."""
     train, _ = _split(spark, data_dir)
     models = _fit(spark, data_dir, train, which=(REGRESSOR,))
-    assembler = models.regressor.stages[-2]
-    forest = models.regressor.stages[-1]
-    weights = forest.featureImportances.toArray()
+    weights = models.regressor.stages[-1].featureImportances.toArray()
     totals: dict[str, float] = {}
-    for name, w in zip(assembler.getInputCols(), weights):
-        base = name[len("f_"):]
-        for f in features.NUMERIC_FEATURES + features.CATEGORY_FEATURES:
-            if base == f or base.startswith(f + "_") and base[len(f) + 1:].isdigit():
-                totals[f] = totals.get(f, 0.0) + float(w)
-                break
+    for name, weight in zip(models.slots(), weights, strict=True):
+        totals[name] = totals.get(name, 0.0) + float(weight)
     return spark.createDataFrame(sorted(totals.items()), "feature string, importance double")
 
 
@@ -232,17 +230,16 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the classifier setting with the best mean five-fold accuracy."""
     rows = _fold_rows(spark, data_dir).persist()
     try:
-        scores = []
-        for label, params in CLASSIFIER_SETTINGS:
-            accs = []
-            for k in range(CV_FOLDS):
-                models = _fit(spark, data_dir, rows.where(F.col("fold") != k),
-                              classifier=default_classifier(**params), which=(CLASSIFIER,))
-                scored = _labelled(models.predict_raw(rows.where(F.col("fold") == k), keep=("class_id",)))
-                acc = scored.agg(F.avg((F.col("risk_category") == F.col("predicted_category"))
-                                       .cast("double"))).first()[0]
-                accs.append(acc)
-            scores.append((label, sum(accs) / len(accs)))
+        accuracies = {label: [] for label, _ in CLASSIFIER_SETTINGS}
+        for k in range(CV_FOLDS):
+            train, held = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
+            prepared = RiskModels.prepare(train, read_table(spark, data_dir, INJURY_TYPES))
+            for label, params in CLASSIFIER_SETTINGS:
+                models = prepared.with_models(train, classifier=default_classifier(**params), which=(CLASSIFIER,))
+                right = F.col("risk_category") == F.col("predicted_category")
+                accuracies[label].append(_labelled(models.predict_raw(held, keep=("class_id",)))
+                                         .agg(F.avg(right.cast("double"))).first()[0])
+        scores = [(label, sum(found) / len(found)) for label, found in accuracies.items()]
     finally:
         rows.unpersist()
     best = max(range(len(scores)), key=lambda i: scores[i][1])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewise.operators import features
-from tablewise.operators.models import RiskModels
+from tablewise.operators.models import RiskModels, default_regressor
 from tablewise.plans import models
 
 
@@ -28,26 +28,44 @@ def test_split_keeps_players_on_one_side(spark, small):
     assert split.where(F.col("player_id").isNull() & F.col("is_training")).count() == 0
 
 
-def test_preprocessing_uses_training_rows_only(spark, split):
-    train, held = split
-    prep = features.fit_preprocessing(train)
-    changed = held.withColumn("player_age", F.lit(99.0)).withColumn("position", F.lit("nowhere"))
-    again = features.fit_preprocessing(train)
-    assert prep.numeric == again.numeric and prep.levels == again.levels
-    mixed = features.fit_preprocessing(train.unionByName(changed))
-    assert "nowhere" in mixed.levels["position"] and "nowhere" not in prep.levels["position"]
-    assert "days" not in prep.numeric
-    assert prep.levels["position"] == sorted(prep.levels["position"])
+def test_held_out_cases_change_no_preprocessing(spark, small):
+    cases = models.case_table(spark, small)
+    held = ~F.col("is_training")
+    changed = cases.withColumns({"player_age": F.when(held, 99.0).otherwise(F.col("player_age")),
+                                 "position": F.when(held, "nowhere").otherwise(F.col("position"))})
+    assert changed.where("position = 'nowhere'").count() > 0
+    fitted = sorted(models.fitted_preprocessing(cases).collect(), key=str)
+    assert fitted == sorted(models.fitted_preprocessing(changed).collect(), key=str)
+    leaking = models.fitted_preprocessing(changed.withColumn("is_training", F.lit(True)))
+    assert fitted != sorted(leaking.collect(), key=str)
+    levels = [r.level for r in sorted((r for r in fitted if r.feature == "position"), key=lambda r: r.slot)]
+    assert levels == sorted(levels) and "days" not in {r.feature for r in fitted}
 
 
 def test_preprocessing_median_is_exact(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "player_age double")
-    prep = features.fit_preprocessing(df, numeric=("player_age",), categories=())
-    median, center, scale = prep.numeric["player_age"]
+    median, center, scale = features.fit_numeric(df, numeric=("player_age",))["player_age"]
     assert median == 2.5
     assert center == pytest.approx((1 + 2 + 3 + 10 + 2.5) / 5)
 
 
+def test_categories_with_many_levels(spark):
+    # made-up injuries: 20,000 names, each seen twice
+    types = spark.range(20_000).selectExpr("id as injury_type_id", "concat('injury ', id) as injury_name",
+                                           "'knee' as body_part", "'joint' as category", "array(concat('alias ', id)) as aliases")
+    rows = spark.range(40_000).selectExpr(
+        "25.0D as player_age", "80.0D as weight_kg", "180.0D as height", "'keeper' as player_position",
+        "concat('INJURY  ', id % 20000) as injury", "cast(id % 50 as double) as days", "cast(id % 4 as int) as class_id")
+    fitted = RiskModels.fit(rows, types, default_regressor().setNumTrees(2).setMaxDepth(2), which=("regressor",))
+    assert len(fitted.slots()) == 4 + 1 + 20_000
+    assert fitted.predict_raw(rows.limit(10)).where("predicted_days is not null and injury_name is not null").count() == 10
+
+
+def test_scoring_without_stored_models_fails(spark, small, tmp_path):
+    with pytest.raises(FileNotFoundError, match="train_risk_models"):
+        models.stored_models(spark, small, str(tmp_path / "nothing"))
+
+
 def test_quality_laws(spark, split, fitted):
     _, held = split
     scored = models._labelled(fitted.predict_raw(held, keep=("case_id", "days", "class_id")))
