@@ -65,6 +65,11 @@ def _split(spark, data_dir):
     return cases.where(F.col("is_training")), cases.where(~F.col("is_training"))
 
 
+def training_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current cases with days on the training side, with features and risk target."""
+    return _with_days(case_table(spark, data_dir).where(F.col("is_training")))
+
+
 def _held_out_predictions(spark, data_dir, which=(CLASSIFIER,)) -> DataFrame:
     train, held = _split(spark, data_dir)
     models = _fit(spark, data_dir, train, which=which)

@@ -93,7 +93,7 @@ def _job(name):
 
 @pytest.fixture(scope="module")
 def results(spark, small):
-    return {}
+    return {"train_risk_models": models.train_risk_models(spark, small)}  # scoring needs stored models
 
 
 def _run(spark, small, results, name):
