@@ -2,7 +2,8 @@
 
 Groups, largest first, each enter the shard with the least room that still holds them
 (best-fit decreasing); shards are found in a balanced tree ordered by their room.  The smallest
-capacity that needs no more than the wanted number of shards makes their sizes near equal.
+capacity that needs no more than the wanted number of shards makes their sizes near equal.  Groups
+larger than an equal share stand alone.
 
 Only groups that are large against a shard are placed one by one: there can be no more than
 ``FINENESS`` of them a shard.  All smaller groups are first bundled by a hash into as many
@@ -70,9 +71,17 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> tuple[list[int], int
 
 
 def pack_evenly(sizes: list[int], n_shards: int) -> list[int]:
-    """Shards 0 to ``n_shards`` - 1 by best-fit decreasing at the least capacity that suffices."""
+    """Shards 0 to ``n_shards`` - 1 by best-fit decreasing at the least capacity that suffices.
+
+    A group of more than an equal share of what is left gets a shard of its own, the largest
+    first, so that it does not set the capacity for all others.
+    """
     if not sizes:
         return []
+    largest = max(range(len(sizes)), key=sizes.__getitem__)
+    if n_shards > 1 and sizes[largest] * n_shards > sum(sizes):
+        rest = pack_evenly(sizes[:largest] + sizes[largest + 1:], n_shards - 1)
+        return [*rest[:largest], n_shards - 1, *rest[largest:]]
     low = max(max(sizes), -(-sum(sizes) // n_shards))
     high = low + max(sizes)  # then no shard can be left over
     while low < high:

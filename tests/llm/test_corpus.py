@@ -109,6 +109,18 @@ def test_best_fit_decreasing():
     assert max(loads.values()) <= 1500 and sorted(1500 - x for x in loads.values()) == sorted(room)
 
 
+@pytest.mark.parametrize("sizes", [[1000] + [1] * 4000, [1] * 4000 + [5000, 900, 1000], [7, 3], [50] * 16 + [1] * 100])
+def test_large_groups_stand_alone_and_the_rest_is_even(sizes):
+    shards, loads = packing.pack_evenly(sizes, 16), Counter({s: 0 for s in range(16)})
+    for size, shard in zip(sizes, shards, strict=True):
+        loads[shard] += size
+    assert len(loads) == 16
+    alone = {shards[i] for i, size in enumerate(sizes) if size > sum(sizes) / 16}
+    others = [load for shard, load in loads.items() if shard not in alone]
+    assert all(shards.count(s) == 1 for s in alone)
+    assert len(sizes) < 16 or max(others) - min(others) <= 16
+
+
 def test_shards_are_even_and_keep_copies_together(docs):
     rows = packing.shard_rows(docs, 4).collect()
     loads, slots, groups = Counter(), {}, {}
