@@ -11,8 +11,12 @@ two documents share.  Only part of it is needed:
   copies that is the text itself, which is closer to every copy than they are to each other.
   Linked rows are one group from then on, and last only rows of different groups are multiplied
   with each other.
+* The first n-gram that two sets share must leave enough n-grams behind it in both of them, so
+  only such entries are multiplied.  Copies edited too much begin with n-grams of their own and
+  meet nobody.
 * The overlaps of a pair are added up over all columns, and pairs that cannot reach the
-  size-derived bound any more are discarded.
+  size-derived bound any more are discarded.  So are pairs whose parity bitmaps differ in more
+  places than two similar sets can: every n-gram in only one of them flips at most one bit.
 
 Every pair that remains is compared on its whole sets, so no link between groups is missed.
 """
@@ -32,6 +36,8 @@ from tablewise.llm.components import components
 from tablewise.llm.shingles import mixed, overlap, shingle_sets
 from tablewise.session import broadcast_if_small, cut_lineage, materialize
 
+# Bits of an n-gram's hash that are compared in columns; a chance match costs work, not exactness.
+COLUMN_BITS = 44
 # An n-gram in this many documents of a batch counts as common; so many of the most common are
 # known to every task.  Both only order the n-grams and so never change the result.
 COMMON_IN_BATCH = 4
@@ -64,11 +70,11 @@ def prefix_length(size: int, percent: int) -> int:
 def signatures(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """Adds ``_set``: a set's size, its identity, how many of 1000 n-grams are common, and its prefix.
 
-    The prefix is given where a task first meets the set.
+    The prefix and the set's parity bitmap are given where a task first meets the set.
     """
     known = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text, width))
 
-    @F.pandas_udf("size long, node long, common int, prefix array<long>")
+    @F.pandas_udf("size long, node long, common int, prefix array<long>, bits binary")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         common, counts = known.value
         met = set()
@@ -77,17 +83,18 @@ def signatures(docs: DataFrame, text: str, width: int, percent: int) -> DataFram
             for texts in blocks(batch):
                 for found in shingle_sets(texts, width):
                     node = identity(found)
-                    prefix, often = None, 0
+                    prefix, bits, often = None, None, 0
                     if len(found) and node not in met:
                         met.add(node)
+                        bits = parity_bits(found)
                         if len(common):
                             at = np.minimum(np.searchsorted(common, found), len(common) - 1)
                             documents = np.where(common[at] == found, counts[at], 0)
                             often = 1000 * np.count_nonzero(documents) // len(found)
                             found = found[np.argsort(documents, kind="stable")]
-                        prefix = found[:prefix_length(len(found), percent)].view(np.int64)
-                    rows.append((len(found), node, often, prefix))
-            yield pd.DataFrame(rows, columns=["size", "node", "common", "prefix"])
+                        prefix = (found[:prefix_length(len(found), percent)] >> np.uint64(64 - COLUMN_BITS)).view(np.int64)
+                    rows.append((len(found), node, often, prefix, bits))
+            yield pd.DataFrame(rows, columns=["size", "node", "common", "prefix", "bits"])
 
     return docs.withColumn("_set", sign(F.col(text)))
 
@@ -98,6 +105,35 @@ def identity(grams: np.ndarray) -> int:
     return int(mixed(mixed(total[:1]) + total[1:]).view(np.int64)[0])
 
 
+def parity_bits(grams: np.ndarray) -> bytes:
+    """A bitmap of about as many bits as the set has n-grams; each n-gram flips one bit."""
+    width = max(64, 1 << (len(grams) - 1).bit_length())
+    places = (mixed(grams) & np.uint64(width - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=width) & 1).tobytes()
+
+
+def differing(a: bytes, b: bytes) -> int:
+    """In how many places two parity bitmaps differ; the longer one is folded to the other's length."""
+    short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(folded ^ short).sum())
+
+
+def perhaps_linked(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose bitmaps allow them to be similar enough."""
+
+    @F.pandas_udf("long")
+    def distance(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([differing(a, b) for a, b in zip(left, right, strict=True)], dtype="int64")
+
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    bits = cut_lineage(signed.where("bits is not null").select("node", "bits").join(nodes, "node", "left_semi")
+                       .dropDuplicates(["node"]))
+    return (pairs.join(bits.toDF("a", "_bits_a"), "a").join(bits.toDF("b", "_bits_b"), "b")
+            .where((F.col("size_a") + F.col("size_b") - distance("_bits_a", "_bits_b")) * (100 + percent)
+                   >= 2 * percent * (F.col("size_a") + F.col("size_b"))).select("a", "b"))
+
+
 def linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose whole sets are similar enough."""
 
@@ -115,14 +151,18 @@ def linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
             .where(similar("_text_a", "_text_b")).select("a", "b"))
 
 
+def enough_left(size: str, at: str, other: str, percent: int) -> str:
+    """SQL for: from position ``at`` on, a set of ``size`` still holds what it must share with one of ``other``."""
+    return f"({size} - {at}) * (100 + {percent}) >= {percent} * ({size} + {other})"
+
+
 def possible(products: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share enough of their prefixes (``both``) to reach the threshold.
+    """Pairs that share enough n-grams (``both``) to reach the threshold with those that follow.
 
-    Beyond the n-grams counted, two sets can share no more than what follows one of the prefixes.
+    Beyond the n-grams counted, two sets can share no more than what follows the last of them.
     """
-    rest = "ceil({0} * {1} / 100) - 1"
-    return products.where(f"(both + greatest({rest.format(percent, 'size_a')}, {rest.format(percent, 'size_b')})) "
-                          f"* (100 + {percent}) >= {percent} * (size_a + size_b)").select("a", "b")
+    return products.where(f"(both + least(size_a - last_a, size_b - last_b) - 1) * (100 + {percent}) "
+                          f">= {percent} * (size_a + size_b)").select("a", "b", "size_a", "size_b")
 
 
 def texts_of(nodes: DataFrame, signed: DataFrame, docs: DataFrame, width: int) -> DataFrame:
@@ -154,38 +194,54 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, text: st
     docs = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
     signed = materialize(signatures(docs, "_text", width, percent).select("_id", "_set.*"), spark, "signed")
     column = Window.partitionBy("gram")
-    shared = materialize(signed.select("node", F.col("size").cast("int").alias("size"), "common", F.explode("prefix").alias("gram"))
-                         .withColumn("_least", F.min("node").over(column)).withColumn("_most", F.max("node").over(column))
-                         .where("_least < _most").select("gram", "node", "size", "common").distinct(), spark, "shared")
-    near_size = F.expr(f"100 * least(size, other.size) >= {percent} * greatest(size, other.size)")
+    # Size, position and share of common n-grams travel as one number; most columns end here.
+    entries = (signed.select("node", "size", "common", F.posexplode("prefix").alias("at", "gram"))
+               .select("gram", "node", F.expr("shiftleft(size, 34) | shiftleft(cast(at as long), 10) | least(common, 1000)").alias("entry")))
+    size, at = "shiftright(entry, 34)", "(shiftright(entry, 10) & 16777215)"
+    shared = materialize(
+        entries.withColumn("_least", F.min("node").over(column)).withColumn("_most", F.max("node").over(column))
+        .withColumn("_early", F.max(F.expr(enough_left(size, at, size, percent))).over(column))
+        .where("_least < _most and _early").select(
+            "gram", "node", F.expr(size).alias("size"), F.expr(at).cast("int").alias("at"), F.expr("cast(entry & 1023 as int)").alias("common"))
+        .distinct(), spark, "shared")
+    near = F.expr(f"100 * least(size, other.size) >= {percent} * greatest(size, other.size) and "
+                  + enough_left("size", "at", "other.size", percent) + " and "
+                  + enough_left("other.size", "other.at", "size", percent))
     first_is_node = F.col("node") < F.col("other.node")
-    groups = spark.createDataFrame([], "node long, component long")
 
     def products(rows: DataFrame) -> DataFrame:
         """N-grams that rows share with their ``other``, for every pair of different groups."""
-        return (rows.where(near_size & F.expr("group <> other.group"))
-                .groupBy(F.expr("least(node, other.node)").alias("a"), F.expr("greatest(node, other.node)").alias("b"),
-                         F.when(first_is_node, F.col("size")).otherwise(F.col("other.size")).alias("size_a"),
-                         F.when(first_is_node, F.col("other.size")).otherwise(F.col("size")).alias("size_b"))
-                .agg(F.count("*").alias("both")))
-
+        pair = [F.when(first_is_node, F.struct("node", "size", "at")).otherwise(F.struct("other.node", "other.size", "other.at")),
+                F.when(first_is_node, F.struct("other.node", "other.size", "other.at")).otherwise(F.struct("node", "size", "at"))]
+        return (rows.where(near & F.expr("group <> other.group"))
+                .select(*[part[f].alias(f"{f}_{name}") for part, name in zip(pair, "ab") for f in ("node", "size", "at")])
+                .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "size_a", "size_b")
+                .agg(F.count("*").alias("both"), F.max("at_a").alias("last_a"), F.max("at_b").alias("last_b")))
+
+    groups = None
     for with_hub in (True, False):
-        grouped = shared.join(groups, "node", "left").select("gram", "node", "size", "common", F.coalesce("component", "node").alias("group"))
+        grouped = (shared.withColumn("group", F.col("node")) if groups is None else
+                   shared.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component"))
+        as_other = F.struct("node", "size", "at", "group")
         if with_hub:
-            other = (grouped.groupBy("gram").agg(F.max_by(F.struct("node", "size", "group"), F.struct("common", "node")).alias("other"),
-                                                 F.min("group").alias("_least"), F.max("group").alias("_most"))
-                     .where("_least < _most").select("gram", "other"))
+            other = grouped.groupBy("gram").agg(F.max_by(as_other, F.struct("common", "node")).alias("other"))
             rows = grouped.join(other, "gram")
         else:
-            rows = grouped.join(grouped.select("gram", F.struct("node", "size", "group").alias("other")), "gram").where(first_is_node)
-        pairs = cut_lineage(possible(products(rows), percent))
+            rows = grouped.join(grouped.select("gram", as_other.alias("other")), "gram").where(first_is_node)
+        pairs = cut_lineage(perhaps_linked(cut_lineage(possible(products(rows), percent)), signed, percent))
         nodes = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         if nodes.take(1):
             texts = cut_lineage(texts_of(nodes, signed, docs, width))
-            groups = components(linked(pairs, texts, width, percent).union(groups))
+            links = linked(pairs, texts, width, percent)
+            groups = components(links if groups is None else links.union(groups))
+    if groups is None:
+        groups = spark.createDataFrame([], "node long, component long")
 
     members = (signed.where("size > 0").join(groups, "node", "left")
                .select("_id", "size", F.coalesce("component", "node").alias("_group")))
-    least = members.groupBy("_group").agg(F.min("_id").alias("component_id"))
-    return (members.join(least, "_group").select(F.col("_id").alias(key), F.col("size").alias("n_shingles"), "component_id")
+    # Only groups of several rows are joined back, so that a large one is not gathered in a task.
+    least = materialize(members.groupBy("_group").agg(F.min("_id").alias("component_id"), F.count("*").alias("n"))
+                        .where("n > 1").drop("n"), spark, "group_keys")
+    return (members.join(broadcast_if_small(least), "_group", "left")
+            .select(F.col("_id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"))
             .union(signed.where("size = 0").select("_id", "size", "_id")))

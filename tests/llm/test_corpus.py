@@ -163,6 +163,17 @@ def test_quality_measures_equal_brute_force(spark):
     assert (counts["few_words"].n_failed, counts["few_words"].n_only_this, counts["repeated_phrases"].n_only_this) == (2, 1, 0)
 
 
+def test_parity_bitmaps_never_differ_in_more_places_than_the_sets():
+    rng = np.random.default_rng(9)
+    for size in (1, 5, 63, 64, 65, 700):
+        grams = rng.integers(0, 2**63, 2 * size).astype(np.uint64)
+        for keep in range(0, size, max(1, size // 7)):
+            x, y = grams[:size], grams[keep:keep + rng.integers(1, size + 1)]
+            apart = len(np.setxor1d(x, y))
+            assert jaccard.differing(jaccard.parity_bits(x), jaccard.parity_bits(y)) <= apart
+    assert jaccard.differing(jaccard.parity_bits(grams[:700]), jaccard.parity_bits(grams[700:])) > 300
+
+
 def test_near_duplicates_equal_brute_force(docs):
     sets, parent = {}, {}
     for r in docs.collect():
@@ -182,6 +193,23 @@ def test_near_duplicates_equal_brute_force(docs):
     assert found == {i: (len(s), parent[i]) for i, s in sets.items()}
 
 
+def test_edited_copies_of_long_texts_equal_brute_force(spark):
+    rng, rows = random.Random(10), []
+    for text in random_texts(3, 400, 11):
+        words = text.split()
+        for _ in range(60):  # from hardly edited to quite different
+            rows.append(" ".join(w if rng.random() > len(rows) % 20 / 150 else "new" + str(rng.randint(0, 99)) for w in words))
+    sets = [set(shingle_sets([text])[0].tolist()) for text in rows]
+    table = spark.createDataFrame(list(enumerate(rows)), "node long, gram string").repartition(6)  # names that the join uses too
+    found = {r.node: r.component_id for r in jaccard.near_duplicates(table, text="gram", key="node").collect()}
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if a < b and 100 * len(x & y) >= 75 * len(x | y)]
+    root = list(range(len(rows)))
+    for _ in rows:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    assert len(set(root)) > 5 and found == dict(enumerate(root))
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     same, other, third = "a b c d e f g", "h i j k l m n", "o p q r s t u"
     rows = [(1, same), (1, same), (2, same), (2, third), (None, other), (None, other), (None, None), (None, None)]
