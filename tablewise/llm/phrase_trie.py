@@ -11,7 +11,7 @@ import pandas as pd
 # Entries of a container before it bursts, and the containers it bursts into.
 BURST, CHILDREN = 65_536, 16
 # Entries of the whole trie before subtrees are spilled; each takes some 150 bytes.
-MOST_ENTRIES = 1_000_000
+MOST_ENTRIES = 500_000
 
 
 class PhraseTrie:
