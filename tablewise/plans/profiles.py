@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import cleaning, profiling
 from tablewise.plans.records import UNIT_SHARE, UNIT_WORDS, cleaned_records, raw_records, unit_columns
-from tablewise.session import work_path
+from tablewise.session import fresh_path
 
 CATEGORICAL = ("player_position", "injury", "season")
 TOP_VALUE_COLUMNS = ("club_id", "injury")
@@ -109,7 +109,7 @@ def eda_report(spark: SparkSession, data_dir: str, output: str | None = None) ->
     missing-value matrix under ``output``; returns the quality report.  The cleaned
     table is written once first so every view reads it instead of re-cleaning.
     """
-    output = output or work_path(spark, "eda_report")
+    output = output or fresh_path(spark, "eda_report")
     cleaned_path = f"{output}/cleaned"
     cleaned_records(spark, data_dir).write.mode("overwrite").parquet(cleaned_path)
     cleaned = spark.read.parquet(cleaned_path)
