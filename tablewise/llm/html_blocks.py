@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
 
 TAG = re.compile(
@@ -18,16 +19,20 @@ INLINE = frozenset(
 # Their content is not text of the page.
 RAW = frozenset("script style template noscript iframe object svg math canvas audio video title textarea xmp".split())
 # Never part of an article, unless they are wrapped around one that is marked.
-APART = frozenset("nav aside footer button select dialog menu head".split())
+APART = frozenset("nav aside footer button select dialog menu head label legend datalist".split())
 # An article inside these is a teaser or a comment, not the page's own.
-OTHERS = frozenset("nav aside footer comments comment-list disqus_thread related".split())
-# Whole class names and roles; what is called otherwise is judged by how its texts recur on the site.
-APART_NAMES = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo cookie cookies cookie-banner cookie-notice consent popup modal "
-    "newsletter subscribe sidebar menu navbar navigation nav breadcrumb breadcrumbs footer site-footer comments comment-list disqus "
-    "respond share sharing related login search complementary contentinfo".split())
-# An id also names the target of a link, such as a heading, so few of them tell what an element is.
-APART_IDS = frozenset("comments disqus_thread respond sidebar navbar footer".split())
+OTHERS = frozenset("nav aside footer disqus_thread related".split())
+# A class, role or id is judged as a whole: one of these words, with nothing but words for a box
+# around it ("ad-banner", but not "has-sidebar").  Other names are judged by how their texts recur.
+COMMENTS = frozenset("comment comments commentlist disqus respond replies".split())
+ASIDES = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent popup modal newsletter subscribe sidebar "
+    "menu navbar navigation nav breadcrumb breadcrumbs footer share sharing related login search complementary contentinfo".split())
+BOXES = frozenset(
+    "area banner bar block body bottom box container form inner item left list notice panel reader right section site slot thread "
+    "top unit user widget wrap wrapper".split())
+# An id also names the target of a link, such as a section, so these words do not count there alone.
+TOPICS = frozenset("search related menu share sharing navigation login cookies sponsor subscribe consent".split())
 HEADER_NAMES = frozenset("header masthead topbar site-header".split())
 MAIN_NAMES = frozenset("main articlebody".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -35,6 +40,9 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}, "thead": {"tr", "td", "th"}, "tbody": {"tr", "td", "th", "thead"}}
 SCOPES = frozenset("ul ol dl table".split())
+FORM_END = re.compile(r"</?form\b", re.I)
+# A form with one of these is wrapped around the page; others only ask for something.
+PAGE_PARTS = re.compile(r"<(?:article|main|h1|p)\b", re.I)
 
 
 def names_of(attributes: str) -> tuple[list[str], set[str], set[str]]:
@@ -47,6 +55,20 @@ def names_of(attributes: str) -> tuple[list[str], set[str], set[str]]:
     return found, kinds, ids
 
 
+@lru_cache(maxsize=4096)
+def subject_of(name: str) -> str:
+    """What a class, role or id says its element is, of ``COMMENTS`` and ``ASIDES``; else empty."""
+    words = [w for w in re.split(r"[-_\d]+", name) if w]
+    subjects = [w for w in words if w in COMMENTS or w in ASIDES]
+    return subjects[0] if subjects and all(w in BOXES or w in subjects for w in words) else ""
+
+
+def wraps_page(page: str, at: int) -> bool:
+    """Whether the form whose content starts at ``at`` holds the page's text."""
+    end = FORM_END.search(page, at)
+    return bool(PAGE_PARTS.search(page, at, end.start() if end else len(page)))
+
+
 def blocks_of(page: str) -> list[tuple[str, int, str]]:
     """Style path, length of the path of the article around it (0: none), and text of every block.
 
@@ -94,7 +116,8 @@ def blocks_of(page: str) -> list[tuple[str, int, str]]:
             continue
         named, kinds, ids = names_of(attributes) if attributes else ([], set(), set())
         if name in INLINE:
-            if not kinds.isdisjoint(APART_NAMES):
+            # Highlighted program code has comments of its own.
+            if any(subject_of(kind) in ASIDES for kind in kinds):
                 stack.append((name, stack[-1][1], main, True, others))
             continue
         end_block()
@@ -112,11 +135,14 @@ def blocks_of(page: str) -> list[tuple[str, int, str]]:
             named, kinds, ids = [], set(), set()
         style = re.sub(r"\d+", "", ".".join(named[:2]))
         path = f"{path}/{name}{'.' if style else ''}{style}"
-        if name == "main" or not others and (name == "article" or not MAIN_NAMES.isdisjoint(kinds | ids)):
+        subjects = {subject_of(kind) for kind in kinds} | {subject_of(i) for i in ids if i not in TOPICS}
+        comment = not subjects.isdisjoint(COMMENTS)
+        if name == "main" or not (others or comment) and (name == "article" or not MAIN_NAMES.isdisjoint(kinds | ids)):
             main, apart, others = len(path), False, False
         elif name not in HEADINGS:
-            others = others or not OTHERS.isdisjoint({name} | kinds | ids)
-            apart = (apart or name in APART or not kinds.isdisjoint(APART_NAMES) or not ids.isdisjoint(APART_IDS)
+            others = others or comment or not OTHERS.isdisjoint({name} | kinds | ids)
+            apart = (apart or name in APART or any(subjects)
+                     or name == "form" and (main > 0 or not wraps_page(page, at))
                      or not main and (name == "header" or not (kinds | ids).isdisjoint(HEADER_NAMES)))
         stack.append((name, path, main, apart, others))
     end_block()

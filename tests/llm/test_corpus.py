@@ -264,8 +264,17 @@ def test_main_text_without_site_furniture(spark):
     ('<div class="sidebar"><article><p>Story</article>More</div>', "Story"),
     ('<article><h2 id="search-algorithm">Search</h2><section id="social-history">Past</section></article>', "Search Past"),
     ('<article><p>Story</article><aside><article>Teaser</article></aside><div class="comments"><article>Reply</article></div>', "Story"),
+    ('<form id="aspnetForm"><label>Find</label><input><article><p>Story</article></form>', "Story"),
+    ('<div><p>Story</div><form action="/join"><label>Mail</label><div>Never miss a post</div><input></form>', "Story"),
+    ('<article><p>Story</p><form><p>Rate it</p><label>Stars</label></form><p>End</article>', "Story End"),
+    ('<article><pre>x = 1 <span class="comment"># one</span></pre></article>', "x = 1 # one"),
+    ('<article class="has-comments"><div class="no-sidebar">Story</div></article>', "Story"),
+    ('<article><p>Story</article><article class="comment-body"><p>Reply</article>', "Story"),
+    *[(f"<article><p>Story</p><div {name}><p>Other</p></div><p>End</p></article>", "Story End") for name in (
+        'class="comment"', 'class="commentlist"', 'class="comments-area"', 'class="user-comments"', 'class="ad-banner"',
+        'id="cookie-bar"', 'id="comments"', 'class="ad_slot_3"')],
 ])
-def test_articles_in_wrappers_stay(page, text):
+def test_articles_stay_without_what_is_not_theirs(page, text):
     assert main_text.article(page, set()) == text
 
 
