@@ -22,8 +22,12 @@ from pyspark.sql.window import Window
 
 from tablewise.session import cut_lineage
 
-QUERY_ROWS = 512
+QUERY_ROWS = 2048
 VECTOR_ROWS = 4096
+# Vector blocks that meet the same copy of a query block.
+BLOCKS_TOGETHER = 4
+# Queries whose bounds are held at a time.
+QUERIES_AT_ONCE = 512
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
@@ -32,6 +36,28 @@ def quantized(vector: Column, scale: int = 256) -> Column:
     return F.when(usable & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
+def smallest_form(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest type that holds them all."""
+    low, high = values.min(initial=0), values.max(initial=0)
+    return values.astype(next(t for t in ("<i1", "<i2", "<i4", "<i8") if np.iinfo(t).min <= low and high <= np.iinfo(t).max))
+
+
+def unpacked(values: bytes, rows: int, length: int) -> np.ndarray:
+    """Vectors as they were given to ``smallest_form``."""
+    return np.frombuffer(values, f"<i{len(values) // (rows * length)}").reshape(rows, length).astype(float)
+
+
+def numbered(blocks: DataFrame) -> DataFrame:
+    """Adds ``block``, from 1 without gaps.  Only the number of rows of each partition is gathered."""
+    placed = cut_lineage(blocks.withColumn("_part", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()))
+    counts = placed.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (placed.join(F.broadcast(starts), "_part")  # one row for each partition
+            .withColumn("block", (F.col("_at") - F.col("_first") + F.col("_before") + 1).cast("int"))
+            .drop("_part", "_at", "_first", "_before"))
+
+
 def packed(rows: DataFrame, limit: int) -> DataFrame:
     """Rows of ``id`` and ``vector`` as numbered blocks of up to ``limit`` vectors of one length."""
 
@@ -45,9 +71,9 @@ def packed(rows: DataFrame, limit: int) -> DataFrame:
                     yield pd.DataFrame({
                         "length": [length], "known": [known.tobytes()],
                         "ids": [np.where(known, ids, 0).astype("<i8").tobytes()],
-                        "values": [np.stack(part["vector"].to_numpy()).astype("<i8").tobytes()]})
+                        "values": [smallest_form(np.stack(part["vector"].to_numpy())).tobytes()]})
 
-    return cut_lineage(rows.mapInPandas(pack, "length int, known binary, ids binary, values binary"))
+    return rows.mapInPandas(pack, "length int, known binary, ids binary, values binary")
 
 
 def best_in_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -87,26 +113,33 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     id is not its own result.  Ties go to the smaller id, null last.  A repeated query row is
     answered once for each copy.  Scores are exact below 2**53.
     """
-    asked = packed(queries.where("vector is not null"), QUERY_ROWS)
-    asked = cut_lineage(asked.withColumn("block", F.row_number().over(Window.orderBy("length", "ids", "values"))))
-    blocks = asked.count()
-    work = (packed(vectors.where("vector is not null"), VECTOR_ROWS)
-            .withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks))) if blocks else F.lit(0))
-            .join(asked.select("block", "length", F.col("ids").alias("q_ids"), F.col("values").alias("q_values")),
-                  ["block", "length"]))
+    asked = numbered(packed(queries.where("vector is not null"), QUERY_ROWS))
+    pool = cut_lineage(packed(vectors.where("vector is not null"), VECTOR_ROWS))
+    # A grid of query blocks and groups of vector blocks, so that no task reads a whole side.
+    blocks, groups = asked.count(), -(-pool.count() // BLOCKS_TOGETHER)
+
+    def every(first: int, last: int) -> Column:
+        return F.explode(F.sequence(F.lit(first), F.lit(last))) if last >= first else F.lit(0)
+
+    work = (pool.withColumn("group", F.pmod(F.xxhash64("ids", "values"), F.lit(max(groups, 1))).cast("int"))
+            .withColumn("block", every(1, blocks))
+            .join(asked.select("block", "length", F.col("ids").alias("q_ids"), F.col("values").alias("q_values"))
+                  .withColumn("group", every(0, groups - 1)), ["block", "group", "length"]))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 ids, q_ids = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.q_ids, "<i8")
                 known = np.frombuffer(row.known, bool)
-                values = np.frombuffer(row.values, "<i8").reshape(len(ids), -1).astype(float)
-                asked = np.frombuffer(row.q_values, "<i8").reshape(len(q_ids), -1).astype(float)
+                values = unpacked(row.values, len(ids), row.length)
+                asked = unpacked(row.q_values, len(q_ids), row.length)
                 found = []
-                for q, at, scores in best_in_block(asked, values, (q_ids[:, None] == ids) & known, k):
-                    best = np.lexsort((ids[at], ~known[at], -scores))[:k]
-                    found += [(row.block, q, q_ids[q], ids[i] if known[i] else None, s)
-                              for i, s in zip(at[best], scores[best], strict=True)]
+                for start in range(0, len(q_ids), QUERIES_AT_ONCE):
+                    some = slice(start, start + QUERIES_AT_ONCE)
+                    for q, at, scores in best_in_block(asked[some], values, (q_ids[some, None] == ids) & known, k):
+                        best = np.lexsort((ids[at], ~known[at], -scores))[:k]
+                        found += [(row.block, start + q, q_ids[start + q], ids[i] if known[i] else None, s)
+                                  for i, s in zip(at[best], scores[best], strict=True)]
                 yield pd.DataFrame(found, columns=["block", "row", "query_id", "vec_id", "score"]).astype(
                     {"vec_id": "Int64", "score": "int64"})
 
