@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablewise.session import cut_lineage
+from tablewise.session import broadcast_if_small, cut_lineage
 
 WORDS = r"[^\x20\x09-\x0D]+"
 # A source's rows fall into this many ranges of their random order; only one is ranked row by row.
@@ -72,7 +72,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
                           .select("_source", "source_size", "target", "whole", "part", "cut.reach", "cut.before"))
 
     # Within it, the last row that brings the sum nearer to the target.
-    ranked = (rows.join(sources.withColumnRenamed("reach", "_reach"),
+    ranked = (rows.join(broadcast_if_small(sources.withColumnRenamed("reach", "_reach")),
                         F.col("source").eqNullSafe(F.col("_source")) & (F.col("reach") == F.col("_reach")))
               .groupBy("source", "order").agg(F.sum("size").alias("size"), F.first("part").alias("part"),
                                               F.first("before").alias("before")))
@@ -86,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
     kept = [c for c in docs.columns if c not in added]
     row = docs.select(F.struct(*kept).alias("_row"), count_words(F.col(text)).alias("size"),
                       order.alias("_o"), reach.alias("_r"))
-    return (row.join(plan, F.col(f"_row.{source}").eqNullSafe(F.col("_source")))
+    return (row.join(broadcast_if_small(plan), F.col(f"_row.{source}").eqNullSafe(F.col("_source")))
             .withColumn("copies", F.col("whole") + extra.cast("long"))
             .withColumn("taken", F.col("copies") * F.col("size"))
             .select("_row.*", *added))
