@@ -69,10 +69,11 @@ def chains(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(before, counts) + step // CHAIN, step % CHAIN
 
 
-def forward_backward(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(scores: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities of each label, and the weight of what follows each step.
 
-    ``scores``: steps x labels x chains, exponentiated; steps past a chain's end hold ones.
+    ``scores``: steps x labels x chains, exponentiated; ``lengths``: steps of each chain.  Steps past a
+    chain's end hold ones and have no say in those before.
     """
     ahead, behind = np.empty_like(scores), np.ones_like(scores)
     ahead[0] = scores[0]
@@ -81,7 +82,7 @@ def forward_backward(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray,
         ahead[t] = state / state.sum(axis=0)
     for t in range(len(scores) - 2, -1, -1):
         state = moves @ (behind[t + 1] * scores[t + 1])
-        behind[t] = state / state.sum(axis=0)
+        behind[t] = np.where(t + 1 < lengths, state / state.sum(axis=0), 1)
     found = ahead * behind
     return found / found.sum(axis=1, keepdims=True), behind
 
@@ -109,7 +110,7 @@ class LanguageModel:
         chain, step = chains(counts)
         grid = np.ones((CHAIN, len(self.languages), chain[-1] + 1), np.float32)
         grid[step, :, chain] = self.scores(features).T
-        return forward_backward(grid, np.exp(self.moves).astype(np.float32))[0][step, :, chain].T, counts
+        return forward_backward(grid, np.exp(self.moves).astype(np.float32), np.bincount(chain))[0][step, :, chain].T, counts
 
     def identify(self, texts: list[str]) -> list[tuple[str, float]]:
         """Language of most words (by probability) and its share of them."""
@@ -154,7 +155,7 @@ def fit(texts: list[str], languages: list[str], rounds: int = 150, seed: int = 5
         grid = np.ones((CHAIN, k, len(spliced)))
         grid[step, :, chain] = model.scores(features).T
         change = np.exp(moves)
-        found, behind = forward_backward(grid, change)
+        found, behind = forward_backward(grid, change, np.bincount(chain))
         # Observed minus expected labels, for every feature of a word.
         error = (np.eye(k)[right] - found[step, :, chain]).T
         lengths = np.diff(first, append=len(by_byte))

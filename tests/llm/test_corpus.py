@@ -1,5 +1,6 @@
 """Corpus operators against brute force, other libraries and laws.  All texts are made up."""
 
+import itertools
 import os
 import random
 import re
@@ -148,6 +149,20 @@ def test_top_k_equals_brute_force(spark):
     assert len(found) == 30
 
 
+def test_top_k_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "QUERY_ROWS", 7)
+    monkeypatch.setattr(topk, "VECTOR_ROWS", 20)
+    monkeypatch.setattr(topk, "QUERIES_AT_ONCE", 3)
+    vectors = np.random.default_rng(4).integers(-200, 70_000, (400, 5))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<long>").repartition(6)
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.top_k(table.where("id % 10 = 0"), table, 3).collect()}
+    for q in range(0, 400, 10):
+        scores = vectors @ vectors[q]
+        order = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:3]
+        assert [found[q, k + 1] for k in range(3)] == [(i, scores[i]) for i in order]
+    assert len(found) == 120
+
+
 def test_quality_measures_equal_brute_force(spark):
     texts = [*random_texts(60, 300, 4), "a b c a b c a b c", "x\nx\n \n\ny", "#1 & <b>", "", None, "one", "a b", "   \x0b"]
     rows = {r.i: r for r in quality.ledger(spark.createDataFrame(list(enumerate(texts)), "i int, text string")).collect()}
@@ -248,6 +263,20 @@ def test_language_of_words_and_texts():
     assert found.argmax(axis=0 if len(found) == 2 else 1).tolist() == [0] * 4 + [1] * 4
 
 
+@pytest.mark.parametrize("words", range(1, 7))
+def test_word_probabilities_equal_full_enumeration(words):
+    rng = np.random.default_rng(words)
+    moves = np.exp(rng.normal(size=(3, 3)))
+    scores = np.ones((8, 3, 2))
+    scores[:words, :, 0], scores[:, :, 1] = rng.random((words, 3)), rng.random((8, 3))
+    found, _ = language.forward_backward(scores, moves, np.array([words, 8]))
+    expected = np.zeros((words, 3))
+    for labels in itertools.product(range(3), repeat=words):
+        weight = np.prod([scores[t, k, 0] for t, k in enumerate(labels)]) * np.prod([moves[a, b] for a, b in itertools.pairwise(labels)])
+        expected[range(words), labels] += weight
+    assert np.allclose(found[:words, :, 0], expected / expected.sum(axis=1, keepdims=True))
+
+
 def test_main_text_without_site_furniture(spark):
     page = ('<html><head><title>t</title><script>a="<p>"</script></head><body class="has-sidebar"><header>Top</header><nav>Menu</nav>'
             '<div class="box">Join our club today</div><div class="story"><p>Story {0} &amp; <b>bo</b>ld<br>line {0}{0}'
