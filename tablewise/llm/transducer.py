@@ -8,8 +8,11 @@ adds (negative when a longer token replaces several).  States are compiled when
 reaches them.
 
 A batch of texts is one stream of symbols, cut into chunks of equal length that advance
-together from a guessed entry state.  Chunks that were entered in another state than their
-predecessor left are run again, up to where the entry state no longer matters, until all agree.
+together.  Each has a map from the state it is entered in to the state it leaves.  Where a word ends
+in a chunk, the map is constant.  Only very long words have chunks without an end; their maps are
+taken over the states that the symbols before the chunk can lead to, and a parallel prefix scan
+composes them into the entry state of every chunk.  Should a state be missing from a map, the chunks
+behind it are run again until each is entered as its predecessor was left.
 """
 
 from __future__ import annotations
@@ -57,6 +60,7 @@ class CountingTransducer:
         self.parts = {a + b: (a, b, r) for (a, b), r in reversed(self.rank.items())}
         self.tokens = set(model["vocab"])
         self.starts = {t[:i] for t in self.tokens for i in range(1, len(t)) if not WORD_END.startswith(t[i:])}
+        self.longest = max(map(len, self.tokens))
         self.bytes = byte_symbols()
         self.classes = character_classes()
         self.max_states = max_states
@@ -197,11 +201,10 @@ class CountingTransducer:
         word_end = np.array([s >= 256 for s in self.symbols])
         added = np.empty((steps, chunks), np.int8)
         entry, leaves = np.zeros(chunks, np.int32), np.zeros(chunks, np.int32)
-        todo = np.arange(chunks)
+        todo, first = np.arange(chunks), True
         while len(todo):
             # After a word's end a chunk goes on as it did before, whatever state it was entered in.
             state, active = entry[todo], todo
-            first = len(todo) == chunks
             for t in range(steps):
                 column = lanes[t, active]
                 cells = self._advance(state, column)
@@ -215,8 +218,51 @@ class CountingTransducer:
             leaves[active] = state
             todo = 1 + np.flatnonzero(leaves[:-1] != entry[1:])
             entry[todo] = leaves[todo - 1]
+            if first:
+                endless = np.flatnonzero(~word_end[lanes].any(axis=0))
+                if (np.diff(endless) == 1).any():
+                    self._compose(padded, steps, endless, entry)
+                    todo = np.flatnonzero(entry)
+                first = False
         return added.T.reshape(-1)[:len(columns)]
 
+    def _compose(self, columns: np.ndarray, steps: int, chunks: np.ndarray, entry: np.ndarray) -> None:
+        """Sets the entry states of chunks in which no word ends, given those that follow another chunk."""
+        starts, n = chunks * steps, len(chunks)
+        follows = np.diff(chunks, prepend=-2) == 1
+        # States that a chunk may be entered in: those reached from a token that starts shortly before.
+        # What lies further back than the longest token no longer shows in a state.
+        lanes = np.empty(0, np.int64)  # place of the chunk and state, in one number
+        for back in range(2 * self.longest, 0, -1):
+            at = starts - back
+            new = np.flatnonzero(follows & ((at >= 0) & (back > self.longest) | (at == 0)))
+            lanes = np.concatenate([lanes, new << 32])
+            if back % 8 == 0:
+                lanes = np.unique(lanes)
+            place = lanes >> 32
+            lanes = place << 32 | self._advance(lanes & 0xFFFFFFFF, columns[at[place]]) >> 8
+        known = np.flatnonzero(~follows) << 32 | entry[chunks[~follows]]
+        lanes = np.unique(np.concatenate([lanes, known]))
+        place, state = lanes >> 32, lanes & 0xFFFFFFFF
+        for t in range(steps):
+            state = self._advance(state, columns[starts[place] + t]) >> 8
+        # The maps lead from places in one chunk's list of states to places in the next one's.
+        begins = np.searchsorted(place, np.arange(n + 1))
+        left = (place + 1) << 32 | state
+        found = np.searchsorted(lanes, left)
+        met = lanes[np.minimum(found, len(lanes) - 1)] == left
+        maps = np.full((n, np.diff(begins).max()), -1)
+        maps[place, np.arange(len(lanes)) - begins[place]] = np.where(met, found - begins[place + 1], -1)
+        maps[~follows] = maps[~follows, :1]
+        reach = 1
+        while reach < n:
+            before = maps[:-reach]
+            maps[reach:] = np.where(before < 0, -1, np.take_along_axis(maps[reach:], np.maximum(before, 0), axis=1))
+            reach *= 2
+        behind = np.flatnonzero(follows)
+        behind = behind[maps[behind - 1, 0] >= 0]
+        entry[chunks[behind]] = lanes[begins[behind] + maps[behind - 1, 0]] & 0xFFFFFFFF
+
 
 def normal_form(text: str) -> str:
     """Canonical composition, then each character in lower case by itself."""

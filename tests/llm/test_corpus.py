@@ -45,6 +45,16 @@ def test_token_counts_equal_the_library():
     assert CountingTransducer(path, max_states=50).count(texts).tolist() == expected
 
 
+@pytest.mark.parametrize("text", ["a" * 50_001, "so " + "=" * 30_000 + " on", "abcde" * 9_000, "".join(random.Random(4).choices("aeinorst", k=20_000)),
+                                  ("th" * 3_000 + " end. " + "z" * 4_000 + "\n" + "it is " * 900) * 2, "漢字仮名" * 4_000])
+def test_chunk_maps_of_very_long_words_compose(text):
+    path = tokenizer_path("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    assert token_counts.transducer(path).count(["one", text, "two"]).tolist() == [
+        len(library.encode(t, add_special_tokens=False).ids) for t in ("one", text, "two")]
+
+
 @pytest.mark.parametrize("bits, remembered", [(10, 10**6), (3, 500)])
 def test_chunked_encoding_equals_the_library(bits, remembered):
     path = tokenizer_path("byte_bpe_50k.json")
