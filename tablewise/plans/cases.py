@@ -13,7 +13,7 @@ from tablewise.operators.dictionary import match_injuries
 from tablewise.operators.profiling import exact_quantiles
 from tablewise.plans.records import (CASE_KEY, UNIT_WORDS, check_cleaned, cleaned_records,
                                      current_cases, raw_records, unit_columns)
-from tablewise.session import broadcast_if_small, fresh_path
+from tablewise.session import broadcast_if_small, cut_lineage, fresh_path
 from tablewise.sources.tables import (APPEARANCES, CLUBS, INJURY_TYPES, PLAYERS, RECORD_UPDATES,
                                       read_table)
 
@@ -21,6 +21,8 @@ BROWSE_PAGE = 20
 REINJURY_WINDOW_DAYS = 60
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
+# Published cases share season, age band and position with cases of at least so many players.
+LEAST_PLAYERS = 5
 # Default filter of the raw-data explorer page: the club holding the most cases.
 BROWSE_CLUB = 418
 
@@ -454,3 +456,35 @@ def reinjury_rate_by_type(spark: SparkSession, data_dir: str, window_days: int =
     grouped = at_risk.groupBy("injury_type_id", "injury_name").agg(
         F.count(F.lit(1)).alias("n_at_risk"), F.count("_followed").alias("n_followed"))
     return grouped.withColumn("reinjury_rate", F.col("n_followed") / F.col("n_at_risk"))
+
+
+def publish_anonymous_cases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the cases for research without letting season, age and position single out a player.
+
+    Where few players share all three, the position is withheld; where even then too few
+    share the rest, the cases are left out.
+    """
+    output = output or fresh_path(spark, "anonymous_cases")
+    cases = current_cases(spark, data_dir, columns=("player_id", "season", "player_age", "player_position", "injury", "days"))
+    cases = match_injuries(cases.where(F.col("player_id").isNotNull() & F.col("season").isNotNull()),
+                           _types(spark, data_dir), "injury", ["injury_name"])
+    traits = ["season", "age_band", "position"]
+    cases = cut_lineage(cases.select("player_id", normalize_season(F.col("season")).alias("season"),
+                                     _age_band(F.col("player_age")).alias("age_band"), _position().alias("position"),
+                                     "injury_name", "days"))
+    players = cases.select(*traits, "player_id").distinct()
+    common = (players.where(F.col("position").isNotNull()).groupBy(*traits).count().where(F.col("count") >= LEAST_PLAYERS)
+              .select(*traits, F.col("position").alias("shown")))
+    common = broadcast_if_small(cut_lineage(common))
+    shown = players.join(common, traits, "left")
+    groups = (shown.select("season", "age_band", "shown", "player_id").distinct().groupBy("season", "age_band", "shown").count()
+              .where(F.col("count") >= LEAST_PLAYERS)
+              .select("season", "age_band", F.col("shown").alias("_shown")))
+    safe = broadcast_if_small(cut_lineage(groups))
+    kept = cases.join(common, traits, "left").join(
+        safe, (cases["season"] == safe["season"]) & (cases["age_band"] == safe["age_band"])
+        & F.col("shown").eqNullSafe(F.col("_shown")), "left_semi")
+    # In an order of their own, as that of the export could tell whose cases they are.
+    published = kept.select("season", "age_band", F.col("shown").alias("position"), "injury_name", "days")
+    published.sort(*published.columns).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)

@@ -513,6 +513,50 @@ REFERENCE_SQL: dict[str, str] = {
 }
 
 
+INJURIES_BY_REST_DAYS_SQL = (
+    f"WITH {CLEANED}, {CURRENT}, hurt AS (SELECT club_id, {_date('injured_from')} AS day FROM current), "
+    "days AS (SELECT DISTINCT club_id, match_date AS day FROM (SELECT home_club_id AS club_id, match_date FROM fixtures "
+    "UNION ALL SELECT away_club_id, match_date FROM fixtures) WHERE club_id IS NOT NULL "
+    "AND match_date <= (SELECT max(day) FROM hurt)), "
+    "rested AS (SELECT *, day - lag(day) OVER (PARTITION BY club_id ORDER BY day) AS rest_days FROM days), "
+    "n AS (SELECT r.club_id, r.day, any_value(rest_days) AS rest_days, count(h.day) AS n FROM rested r "
+    "LEFT JOIN hurt h ON h.club_id = r.club_id AND h.day = r.day WHERE rest_days IS NOT NULL GROUP BY ALL) "
+    "SELECT rest_days, count(*) AS n_match_days, sum(n) AS n_injuries, sum(n) / count(*) AS injuries_per_match_day "
+    "FROM n GROUP BY rest_days")
+
+# Every case against every earlier case and appearance of its player.
+BUILD_CASE_FEATURES_SQL = (
+    f"WITH {CLEANED}, {CURRENT}, c AS (SELECT case_id, player_id, {_date('injured_from')} AS d, {_date('injured_until')} AS u "
+    "FROM current WHERE player_id IS NOT NULL AND d IS NOT NULL), "
+    "i AS (SELECT c.case_id, count(*) AS n FROM c JOIN c e ON e.player_id = c.player_id AND e.d BETWEEN c.d - 365 AND c.d - 1 "
+    "GROUP BY 1), past AS (SELECT c.case_id, c.d AS eve, e.d, e.u FROM c JOIN c e ON e.player_id = c.player_id AND e.u < c.d "
+    "AND e.u >= e.d), s AS (SELECT case_id, any_value(eve) - max(u) AS n FROM past GROUP BY 1), "
+    "o AS (SELECT case_id, count(DISTINCT x) AS n FROM (SELECT case_id, unnest(generate_series("
+    "CAST(greatest(d, eve - 365) AS TIMESTAMP), CAST(u AS TIMESTAMP), INTERVAL 1 DAY)) AS x FROM past WHERE u >= eve - 365) GROUP BY 1), "
+    "m AS (SELECT c.case_id, sum(minutes) FILTER (match_date >= c.d - 28) AS m28, sum(minutes) AS m365 FROM c JOIN appearances a "
+    "ON a.player_id = c.player_id AND a.match_date BETWEEN c.d - 365 AND c.d - 1 WHERE minutes BETWEEN 1 AND 120 GROUP BY 1) "
+    "SELECT c.case_id, player_id, d AS injured_from, coalesce(i.n, 0) AS n_injuries_365, coalesce(o.n, 0) AS days_out_365, "
+    "s.n AS days_since_out, coalesce(m28, 0) AS minutes_28, coalesce(m365, 0) AS minutes_365 "
+    "FROM c LEFT JOIN i USING (case_id) LEFT JOIN o USING (case_id) LEFT JOIN s USING (case_id) LEFT JOIN m USING (case_id)")
+
+PUBLISH_ANONYMOUS_CASES_SQL = (
+    f"{BASE}, c AS (SELECT player_id, {_season('season')} AS season, CASE WHEN player_age IS NULL THEN 'unknown' "
+    "WHEN player_age < 21 THEN 'under 21' WHEN player_age < 25 THEN '21-24' WHEN player_age < 29 THEN '25-28' "
+    f"WHEN player_age < 33 THEN '29-32' ELSE '33+' END AS age_band, {_norm('player_position')} AS position, injury_name, days "
+    "FROM matched WHERE player_id IS NOT NULL AND season IS NOT NULL), "
+    "w AS (SELECT * REPLACE (CASE WHEN (SELECT count(DISTINCT player_id) FROM c o WHERE o.season = c.season "
+    "AND o.age_band = c.age_band AND o.position = c.position) >= 5 THEN position END AS position) FROM c), "
+    "g AS (SELECT season, age_band, position FROM w GROUP BY ALL HAVING count(DISTINCT player_id) >= 5) "
+    "SELECT w.season, w.age_band, w.position, injury_name, days FROM w JOIN g ON w.season = g.season "
+    "AND w.age_band = g.age_band AND w.position IS NOT DISTINCT FROM g.position")
+
+REFERENCE_SQL |= {
+    "injuries_by_rest_days": INJURIES_BY_REST_DAYS_SQL,
+    "build_case_features": BUILD_CASE_FEATURES_SQL,
+    "publish_anonymous_cases": PUBLISH_ANONYMOUS_CASES_SQL,
+}
+
+
 # CSV drops: one field is quoted (with "" inside) or unquoted without quotes or commas.
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 _WELL_QUOTED = f"^{_FIELD}(?:,{_FIELD})*$"

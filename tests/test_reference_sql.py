@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablewise.plans import availability, cases, drops, profiles, records
+from tablewise.plans import availability, cases, drops, exposure, profiles, records
 from tablewise.plans.reference_sql import REFERENCE_SQL, TIE_ORDER
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 
@@ -25,9 +25,10 @@ JOBS = {
                                        "preview", "browse", "apply_record_updates",
                                        "unavailable_players_by_date", "reinjury_within_days",
                                        "days_lost_by_league", "load_latency_by_source",
-                                       "reinjury_rate_by_type", "build_case_history")},
+                                       "reinjury_rate_by_type", "build_case_history", "publish_anonymous_cases")},
     **{n: getattr(availability, n) for n in ("return_to_play_curve", "squad_availability_share",
                                               "games_missed_consistency")},
+    **{n: getattr(exposure, n) for n in ("injuries_by_rest_days", "build_case_features")},
     **{n: getattr(drops, n) for n in ("header_variants", "csv_quarantine_report", "merge_csv_drops")},
 }
 
@@ -54,6 +55,9 @@ ODD_JOBS = {
     "return_to_play_curve": ("injury", "injured_from", "injured_until"),
     "squad_availability_share": ("player_id", "injured_from", "injured_until"),
     "games_missed_consistency": ("club_id", "injured_from", "injured_until", "games_missed"),
+    "injuries_by_rest_days": ("club_id", "injured_from"),
+    "build_case_features": ("player_id", "injured_from", "injured_until"),
+    "publish_anonymous_cases": ("player_id", "season", "player_age", "player_position", "injury"),
     "unavailable_players_by_date": ("player_id", "club_id", "injured_from", "injured_until"),
 }
 
