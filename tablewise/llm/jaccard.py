@@ -11,9 +11,11 @@ two documents share.  Only part of it is needed:
   copies that is the text itself, which is closer to every copy than they are to each other.
   Linked rows are one group from then on, and last only rows of different groups are multiplied
   with each other.
-* The first n-gram that two sets share must leave enough n-grams behind it in both of them, so
+* The first n-grams that two sets share must leave enough n-grams behind them in both sets, so
   only such entries are multiplied.  Copies edited too much begin with n-grams of their own and
   meet nobody.
+* The more texts there are, the more of them have some rare n-gram in common by chance.  Prefixes
+  are therefore a few n-grams longer than needed to share one, and similar sets share several.
 * The overlaps of a pair are added up over all columns, and pairs that cannot reach the
   size-derived bound any more are discarded.  So are pairs whose parity bitmaps differ in more
   places than two similar sets can: every n-gram in only one of them flips at most one bit.
@@ -42,6 +44,8 @@ COLUMN_BITS = 44
 # known to every task.  Both only order the n-grams and so never change the result.
 COMMON_IN_BATCH = 4
 MOST_COMMON = 500_000
+# Similar sets share this many n-grams of their prefixes, or all they must share if that is fewer.
+SHARED_IN_PREFIX = 4
 
 
 def common_shingles(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +67,8 @@ def common_shingles(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray,
 
 
 def prefix_length(size: int, percent: int) -> int:
-    """How many of a set's first n-grams any set similar enough must share one of."""
-    return size - -(-percent * size // 100) + 1
+    """Among how many of a set's first n-grams any set similar enough must share ``SHARED_IN_PREFIX``."""
+    return size - -(-percent * size // 100) + SHARED_IN_PREFIX
 
 
 def signatures(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
@@ -152,8 +156,11 @@ def linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
 
 
 def enough_left(size: str, at: str, other: str, percent: int) -> str:
-    """SQL for: from position ``at`` on, a set of ``size`` still holds what it must share with one of ``other``."""
-    return f"({size} - {at}) * (100 + {percent}) >= {percent} * ({size} + {other})"
+    """SQL for: from position ``at`` on, a set of ``size`` still holds what it must share with one of ``other``.
+
+    All but one of the n-grams that they must share in their prefixes may come before.
+    """
+    return f"({size} - {at} + {SHARED_IN_PREFIX - 1}) * (100 + {percent}) >= {percent} * ({size} + {other})"
 
 
 def possible(products: DataFrame, percent: int) -> DataFrame:
@@ -165,6 +172,11 @@ def possible(products: DataFrame, percent: int) -> DataFrame:
                           f">= {percent} * (size_a + size_b)").select("a", "b", "size_a", "size_b")
 
 
+def share_several(products: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share as many n-grams of their prefixes (``both``) as all similar sets do."""
+    return products.where(f"both >= {SHARED_IN_PREFIX} or both * (100 + {percent}) >= {percent} * (size_a + size_b)")
+
+
 def texts_of(nodes: DataFrame, signed: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """One text for every node, found by key and checked by its set (keys may repeat)."""
 
@@ -225,10 +237,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, text: st
         as_other = F.struct("node", "size", "at", "group")
         if with_hub:
             other = grouped.groupBy("gram").agg(F.max_by(as_other, F.struct("common", "node")).alias("other"))
-            rows = grouped.join(other, "gram")
+            found = products(grouped.join(other, "gram"))
         else:
+            # Only here are all columns of a pair counted.
             rows = grouped.join(grouped.select("gram", as_other.alias("other")), "gram").where(first_is_node)
-        pairs = cut_lineage(perhaps_linked(cut_lineage(possible(products(rows), percent)), signed, percent))
+            found = share_several(products(rows), percent)
+        pairs = cut_lineage(perhaps_linked(cut_lineage(possible(found, percent)), signed, percent))
         nodes = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         if nodes.take(1):
             texts = cut_lineage(texts_of(nodes, signed, docs, width))

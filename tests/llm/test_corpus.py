@@ -235,6 +235,16 @@ def test_edited_copies_of_long_texts_equal_brute_force(spark):
     assert len(set(root)) > 5 and found == dict(enumerate(root))
 
 
+def test_texts_with_one_phrase_in_common_are_not_compared(spark, monkeypatch):
+    compared, compare = [], jaccard.perhaps_linked
+    monkeypatch.setattr(jaccard, "perhaps_linked", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    # made-up texts: every three share five words in a row and nothing else
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(99)) + f" p{i // 3} q r s t") for i in range(300)]
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == 300
+    assert len(compared) == 2 and compared[-1] == 0  # the last pass compares all pairs that remain
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     same, other, third = "a b c d e f g", "h i j k l m n", "o p q r s t u"
     rows = [(1, same), (1, same), (2, same), (2, third), (None, other), (None, other), (None, None), (None, None)]
