@@ -178,13 +178,18 @@ def share_several(products: DataFrame, percent: int) -> DataFrame:
 
 
 def texts_of(nodes: DataFrame, signed: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """One text for every node, found by key and checked by its set (keys may repeat)."""
+    """One text for every node, found by key and checked by its set (keys may repeat).
+
+    Spark filters on the results of a deterministic function as early as it can, which would hash
+    all texts once more before the few are found, with a second Python worker for each task.
+    """
 
     @F.pandas_udf("long")
     def node(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([identity(s) for texts in blocks(batch) for s in shingle_sets(texts, width)], dtype="int64")
 
+    node = node.asNondeterministic()
     keys = broadcast_if_small(signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("_id").alias("_first"))
                               .select("_first").distinct())
     return (docs.join(keys, F.col("_id").eqNullSafe(F.col("_first")), "left_semi")

@@ -245,6 +245,15 @@ def test_texts_with_one_phrase_in_common_are_not_compared(spark, monkeypatch):
     assert len(compared) == 2 and compared[-1] == 0  # the last pass compares all pairs that remain
 
 
+def test_only_texts_of_wanted_sets_are_hashed_again(spark):
+    docs = spark.createDataFrame([(i, f"text number {i} of the few") for i in range(6)], "_id long, _text string")
+    signed = jaccard.signatures(docs, "_text", 5, 75).select("_id", "_set.*").localCheckpoint()
+    found = jaccard.texts_of(signed.where("_id < 2").select("node"), signed, docs, 5)
+    assert {r._text for r in found.collect()} == {"text number 0 of the few", "text number 1 of the few"}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     same, other, third = "a b c d e f g", "h i j k l m n", "o p q r s t u"
     rows = [(1, same), (1, same), (2, same), (2, third), (None, other), (None, other), (None, None), (None, None)]
