@@ -1,10 +1,13 @@
 """Risk models: preprocessing, quality laws, probabilities, storage."""
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import functions as F
 
 from tablewise.operators import features
-from tablewise.operators.models import RiskModels, default_regressor
+from tablewise.operators.models import (RiskModels, cut_forests, default_classifier, default_regressor,
+                                        with_numeric_slots)
 from tablewise.plans import models
 
 
@@ -61,6 +64,41 @@ def test_categories_with_many_levels(spark):
     assert fitted.predict_raw(rows.limit(10)).where("predicted_days is not null and injury_name is not null").count() == 10
 
 
+def test_cut_forests_equal_forests_fitted_at_that_depth(spark, split, fitted):
+    train, held = split
+    rows, others = (fitted.preparation.transform(fitted.features_of(x, ("case_id", "class_id"))) for x in (train, held))
+    deep = default_classifier(numTrees=5, maxDepth=9).fit(rows)
+    for depth, cut in cut_forests(deep, (0, 3, 6, 9), spark).items():
+        grown = default_classifier(numTrees=5, maxDepth=depth).fit(rows)
+        assert cut.toDebugString.splitlines()[1:] == grown.toDebugString.splitlines()[1:]
+        found, expected = (dict(m.transform(others).select("case_id", "class_probability").collect())
+                           for m in (cut, grown))
+        assert found == expected and len(found) > 1000
+
+
+def test_numeric_slots_leave_the_forest_as_it_is(spark):
+    # made-up cases: common levels 0 to 3, and level 4 in one case of a thousand
+    rows = spark.range(0, 20_000, 1, 4).selectExpr(
+        "id", "if(id % 1000 = 7, 4, id % 4) as level", "cast(hash(id) % 50 as double) as x",
+        "cast(if(id % 1000 = 7, 3, (id % 4 + abs(hash(id, 1)) % 3) % 4) as int) as class_id")
+    rows = OneHotEncoder(inputCol="level", outputCol="slots", dropLast=False).fit(rows).transform(rows)
+    rows = VectorAssembler(inputCols=["x", "slots"], outputCol="features").transform(rows)
+    described = with_numeric_slots(rows)
+    slots = described.schema["features"].metadata["ml_attr"]["attrs"]
+    assert [s["idx"] for s in slots["binary"]] == [5] and len(slots["numeric"]) == 5
+    forests = [default_classifier(numTrees=5, maxDepth=6).fit(x) for x in (rows, described)]
+    before, after = (m.transform(rows).select("id", "class_probability") for m in forests)
+    assert forests[0].totalNumNodes == forests[1].totalNumNodes > 5
+    assert before.exceptAll(after).count() == 0
+
+
+def test_tuning_grows_one_forest_for_each_fold(spark, small, monkeypatch):
+    fits, fit = [], RandomForestClassifier._fit
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, rows: fits.append(1) or fit(self, rows))
+    assert models.tune_classifier(spark, small).count() == 3
+    assert len(fits) == models.CV_FOLDS
+
+
 def test_scoring_without_stored_models_fails(spark, small, tmp_path):
     with pytest.raises(FileNotFoundError, match="train_risk_models"):
         models.stored_models(spark, small, str(tmp_path / "nothing"))
